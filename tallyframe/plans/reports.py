@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.floats import with_float_text
 from tallyframe.operators import weather, wind
 from tallyframe.plans import scores as score_jobs
+from tallyframe.plans.sql_parts import COMPLETE, HOURLY_CTES, REPORT_CTES, SCORE_CTES, float_text, score_band, wind_level
 from tallyframe.plans.weather import hourly
 from tallyframe.schemas import TOTAL_BAND, TOTAL_KEY_DEFAULT_SUFFIX, TOTAL_KEY_SUFFIX
 from tallyframe.session import fresh_dir
@@ -164,3 +165,56 @@ REPORT_JOBS = {
     "daily_wind_level_days_report": daily_wind_level_days_report,
     "wind_level_days_report": wind_level_days_report,
 }
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns ---------
+
+STUDENT_AVERAGE_REPORT_SQL = f"""
+WITH {SCORE_CTES}
+SELECT num || ' ' || name AS key, {float_text('(math + english) / 2')} AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY num, name ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM score_scan) WHERE rn = 1"""
+
+COURSE_AVERAGE_REPORT_SQL = f"""
+WITH {SCORE_CTES}
+SELECT course AS key, {float_text('avg(score)')} AS value FROM score_header_scan GROUP BY course"""
+
+COURSE_MAX_REPORT_SQL = f"""
+WITH {SCORE_CTES}
+SELECT course || 'max' AS key, {float_text('greatest(max(score), 0.0)')} AS value FROM score_unpivot GROUP BY course"""
+
+COURSE_MIN_REPORT_SQL = f"""
+WITH {SCORE_CTES}
+SELECT course || 'min' AS key, {float_text('least(min(score), 100.0)')} AS value FROM score_unpivot GROUP BY course"""
+
+SCORE_DISTRIBUTION_REPORT_SQL = f"""
+WITH {SCORE_CTES}, banded AS (SELECT course, {score_band('score')} AS band FROM score_unpivot)
+SELECT course || ':' || band AS key, CAST(count(*) AS VARCHAR) AS value FROM banded GROUP BY course, band
+UNION ALL
+SELECT course || CASE WHEN course = 'math' THEN '的总人数为：' ELSE '的总人数为' END AS key,
+       CAST(count(*) AS VARCHAR) AS value FROM banded GROUP BY course"""
+
+MONTHLY_TEMPERATURE_REPORT_SQL = f"""
+SELECT printf('%02d', month) AS key, {float_text('CAST(sum(air_temp) AS DOUBLE) / count(*) / 10')} AS value
+FROM isd_hourly WHERE {COMPLETE} GROUP BY month"""
+
+DAILY_WIND_REPORT_SQL = f"""
+WITH {HOURLY_CTES}
+SELECT printf('%02d月%02d日', month, day) AS key, {float_text('avg_wind')} AS value FROM daily_wind"""
+
+DAILY_WIND_LEVEL_DAYS_REPORT_SQL = f"""
+WITH {HOURLY_CTES}
+SELECT {wind_level('avg_wind')} AS key, CAST(count(*) AS VARCHAR) AS value FROM daily_wind GROUP BY 1"""
+
+WIND_LEVEL_DAYS_REPORT_SQL = f"""
+WITH {REPORT_CTES}
+SELECT {wind_level('value')} AS key, CAST(count(*) AS VARCHAR) AS value
+FROM report_scan WHERE value IS NOT NULL GROUP BY 1"""
+
+STAGED_WIND_LEVEL_DAYS_SQL = f"""
+WITH {HOURLY_CTES}
+SELECT {wind_level('avg_wind')} AS level, count(*) AS days FROM daily_wind GROUP BY 1"""
+
+REPORT_SCAN_SQL = f"WITH {REPORT_CTES} SELECT * FROM report_scan"
+
+WIND_LEVELS_SQL = f"WITH {REPORT_CTES} SELECT *, {wind_level('value')} AS level FROM report_scan"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import approx, scores
+from tallyframe.plans.sql_parts import SCORE_CTES, score_band
+from tallyframe.schemas import TOTAL_BAND
 from tallyframe.sources import score_lines as sheets
 from tallyframe.sources.tables import load_table
 
@@ -83,3 +85,79 @@ def course_pair_score_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_course_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_course_quartiles(score_header_scan_job(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns ---------
+
+SCORE_SCAN_SQL = f"WITH {SCORE_CTES} SELECT * FROM score_scan"
+
+SCORE_QUARANTINE_SQL = f"""
+WITH {SCORE_CTES} SELECT file_name, line_no, line, reason FROM sl_cls WHERE kind = 'malformed'"""
+
+SCORE_HEADER_SCAN_SQL = f"WITH {SCORE_CTES} SELECT * FROM score_header_scan"
+
+SCORE_UNPIVOT_SQL = f"WITH {SCORE_CTES} SELECT * FROM score_unpivot"
+
+SCORE_BANDS_SQL = f"""
+WITH {SCORE_CTES} SELECT *, {score_band('score')} AS band FROM score_unpivot"""
+
+STUDENT_AVERAGE_SQL = f"""
+WITH {SCORE_CTES}
+SELECT num, name, (math + english) / 2 AS avg_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY num, name ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM score_scan) WHERE rn = 1"""
+
+COURSE_AVERAGE_SQL = f"""
+WITH {SCORE_CTES} SELECT course, avg(score) AS avg_score FROM score_header_scan GROUP BY course"""
+
+COURSE_MAX_SQL = f"""
+WITH {SCORE_CTES} SELECT course, greatest(max(score), 0.0) AS max_score FROM score_unpivot GROUP BY course"""
+
+COURSE_MIN_SQL = f"""
+WITH {SCORE_CTES} SELECT course, least(min(score), 100.0) AS min_score FROM score_unpivot GROUP BY course"""
+
+
+def _distribution_sql(contiguous: bool) -> str:
+    return f"""
+WITH {SCORE_CTES}, banded AS (SELECT course, {score_band('score', contiguous)} AS band FROM score_unpivot)
+SELECT course, band, count(*) AS students FROM banded GROUP BY course, band
+UNION ALL
+SELECT course, '{TOTAL_BAND}' AS band, count(*) AS students FROM banded GROUP BY course"""
+
+
+SCORE_DISTRIBUTION_SQL = _distribution_sql(False)
+SCORE_DISTRIBUTION_CONTIGUOUS_SQL = _distribution_sql(True)
+
+COURSE_SCORE_RANGE_SQL = f"""
+WITH {SCORE_CTES}
+SELECT course, count(*) AS scores, avg(score) AS avg_score, max(score) AS max_score, min(score) AS min_score
+FROM score_header_scan GROUP BY course"""
+
+CLASS_COURSE_AVERAGE_SQL = f"""
+WITH {SCORE_CTES}
+SELECT file_name, course, count(*) AS scores, avg(score) AS avg_score
+FROM score_header_scan GROUP BY file_name, course"""
+
+CLASS_SCORE_DISTRIBUTION_SQL = f"""
+WITH {SCORE_CTES}
+SELECT file_name, course, {score_band('score')} AS band, count(*) AS students
+FROM score_header_scan GROUP BY 1, 2, 3"""
+
+STUDENT_IDENTITY_CONFLICTS_SQL = f"""
+WITH {SCORE_CTES}
+SELECT num, list_sort(list_distinct(list(name))) AS names, count(*) AS lines, count(DISTINCT file_name) AS files
+FROM score_scan GROUP BY num HAVING count(DISTINCT name) >= 2"""
+
+DUPLICATE_STUDENT_LINES_SQL = f"""
+WITH {SCORE_CTES}
+SELECT file_name, num, name, count(*) AS lines,
+       count(DISTINCT (math, english)) > 1 AS conflicting, max(line_no) AS last_line_no
+FROM score_scan GROUP BY file_name, num, name HAVING count(*) >= 2"""
+
+COURSE_PAIR_SCORE_FIT_SQL = f"""
+WITH {SCORE_CTES}
+SELECT course1 AS course_x, course2 AS course_y, count(*) AS n,
+       regr_slope(score2, score1) AS slope, regr_intercept(score2, score1) AS intercept,
+       CASE WHEN var_pop(score2) > 0 THEN regr_r2(score2, score1) END AS r2
+FROM score_sheet GROUP BY course1, course2
+HAVING count(*) >= 2 AND var_pop(score1) > 0"""

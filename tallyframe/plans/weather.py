@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import approx, clipping, dedup, quality, weather, wind
+from tallyframe.plans.sql_parts import COMPLETE, HOURLY_CTES, OBS_EPOCH_S, VALID_HOUR, wind_level
+from tallyframe.schemas import CORE_FIELDS, MEASURES
 from tallyframe.sources.tables import load_table
 
 
@@ -86,3 +88,109 @@ def approx_wind_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_stations_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_stations_per_day(hourly(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views) stating what each job returns ---------
+
+
+
+_MEAN = "CAST(sum({c}) AS DOUBLE) / count(*)"
+
+WEATHER_COMPLETE_SQL = f"SELECT * FROM isd_hourly WHERE {COMPLETE}"
+
+MONTHLY_TEMPERATURE_SQL = f"""
+SELECT month, {_MEAN.format(c='air_temp')} / 10 AS avg_temp_c
+FROM isd_hourly WHERE {COMPLETE} GROUP BY month"""
+
+DAILY_WIND_SQL = f"WITH {HOURLY_CTES} SELECT month, day, avg_wind FROM daily_wind"
+
+DAILY_WIND_BY_YEAR_SQL = f"""
+SELECT year, month, day, count(*) AS observations, {_MEAN.format(c='wind_speed')} AS avg_wind
+FROM isd_hourly WHERE {COMPLETE} GROUP BY year, month, day"""
+
+HOURLY_TEMPERATURE_PROFILE_SQL = f"""
+SELECT month, hour, count(*) AS observations, {_MEAN.format(c='air_temp')} / 10 AS avg_temp_c
+FROM isd_hourly WHERE {COMPLETE} GROUP BY month, hour"""
+
+STATION_MONTHLY_TEMPERATURE_SQL = f"""
+SELECT usaf, wban, year, month, count(*) AS observations, {_MEAN.format(c='air_temp')} / 10 AS avg_temp_c
+FROM isd_hourly WHERE {COMPLETE} GROUP BY usaf, wban, year, month"""
+
+STATION_DAILY_SUMMARY_SQL = f"""
+SELECT usaf, wban, make_date(year, month, day) AS date, count(*) AS observations,
+       min(air_temp) / 10 AS min_temp_c, max(air_temp) / 10 AS max_temp_c,
+       {_MEAN.format(c='air_temp')} / 10 AS avg_temp_c, {_MEAN.format(c='wind_speed')} / 10 AS avg_wind_ms
+FROM isd_hourly WHERE {COMPLETE} AND {VALID_HOUR}
+GROUP BY usaf, wban, make_date(year, month, day)"""
+
+STATION_DAILY_WIND_LEVELS_SQL = f"""
+SELECT usaf, wban, date, avg_wind_ms, {wind_level('avg_wind_ms')} AS level FROM (
+  SELECT usaf, wban, make_date(year, month, day) AS date, {_MEAN.format(c='wind_speed')} / 10 AS avg_wind_ms
+  FROM isd_hourly WHERE {COMPLETE} AND {VALID_HOUR}
+  GROUP BY usaf, wban, make_date(year, month, day))"""
+
+WIND_LEVEL_DAYS_SQL = f"""
+WITH {HOURLY_CTES}
+SELECT {wind_level('avg_wind')} AS level, count(*) AS days FROM daily_wind GROUP BY 1"""
+
+WIND_LEVEL_DAYS_MS_SQL = f"""
+WITH {HOURLY_CTES}
+SELECT {wind_level('avg_wind / 10')} AS level, count(*) AS days FROM daily_wind GROUP BY 1"""
+
+MONTHLY_WIND_LEVEL_DAYS_SQL = f"""
+WITH {HOURLY_CTES}
+SELECT month, {wind_level('avg_wind')} AS level, count(*) AS days FROM daily_wind GROUP BY 1, 2"""
+
+_MISSING = "({c} IS NULL OR {c} = -9999)"
+
+OBSERVATION_COMPLETENESS_SQL = f"""
+SELECT usaf, wban, year, count(*) AS rows, count_if({COMPLETE}) AS complete,
+       {', '.join(f"count_if({_MISSING.format(c=c)}) AS missing_{c}" for c in CORE_FIELDS)}
+FROM isd_hourly GROUP BY usaf, wban, year"""
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS measure, count_if({c} = -9999) AS coded, count_if({c} IS NULL) AS unreadable, "
+    f"count_if({c} IS NOT NULL AND {c} <> -9999) AS present FROM isd_hourly"
+    for c in MEASURES
+)
+
+LATE_ARRIVALS_SQL = f"""
+SELECT usaf, wban, count(*) AS rows, count_if(delay_us > 86400000000) AS late,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_s
+FROM (SELECT usaf, wban, epoch_us(ingested_at) - {OBS_EPOCH_S} * 1000000 AS delay_us
+      FROM isd_hourly WHERE {VALID_HOUR})
+GROUP BY usaf, wban"""
+
+_LATEST_ORDER = "ingested_at DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in MEASURES)
+
+STATION_HOUR_DEDUP_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY usaf, wban, year, month, day, hour ORDER BY {_LATEST_ORDER}) AS rn
+  FROM isd_hourly) WHERE rn = 1"""
+
+DAILY_WIND_DEDUPLICATED_SQL = f"""
+SELECT month, day, {_MEAN.format(c='wind_speed')} AS avg_wind
+FROM ({STATION_HOUR_DEDUP_SQL}) WHERE {COMPLETE} GROUP BY month, day"""
+
+SIGMA_CLIPPED_MONTHLY_TEMPERATURE_SQL = f"""
+WITH RECURSIVE hist AS (
+  SELECT usaf, wban, year, month, air_temp AS v, count(*) AS c
+  FROM isd_hourly WHERE {COMPLETE} GROUP BY ALL
+), rounds(r, usaf, wban, year, month, v, c, kept) AS (
+  SELECT 0, usaf, wban, year, month, v, c, true FROM hist
+  UNION ALL
+  SELECT r + 1, usaf, wban, year, month, v, c,
+         kept AND NOT ((n * v - s1) * (n * v - s1) > 9 * (n * s2 - s1 * s1))
+  FROM (
+    SELECT *,
+      CAST(sum(CASE WHEN kept THEN c ELSE 0 END) OVER g AS HUGEINT) AS n,
+      CAST(sum(CASE WHEN kept THEN c * v ELSE 0 END) OVER g AS HUGEINT) AS s1,
+      CAST(sum(CASE WHEN kept THEN CAST(c AS HUGEINT) * v * v ELSE 0 END) OVER g AS HUGEINT) AS s2
+    FROM rounds WHERE r < 40
+    WINDOW g AS (PARTITION BY usaf, wban, year, month))
+)
+SELECT usaf, wban, year, month,
+       CAST(sum(CASE WHEN kept THEN c ELSE 0 END) AS BIGINT) AS kept,
+       CAST(sum(CASE WHEN kept THEN 0 ELSE c END) AS BIGINT) AS discarded,
+       CAST(sum(CASE WHEN kept THEN c * v ELSE 0 END) AS DOUBLE) / sum(CASE WHEN kept THEN c ELSE 0 END) / 10 AS avg_temp_c
+FROM rounds WHERE r = 40 GROUP BY usaf, wban, year, month"""

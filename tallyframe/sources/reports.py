@@ -17,16 +17,16 @@ from tallyframe.sources.lines import distinct_lines
 REPORT_TEXT = T.StructType([T.StructField("value", T.StringType())])
 
 
-def _split_key_value(df: DataFrame, text_col: str) -> DataFrame:
+def _split_key_value(df: DataFrame, text_col: str, keep_empty_key: bool = False) -> DataFrame:
     text = F.col(text_col)
     tab = F.instr(text, "\t")
     rest = text.substr(tab + 1, F.length(text))
-    return (
+    split = (
         df.where(tab > 0)
         .withColumn("key", F.substring_index(text, "\t", 1))
         .withColumn("value_text", F.substring_index(rest, "\t", 1))
-        .where(F.col("key") != "")
     )
+    return split if keep_empty_key else split.where(F.col("key") != "")
 
 
 def report_scan(lines: DataFrame) -> DataFrame:
@@ -63,9 +63,13 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a written report as ``key`` and ``value`` text."""
+    """The lines of a written report as ``key`` and ``value`` text.
+
+    An empty key is kept: it is a real result key (the unclassified wind
+    level), unlike in landed report lines where it marks a broken line.
+    """
     lines = spark.read.schema(REPORT_TEXT).text(path)
-    return _split_key_value(lines, "value").select(
+    return _split_key_value(lines, "value", keep_empty_key=True).select(
         "key", F.col("value_text").alias("value")
     )
 
