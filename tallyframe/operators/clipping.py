@@ -9,15 +9,22 @@ identical readings are kept or discarded together, and a group's histogram
 is bounded by the resolution of the measure (0.1 °C over the physical
 range) rather than by how many readings it has. The histogram is
 hash-partitioned by group once; every round then computes group moments with
-window aggregates over that partitioning (no further shuffle) and cuts the
-lineage with a reliable checkpoint.
+window aggregates over that partitioning (no further shuffle). A round after
+convergence changes nothing, so several rounds are stacked in one pass. Each
+pass ends with a reliable checkpoint that cuts the lineage; groups whose last
+round discarded nothing are set aside, so later passes only touch the few
+groups still changing.
 
 The test |v - m| > k·s is decided exactly in integers: with n readings, sum
-S1 and sum of squares S2, it is (n·v - S1)² > k²·(n·S2 - S1²).
+S1 and sum of squares S2, it is (n·v - S1)² > k²·(n·S2 - S1²). The sums are
+64-bit (an overflow fails the job under ANSI mode rather than skewing it);
+the products are taken in 38-digit decimals.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,36 +37,48 @@ _EXACT = "decimal(38,0)"
 
 def _round(hist: DataFrame, k2: int) -> DataFrame:
     w = Window.partitionBy(*GROUP)
-    kept_c = F.when(F.col("kept"), F.col("c")).otherwise(F.lit(0)).cast(_EXACT)
-    v = F.col("air_temp").cast(_EXACT)
-    n = F.sum(kept_c).over(w)
-    s1 = F.sum(kept_c * v).over(w)
-    s2 = F.sum(kept_c * v * v).over(w)
-    staged = hist.withColumn("n", n).withColumn("s1", s1).withColumn("s2", s2)
-    dev = F.col("n") * v - F.col("s1")
-    var_n2 = F.col("n") * F.col("s2") - F.col("s1") * F.col("s1")
-    drop_now = F.col("kept") & (dev * dev > F.lit(k2).cast(_EXACT) * var_n2)
-    return staged.select(*GROUP, "air_temp", "c", (F.col("kept") & ~drop_now).alias("kept"), drop_now.alias("dropped"))
+    kept_c = F.when(F.col("kept"), F.col("c")).otherwise(F.lit(0)).cast("long")
+    v = F.col("air_temp").cast("long")
+    staged = (
+        hist.withColumn("n", F.sum(kept_c).over(w))
+        .withColumn("s1", F.sum(kept_c * v).over(w))
+        .withColumn("s2", F.sum(kept_c * v * v).over(w))
+    )
+    n, s1, s2 = (F.col(c).cast(_EXACT) for c in ("n", "s1", "s2"))
+    dev = (F.col("n") * v - F.col("s1")).cast(_EXACT)
+    drop_now = F.col("kept") & (dev * dev > F.lit(k2).cast(_EXACT) * (n * s2 - s1 * s1))
+    return staged.select(
+        *GROUP, "air_temp", "c", (F.col("kept") & ~drop_now).alias("kept"), drop_now.alias("dropped")
+    )
 
 
-def sigma_clip_histogram(observations: DataFrame, k: int = 3, max_rounds: int = 1000) -> DataFrame:
+def sigma_clip_histogram(
+    observations: DataFrame, k: int = 3, rounds_per_pass: int = 6, max_passes: int = 200
+) -> DataFrame:
     """The clipped histogram: group, air_temp, c (readings), kept flag."""
     spark = observations.sparkSession
     ensure_checkpoint_dir(spark)
-    hist = (
+    active = (
         complete_observations(observations)
         .groupBy(*GROUP, "air_temp")
         .agg(F.count(F.lit(1)).alias("c"))
         .repartition(*GROUP)
         .withColumn("kept", F.lit(True))
-        .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
-        nxt = _round(hist, k * k).checkpoint(eager=True)
-        hist = nxt.drop("dropped")
-        if nxt.where("dropped").isEmpty():
+    settled = []
+    by_group = Window.partitionBy(*GROUP)
+    for _ in range(max_passes):
+        nxt = active
+        for _ in range(rounds_per_pass):
+            nxt = _round(nxt.drop("dropped"), k * k)
+        nxt = nxt.withColumn("changing", F.max("dropped").over(by_group)).checkpoint(eager=True)
+        settled.append(nxt.where(~F.col("changing")).drop("dropped", "changing"))
+        active = nxt.where(F.col("changing")).drop("dropped", "changing")
+        if active.isEmpty():
             break
-    return hist
+    else:
+        settled.append(active)
+    return reduce(DataFrame.unionByName, settled)
 
 
 def sigma_clipped_monthly_temperature(observations: DataFrame, k: int = 3) -> DataFrame:
