@@ -60,7 +60,7 @@ def weather_well_formed(lines: DataFrame) -> DataFrame:
     return tok.where(F.size("tokens") == FIELD_COUNT).select("file_name", "line_no", "tokens")
 
 
-def _typed(classified: DataFrame, keep_missing_code: bool = False) -> DataFrame:
+def _typed(classified: DataFrame, keep_missing_code: bool = False, keep: tuple = ()) -> DataFrame:
     tokens = F.col("tokens")
     dates = [int32_or_null(F.get(tokens, i)).alias(c) for i, c in enumerate(DATE_FIELDS)]
     measures = []
@@ -68,10 +68,9 @@ def _typed(classified: DataFrame, keep_missing_code: bool = False) -> DataFrame:
         v = int32_or_null(F.get(tokens, i))
         measures.append((v if keep_missing_code else F.when(v != MISSING_CODE, v)).alias(c))
     station = F.regexp_replace(F.col("file_name"), r"-[^-]*$", "").alias("station")
+    carried = [c for c in ("landed_at", *keep) if c in classified.columns]
     return classified.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", station, *dates, *measures, *[
-            c for c in classified.columns if c == "landed_at"
-        ]
+        "file_name", "line_no", station, *dates, *measures, *carried
     )
 
 
@@ -98,11 +97,14 @@ def observation_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def split_weather_lines(
-    lines: DataFrame, keep_missing_code: bool = False
+    lines: DataFrame, keep_missing_code: bool = False, keep_line: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Typed observations (with landed_at) and rejected lines from one scan."""
+    """Typed observations (with landed_at) and rejected lines from one scan.
+
+    With ``keep_line`` the typed rows also carry their original line text.
+    """
     classified = classify_weather_lines(lines, ["landed_at"])
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "landed_at", "line", "reason"
     )
-    return _typed(classified, keep_missing_code), rejected
+    return _typed(classified, keep_missing_code, ("line",) if keep_line else ()), rejected
