@@ -92,7 +92,8 @@ def station_monthly_temperature(observations: DataFrame) -> DataFrame:
     )
 
 
-def _dated_complete(observations: DataFrame) -> DataFrame:
+def dated_complete(observations: DataFrame) -> DataFrame:
+    """Complete observations with a valid date and hour, plus a ``date`` column."""
     return (
         complete_observations(observations)
         .where(is_valid_hour())
@@ -102,7 +103,7 @@ def _dated_complete(observations: DataFrame) -> DataFrame:
 
 def station_daily_summary(observations: DataFrame) -> DataFrame:
     """Per station and valid calendar date: count, min/max/mean °C, mean wind m/s."""
-    return _dated_complete(observations).groupBy("usaf", "wban", "date").agg(
+    return dated_complete(observations).groupBy("usaf", "wban", "date").agg(
         F.count(F.lit(1)).alias("observations"),
         (F.min("air_temp") / 10).alias("min_temp_c"),
         (F.max("air_temp") / 10).alias("max_temp_c"),
@@ -113,6 +114,6 @@ def station_daily_summary(observations: DataFrame) -> DataFrame:
 
 def station_daily_wind(observations: DataFrame) -> DataFrame:
     """Per station and valid calendar date, the mean wind speed in m/s."""
-    return _dated_complete(observations).groupBy("usaf", "wban", "date").agg(
+    return dated_complete(observations).groupBy("usaf", "wban", "date").agg(
         (mean("wind_speed") / 10).alias("avg_wind_ms")
     )
