@@ -80,3 +80,35 @@ def report_level_days(report_rows: DataFrame) -> DataFrame:
         .groupBy("level")
         .agg(F.count(F.lit(1)).alias("days"))
     )
+
+
+# Daily wind means in m/s stay below this value; in tenths of m/s they
+# rarely do. A report whose median value reaches it is taken to be in tenths.
+TENTHS_MEDIAN_FROM = 8.0
+
+
+def report_unit_profile(report_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per report file: value counts, median and maximum, and the likely unit.
+
+    Runs of the daily wind job wrote tenths of m/s or m/s without saying
+    which. Daily means in m/s stay in single digits, so a file whose median
+    finite, non-negative value is at least ``TENTHS_MEDIAN_FROM`` is guessed
+    to be in tenths. Columns: file_name, lines, valid, median_value,
+    max_value, unit.
+    """
+    value = F.col("value")
+    usable = value.isNotNull() & ~F.isnan(value) & (value >= 0) & (value < float("inf"))
+    return (
+        report_rows.groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(usable, value)).alias("valid"),
+            F.percentile_approx(F.when(usable, value), 0.5, accuracy).alias("median_value"),
+            F.max(F.when(usable, value)).alias("max_value"),
+        )
+        .withColumn(
+            "unit",
+            F.when(F.col("median_value") >= TENTHS_MEDIAN_FROM, "tenths")
+            .when(F.col("median_value").isNotNull(), "m/s"),
+        )
+    )

@@ -154,6 +154,10 @@ def wind_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wind.report_wind_levels(report_scan_job(spark, tables_dir))
 
 
+def report_unit_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wind.report_unit_profile(report_scan_job(spark, tables_dir))
+
+
 REPORT_JOBS = {
     "student_average_report": student_average_report,
     "course_average_report": course_average_report,
