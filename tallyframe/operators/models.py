@@ -85,7 +85,8 @@ def station_climate_clusters(observations: DataFrame, k: int = 4, seed: int = 7)
 PRESSURE_PREDICTORS = ["air_temp", "dew_point", "wind_speed", "wind_dir"]
 
 
-def _pressure_features(df: DataFrame) -> DataFrame:
+def pressure_features(df: DataFrame) -> DataFrame:
+    """Add the derived model inputs: seasonal and daily cycles, dew-point spread, wind components."""
     month_angle = 2 * math.pi * (F.col("month") - 1) / 12
     hour_angle = 2 * math.pi * F.col("hour") / 24
     wind_angle = F.radians(F.col("wind_dir"))
@@ -107,7 +108,8 @@ _PRESSURE_INPUTS = [
 ]
 
 
-def _predictors_present() -> F.Column:
+def predictors_present() -> F.Column:
+    """True when every measure the pressure model reads is present."""
     cond = F.lit(True)
     for c in PRESSURE_PREDICTORS:
         cond = cond & ~is_missing(c)
@@ -116,7 +118,7 @@ def _predictors_present() -> F.Column:
 
 def fit_pressure_model(observations: DataFrame):
     """Linear model of sea-level pressure (0.1 hPa) on the other measures."""
-    train = _pressure_features(observations.where(~is_missing("pressure") & _predictors_present()))
+    train = pressure_features(observations.where(~is_missing("pressure") & predictors_present()))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=_PRESSURE_INPUTS, outputCol="features"),
@@ -136,8 +138,8 @@ def pressure_imputation(observations: DataFrame, model=None) -> DataFrame:
     """
     model = model or fit_pressure_model(observations)
     cols = observations.columns
-    fillable = is_missing("pressure") & _predictors_present()
-    to_fill = _pressure_features(observations.where(fillable))
+    fillable = is_missing("pressure") & predictors_present()
+    to_fill = pressure_features(observations.where(fillable))
     filled = (
         model.transform(to_fill)
         .withColumn("pressure", F.round("predicted").cast("int"))
