@@ -1,10 +1,9 @@
 """Station-hour deduplication and upsert of landed lines into the store.
 
-The latest arrival per (usaf, wban, year, month, day, hour) wins. It is taken
-with ``max`` over a struct led by the arrival time: an aggregate that merges
-map-side, so resends of one station-hour collapse before the shuffle, and a
-key holding many copies costs one partial row per task. Ties on arrival
-time resolve deterministically by the remaining struct fields.
+The latest arrival per (usaf, wban, year, month, day, hour) wins. Both
+operators take it with aggregates that merge map-side, so resends of one
+station-hour collapse before the shuffle, and a key holding many copies
+costs one partial row per task; neither sorts rows within a key.
 """
 
 from __future__ import annotations
@@ -21,14 +20,14 @@ def latest_per_station_hour(observations: DataFrame) -> DataFrame:
     """One row per station-hour: the one with the greatest ingested_at.
 
     Dates are keys as written; values are unchanged (-9999 stays -9999).
+    Each measure is taken with ``max_by(measure, ingested_at)``: fixed-width
+    buffers, so the hash aggregate applies. Every ``max_by`` sees the rows in
+    the same order and keeps the first of equal arrival times, so when rows
+    tie on ingested_at all measures come from one of the tied rows (which
+    one is not fixed).
     """
-    payload = ["ingested_at", *MEASURES]
-    best = F.max(F.struct(*[F.col(c) for c in payload])).alias("best")
-    return (
-        observations.groupBy(*HOUR_KEY)
-        .agg(best)
-        .select(*HOUR_KEY, *[F.col(f"best.{c}").alias(c) for c in MEASURES], "best.ingested_at")
-    )
+    latest = [F.max_by(c, "ingested_at").alias(c) for c in MEASURES]
+    return observations.groupBy(*HOUR_KEY).agg(*latest, F.max("ingested_at").alias("ingested_at"))
 
 
 def landed_as_store_rows(scanned: DataFrame) -> DataFrame:
@@ -59,8 +58,10 @@ def upsert_observations(store: DataFrame, landed: DataFrame) -> DataFrame:
 
     ``landed`` is :func:`landed_as_store_rows` output. The greatest
     ingested_at wins; on a tie a landed line beats a stored row, and among
-    landed lines the greatest (file_name, line_no) wins. Rerunning with the
-    same landings gives the same table.
+    landed lines the greatest (file_name, line_no) wins. Remaining ties
+    (differing stored rows with one arrival time) resolve by the measures, so
+    rerunning with the same landings gives the same table. The choice is a
+    ``max`` over a struct led by those fields, merged map-side.
     """
     stored = store.select(
         *STORE_COLUMNS,

@@ -161,17 +161,6 @@ FROM (SELECT usaf, wban, epoch_us(ingested_at) - {OBS_EPOCH_S} * 1000000 AS dela
       FROM isd_hourly WHERE {VALID_HOUR})
 GROUP BY usaf, wban"""
 
-_LATEST_ORDER = "ingested_at DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in MEASURES)
-
-STATION_HOUR_DEDUP_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY usaf, wban, year, month, day, hour ORDER BY {_LATEST_ORDER}) AS rn
-  FROM isd_hourly) WHERE rn = 1"""
-
-DAILY_WIND_DEDUPLICATED_SQL = f"""
-SELECT month, day, {_MEAN.format(c='wind_speed')} AS avg_wind
-FROM ({STATION_HOUR_DEDUP_SQL}) WHERE {COMPLETE} GROUP BY month, day"""
-
 SIGMA_CLIPPED_MONTHLY_TEMPERATURE_SQL = f"""
 WITH RECURSIVE hist AS (
   SELECT usaf, wban, year, month, air_temp AS v, count(*) AS c
