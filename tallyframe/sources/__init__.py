@@ -14,6 +14,7 @@ from tallyframe.sources.score_lines import (
     score_sheet_lines,
 )
 from tallyframe.sources.tables import load_table
+from tallyframe.sources.text import read_text_lines
 from tallyframe.sources.weather_lines import (
     classify_weather_lines,
     observation_quarantine,
@@ -29,6 +30,7 @@ __all__ = [
     "materialize",
     "observation_quarantine",
     "read_report_folder",
+    "read_text_lines",
     "report_scan",
     "score_header_scan",
     "score_quarantine",
