@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import argparse
 
-from tallyframe.plans.named import job_names, run_named_job
+from tallyframe.plans.named import job_names, job_summary, run_named_job
 from tallyframe.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the named job."""
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("input_dir", nargs="?", help="folder holding the input tables")
@@ -21,7 +22,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(job_names()))
+        for name in job_names():
+            print(f"{name:36s} {job_summary(name)}")
         return
     if not (args.input_dir and args.output_dir):
         parser.error("INPUT_DIR and OUTPUT_DIR are required")

@@ -27,6 +27,7 @@ def rtrim_ws(line: Column) -> Column:
 
 
 def starts_with_ws(text: Column) -> Column:
+    """True when the text begins with white space."""
     return text.rlike(_LEADING_WS)
 
 

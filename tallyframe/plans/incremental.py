@@ -85,6 +85,7 @@ def loaded_observations(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def loaded_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The rejected lines of a landing load, one per landed (file_name, line_no)."""
     output_dir, quarantine_dir, _ = _paths(target_dir)
     return read_parsed(spark, output_dir, quarantine_dir)[1]
 

@@ -12,30 +12,37 @@ from tallyframe.sources.tables import load_table
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed ISD-Lite lines (``isd_raw_lines``)."""
     return load_table(spark, tables_dir, "isd_raw_lines")
 
 
 def weather_well_formed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with exactly twelve fields, and their tokens."""
     return weather_lines.weather_well_formed(raw_lines(spark, tables_dir))
 
 
 def weather_line_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines parsed into typed observations; missing and unreadable measures null."""
     return weather_lines.weather_line_scan(raw_lines(spark, tables_dir))
 
 
 def observation_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines the scan rejects, with the first failing rule."""
     return weather_lines.observation_quarantine(raw_lines(spark, tables_dir))
 
 
 def monthly_temperature_from_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean air temperature in °C per month, straight from the landed lines."""
     return weather.monthly_temperature(weather_lines.weather_line_scan(raw_lines(spark, tables_dir)))
 
 
 def daily_wind_from_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean wind speed in tenths of m/s per month and day, straight from the landed lines."""
     return weather.daily_wind(weather_lines.weather_line_scan(raw_lines(spark, tables_dir)))
 
 
 def wind_level_days_from_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days per wind level from the daily means of the landed lines (tenths, as they are)."""
     scanned = weather_lines.weather_line_scan(raw_lines(spark, tables_dir))
     return wind.wind_level_days(scanned, unit="tenths")
 

@@ -78,9 +78,16 @@ TARGET_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
 
 
 def job_names() -> list[str]:
+    """All job names ``run_named_job`` accepts."""
     return sorted([*TABLE_JOBS, *reports.REPORT_JOBS, *TARGET_JOBS])
 
 
+def job_summary(name: str) -> str:
+    """First line of the job's docstring."""
+    fn = TABLE_JOBS.get(name) or reports.REPORT_JOBS.get(name) or TARGET_JOBS.get(name)
+    return (fn.__doc__ or "").strip().split("\n")[0]
+
+
 def run_named_job(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> DataFrame:
     """Run job ``name`` on the tables in ``input_dir``, writing to ``output_dir``."""
     if name in reports.REPORT_JOBS:

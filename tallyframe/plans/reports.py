@@ -147,14 +147,17 @@ def staged_wind_level_days(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def report_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed report lines parsed into key and numeric value."""
     return report_scan(load_table(spark, tables_dir, "report_lines"))
 
 
 def wind_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed report values with their wind level, values used as written."""
     return wind.report_wind_levels(report_scan_job(spark, tables_dir))
 
 
 def report_unit_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed report file: value statistics and whether it looks like tenths or m/s."""
     return wind.report_unit_profile(report_scan_job(spark, tables_dir))
 
 

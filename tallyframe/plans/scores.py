@@ -12,78 +12,97 @@ from tallyframe.sources.tables import load_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed score-sheet lines (``score_lines``)."""
     return load_table(spark, tables_dir, "score_lines")
 
 
 def score_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per data line (num, name, math, english by position)."""
     return sheets.score_scan(lines(spark, tables_dir))
 
 
 def score_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score-sheet lines that are neither header nor data, with the reason."""
     return sheets.score_quarantine(lines(spark, tables_dir))
 
 
 def score_header_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per data line and course slot, courses named by the latest header of the file."""
     return sheets.score_header_scan(lines(spark, tables_dir))
 
 
 def score_unpivot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two rows per data line: math and english scores by position."""
     return scores.unpivot_scores(score_scan_job(spark, tables_dir))
 
 
 def score_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every score by position with its band (closed integer bands)."""
     return scores.with_score_band(score_unpivot_job(spark, tables_dir))
 
 
 def student_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (num, name): mean of the two scores on the student's last data line."""
     return scores.student_average(score_scan_job(spark, tables_dir))
 
 
 def course_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score per course named by the headers."""
     return scores.course_average(score_header_scan_job(spark, tables_dir))
 
 
 def course_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest score per course by position, never below 0."""
     return scores.course_max(score_unpivot_job(spark, tables_dir))
 
 
 def course_min_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest score per course by position, never above 100."""
     return scores.course_min(score_unpivot_job(spark, tables_dir))
 
 
 def score_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores per course and band plus a total per course (closed integer bands)."""
     return scores.score_distribution(score_unpivot_job(spark, tables_dir))
 
 
 def score_distribution_contiguous_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores per course and band with gap-free band edges, plus totals."""
     return scores.score_distribution(score_unpivot_job(spark, tables_dir), contiguous=True)
 
 
 def course_score_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per header-named course: number of scores, mean, plain maximum and minimum."""
     return scores.course_score_range(score_header_scan_job(spark, tables_dir))
 
 
 def class_course_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per score sheet and header-named course: number of scores and mean."""
     return scores.class_course_average(score_header_scan_job(spark, tables_dir))
 
 
 def class_score_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per score sheet, header-named course and band: number of scores."""
     return scores.class_score_distribution(score_header_scan_job(spark, tables_dir))
 
 
 def student_identity_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student numbers seen with two or more names, with the names, lines and files."""
     return scores.student_identity_conflicts(score_scan_job(spark, tables_dir))
 
 
 def duplicate_student_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students on two or more data lines of one sheet, and whether their scores differ."""
     return scores.duplicate_student_lines(score_scan_job(spark, tables_dir))
 
 
 def course_pair_score_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of the second course's score on the first's, per course pair."""
     return scores.course_pair_score_fit(sheets.score_sheet_lines(lines(spark, tables_dir)))
 
 
 def approx_course_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per header-named course: exact count and approximate quartiles."""
     return approx.approx_course_quartiles(score_header_scan_job(spark, tables_dir))
 
 

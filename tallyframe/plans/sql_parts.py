@@ -34,6 +34,7 @@ OBS_EPOCH_S = "(CAST(make_date(year, month, day) - DATE '1970-01-01' AS BIGINT)
 
 
 def wind_level(expr: str) -> str:
+    """DuckDB CASE giving the wind level of ``expr`` (see the Spark builder)."""
     x = f"CAST(CAST({expr} AS FLOAT) AS DOUBLE)"
     parts = [f"CASE WHEN {x} IS NULL OR isnan({x}) OR {x} < 0 THEN ''"]
     parts += [f"WHEN {x} <= {edge} THEN '{label}'" for edge, label in WIND_LEVELS]
@@ -42,6 +43,7 @@ def wind_level(expr: str) -> str:
 
 
 def score_band(expr: str, contiguous: bool = False) -> str:
+    """DuckDB CASE giving the score band of ``expr`` (see the Spark builder)."""
     if contiguous:
         return (
             f"CASE WHEN {expr} >= 90 THEN '{BAND_90_UP}' WHEN {expr} >= 80 THEN '{BAND_80_89}' "
@@ -88,10 +90,12 @@ _INT = "'[+-]?[0-9]+'"
 
 
 def int32(token: str) -> str:
+    """DuckDB expression: the token as a 32-bit integer, or NULL."""
     return f"(CASE WHEN regexp_full_match(coalesce({token}, ''), {_INT}) THEN TRY_CAST({token} AS INTEGER) END)"
 
 
 def is_int32(token: str) -> str:
+    """DuckDB predicate: the token is a 32-bit integer."""
     return f"({int32(token)} IS NOT NULL)"
 
 

@@ -11,82 +11,102 @@ from tallyframe.sources.tables import load_table
 
 
 def hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hourly observations (``isd_hourly``)."""
     return load_table(spark, tables_dir, "isd_hourly")
 
 
 def weather_complete_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations with all five core measures present; every column unchanged, repeats kept."""
     return weather.complete_observations(hourly(spark, tables_dir))
 
 
 def monthly_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean air temperature in °C per calendar month over complete observations (month, avg_temp_c)."""
     return weather.monthly_temperature(hourly(spark, tables_dir))
 
 
 def daily_wind_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean wind speed in tenths of m/s per month and day, years and stations pooled (month, day, avg_wind)."""
     return weather.daily_wind(hourly(spark, tables_dir))
 
 
 def daily_wind_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean wind speed in tenths of m/s and observation count per calendar date, years kept apart."""
     return weather.daily_wind_by_year(hourly(spark, tables_dir))
 
 
 def hourly_temperature_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean air temperature in °C and count per month and hour of day: the daily cycle by season."""
     return weather.hourly_temperature_profile(hourly(spark, tables_dir))
 
 
 def station_monthly_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean air temperature in °C and count per station (usaf, wban), year and month."""
     return weather.station_monthly_temperature(hourly(spark, tables_dir))
 
 
 def station_daily_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and valid date: count, lowest, highest and mean °C, and mean wind in m/s."""
     return weather.station_daily_summary(hourly(spark, tables_dir))
 
 
 def station_daily_wind_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and valid date: mean wind in m/s and its wind level."""
     return wind.station_daily_wind_levels(hourly(spark, tables_dir))
 
 
 def wind_level_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days per wind level, classifying the (month, day) means in tenths of m/s as they are."""
     return wind.wind_level_days(hourly(spark, tables_dir), unit="tenths")
 
 
 def wind_level_days_ms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days per wind level, classifying the (month, day) means after converting them to m/s."""
     return wind.wind_level_days(hourly(spark, tables_dir), unit="m/s")
 
 
 def monthly_wind_level_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, days at each wind level (means in tenths, classified as they are)."""
     return wind.monthly_wind_level_days(hourly(spark, tables_dir))
 
 
 def observation_completeness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: rows, complete rows, and rows missing each core measure."""
     return quality.observation_completeness(hourly(spark, tables_dir))
 
 
 def missing_value_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measure: rows with the missing code, unreadable (null) rows and rows with a value."""
     return quality.missing_value_profile(hourly(spark, tables_dir))
 
 
 def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: rows, rows arriving over a day late, and the longest delay in seconds."""
     return quality.late_arrivals(hourly(spark, tables_dir))
 
 
 def station_hour_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One observation per station-hour: the latest arrival."""
     return dedup.latest_per_station_hour(hourly(spark, tables_dir))
 
 
 def daily_wind_deduplicated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean wind (tenths of m/s) per month and day over the latest arrival per station-hour."""
     return weather.daily_wind(dedup.latest_per_station_hour(hourly(spark, tables_dir)))
 
 
 def sigma_clipped_monthly_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station-month: readings kept and discarded by iterative 3-sigma clipping, and the clipped mean °C."""
     return clipping.sigma_clipped_monthly_temperature(hourly(spark, tables_dir))
 
 
 def approx_wind_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: complete-row count and approximate median and 90th percentile of wind speed."""
     return approx.approx_wind_quantiles(hourly(spark, tables_dir))
 
 
 def approx_distinct_stations_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid calendar date: the approximate number of distinct reporting stations."""
     return approx.approx_distinct_stations_per_day(hourly(spark, tables_dir))
 
 

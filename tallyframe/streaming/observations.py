@@ -92,6 +92,7 @@ def running_monthly_temperature(
 
 
 def read_monthly_temperature(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current monthly means from a running monthly temperature output."""
     sums = _read_running(spark, output_dir, _MONTH)
     return sums.select("month", (F.col("total") / F.col("observations") / 10).alias("avg_temp_c"))
 
@@ -105,6 +106,7 @@ def running_daily_wind(
 
 
 def read_daily_wind(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current (month, day) means from a running daily wind output."""
     sums = _read_running(spark, output_dir, _MONTH_DAY)
     return sums.select("month", "day", (F.col("total") / F.col("observations")).alias("avg_wind"))
 
@@ -140,6 +142,7 @@ def running_wind_level_days(
 
 
 def read_wind_level_days(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current days per wind level from the latest snapshot."""
     schema = T.StructType([T.StructField("level", T.StringType()), T.StructField("days", T.LongType())])
     return latest_snapshot(read_log(spark, output_dir, schema)).where(F.col("days") > 0)
 
@@ -192,6 +195,7 @@ def daily_wind_with_lateness(
 
 
 def read_daily_wind_with_lateness(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current per-date means of the lateness-limited daily wind output."""
     schema = T.StructType(
         [
             T.StructField("year", T.IntegerType()),
@@ -234,5 +238,6 @@ def station_hour_upserts(
 
 
 def read_station_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The station-hour table: the latest arrival per station-hour over all batches."""
     log = read_log(spark, table_dir, ISD_HOURLY).drop("batch_id")
     return latest_per_station_hour(log).select(*HOUR_KEY, *[c for c in ISD_HOURLY.fieldNames() if c not in HOUR_KEY])

@@ -21,6 +21,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def batch_logger(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that logs each batch with :func:`write_batch`."""
     def log(df: DataFrame, batch_id: int) -> None:
         write_batch(df, path, batch_id)
 
