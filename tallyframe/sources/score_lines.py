@@ -78,10 +78,13 @@ def score_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def score_sheet_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def score_sheet_lines(
+    lines: DataFrame, block_lines: int = BLOCK_LINES, default_courses: tuple[str, str] = DEFAULT_COURSES
+) -> DataFrame:
     """Data lines with the course pair named by the governing header.
 
     Columns: file_name, line_no, num, name, course1, score1, course2, score2.
+    Lines above a file's first header take ``default_courses``.
     """
     classified = classify_score_lines(lines)
     data = _data_lines(classified)
@@ -120,7 +123,7 @@ def score_sheet_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
         F.col("d.line_no") > F.col("r.h_line"),
         F.col("d.line_no") <= F.col("r.end_line"),
     ]
-    first, second = DEFAULT_COURSES
+    first, second = default_courses
     return d.join(r, cond, "left").select(
         F.col("d.file_name").alias("file_name"),
         F.col("d.line_no").alias("line_no"),
@@ -133,14 +136,16 @@ def score_sheet_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
     )
 
 
-def score_header_scan(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def score_header_scan(
+    lines: DataFrame, block_lines: int = BLOCK_LINES, default_courses: tuple[str, str] = DEFAULT_COURSES
+) -> DataFrame:
     """One row per data line and course slot, courses named by the headers.
 
     Columns: file_name, line_no, slot, num, name, course, score. Slot 1
     carries the first course and token 3's score, slot 2 the second course
     and token 4's score. Course names are kept exactly (Math is not math).
     """
-    sheet = score_sheet_lines(lines, block_lines)
+    sheet = score_sheet_lines(lines, block_lines, default_courses)
     slots = F.array(
         F.struct(F.lit(1).alias("slot"), F.col("course1").alias("course"), F.col("score1").alias("score")),
         F.struct(F.lit(2).alias("slot"), F.col("course2").alias("course"), F.col("score2").alias("score")),

@@ -50,14 +50,14 @@ def classify_weather_lines(lines: DataFrame, extra: list[str] | None = None) ->
     return _tokenized(lines, extra or []).withColumn("reason", _reason())
 
 
-def weather_well_formed(lines: DataFrame) -> DataFrame:
-    """Lines with exactly twelve white-space separated tokens, and the tokens.
+def weather_well_formed(lines: DataFrame, fields: int = FIELD_COUNT) -> DataFrame:
+    """Lines with exactly ``fields`` white-space separated tokens, and the tokens.
 
     Contents are not checked; a line that begins with white space has an
     empty first token.
     """
     tok = _tokenized(lines, [])
-    return tok.where(F.size("tokens") == FIELD_COUNT).select("file_name", "line_no", "tokens")
+    return tok.where(F.size("tokens") == fields).select("file_name", "line_no", "tokens")
 
 
 def _typed(classified: DataFrame, keep_missing_code: bool = False, keep: tuple = ()) -> DataFrame:

@@ -135,3 +135,14 @@ def test_empty_input_gives_no_rows(spark):
     assert scores.score_distribution(scores.unpivot_scores(sheets.score_scan(lines))).count() == 0
     empty = raw_lines(spark, {})
     assert weather.monthly_temperature(weather_lines.weather_line_scan(empty)).count() == 0
+
+
+def test_default_course_names_are_configurable(spark):
+    lines = score_lines(spark, {"n.txt": ["1 A 50 60", "id name art music", "2 B 70 80"]})
+    got = {(r.line_no, r.slot): r.course for r in sheets.score_header_scan(lines, default_courses=("x", "y")).collect()}
+    assert got == {(1, 1): "x", (1, 2): "y", (3, 1): "art", (3, 2): "music"}
+
+
+def test_well_formed_field_count(spark):
+    lines = raw_lines(spark, {"f-1-2021": ["a b c", "a b c d", " a b"]})
+    assert {r.line_no for r in weather_lines.weather_well_formed(lines, fields=3).collect()} == {1, 3}
