@@ -112,3 +112,23 @@ def report_unit_profile(report_rows: DataFrame, accuracy: int = 10_000) -> DataF
             .when(F.col("median_value").isNotNull(), "m/s"),
         )
     )
+
+
+def report_level_days_ms(report_rows: DataFrame) -> DataFrame:
+    """Days per wind level from parsed reports, each report read in its own unit.
+
+    Reports guessed to be in tenths (see :func:`report_unit_profile`) are
+    divided by ten; the others are taken as m/s. Null values are skipped,
+    negative and NaN values count under the empty level. Columns: level,
+    days. The profile has one row per report file, so joining it back adds
+    one small shuffle side.
+    """
+    units = report_unit_profile(report_rows).select("file_name", "unit")
+    speed = F.when(F.col("unit") == "tenths", F.col("value") / 10).otherwise(F.col("value"))
+    return (
+        report_rows.where(F.col("value").isNotNull())
+        .join(units, "file_name")
+        .select(wind_level(speed).alias("level"))
+        .groupBy("level")
+        .agg(F.count(F.lit(1)).alias("days"))
+    )

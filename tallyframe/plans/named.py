@@ -63,6 +63,7 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "report_scan": reports.report_scan_job,
     "wind_levels": reports.wind_levels_job,
     "report_unit_profile": reports.report_unit_profile_job,
+    "report_level_days_ms": reports.report_level_days_ms_job,
     "staged_wind_level_days": reports.staged_wind_level_days,
     "sampled_daily_wind": models.sampled_daily_wind_job,
     "station_climate_clusters": models.station_climate_clusters_job,

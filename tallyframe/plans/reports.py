@@ -156,6 +156,11 @@ def wind_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wind.report_wind_levels(report_scan_job(spark, tables_dir))
 
 
+def report_level_days_ms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days per wind level from landed reports, each converted to m/s by its detected unit."""
+    return wind.report_level_days_ms(report_scan_job(spark, tables_dir))
+
+
 def report_unit_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed report file: value statistics and whether it looks like tenths or m/s."""
     return wind.report_unit_profile(report_scan_job(spark, tables_dir))
