@@ -13,10 +13,17 @@ def distinct_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFram
     order is kept (and, among equal texts, the greatest of ``extra``, such
     as the landing time). The aggregate combines copies map-side before the
     shuffle, so a line landed many times costs one row per task.
+
+    A line is addressed by its file and number, so rows missing either are
+    not lines. Stating that filter here also keeps every branch of a plan
+    that reads the lines (data lines, headers, per-file extents) identical
+    below the shuffle, so Spark scans and shuffles the lines once and reuses
+    the exchange.
     """
     extra = extra or []
     best = F.max(F.struct(F.col("line"), *[F.col(c) for c in extra])).alias("best")
-    return lines.groupBy("file_name", "line_no").agg(best).select(
+    addressed = lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull())
+    return addressed.groupBy("file_name", "line_no").agg(best).select(
         "file_name", "line_no", "best.line", *[f"best.{c}" for c in extra]
     )
 
