@@ -24,13 +24,14 @@ from tallyframe.session import fresh_dir
 from tallyframe.sources import score_lines as sheets
 from tallyframe.sources.tables import load_table
 from tallyframe.streaming.lines import read_parsed, write_parsed_batch
+from tallyframe.streaming.sinks import read_log, write_batch
 
 LANDING_KEY = ["file_name", "landed_at"]
-_LEDGER = T.StructType(
+# Ledger rows: one per loaded landing, partitioned by the batch that loaded it.
+_LEDGER_FIELDS = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
         T.StructField("landed_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -40,12 +41,8 @@ def _paths(target_dir: str) -> tuple[str, str, str]:
 
 
 def _ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(_LEDGER).parquet(ledger_dir)
-    except Exception as error:  # no batch recorded yet
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], _LEDGER)
-        raise
+    """Landings already loaded, with the batch that loaded them; empty at first."""
+    return read_log(spark, ledger_dir, _LEDGER_FIELDS)
 
 
 def load_landings(
@@ -71,9 +68,7 @@ def load_landings(
             break
         lines = raw_lines.join(batch, LANDING_KEY, "left_semi")
         write_parsed_batch(lines, output_dir, quarantine_dir, next_id)
-        batch.withColumn("batch_id", F.lit(next_id).cast("long")).write.mode("overwrite").parquet(
-            f"{ledger_dir}/batch_id={next_id}"
-        )
+        write_batch(batch, ledger_dir, next_id)
         runs += 1
     return runs
 

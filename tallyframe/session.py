@@ -7,11 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "tallyframe", master: str | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "tallyframe", master: str | None = None, shuffle_partitions: int | None = None
+) -> SparkSession:
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans shuffles at run time (partition coalescing and
-    skew-join splitting); times are UTC because ISD-Lite times are UTC.
+    skew-join splitting); times are UTC because ISD-Lite times are UTC. For
+    large inputs pass ``shuffle_partitions`` of about the shuffled bytes over
+    128 MB: adaptive execution starts from that many partitions and merges
+    small ones, so partitions stay small enough to aggregate in memory.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -24,6 +29,10 @@ def build_session(app_name: str = "tallyframe", master: str | None = None) -> Sp
     )
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config(
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(shuffle_partitions)
+        )
     return builder.getOrCreate()
 
 

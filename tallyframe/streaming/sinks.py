@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch_id"
 
@@ -29,9 +30,14 @@ def batch_logger(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All logged rows with their ``batch_id`` column."""
+    """All logged rows with their ``batch_id`` column; empty before the first batch."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], full)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
