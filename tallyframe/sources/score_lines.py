@@ -8,10 +8,14 @@ line. Tokens after the fourth are ignored.
 
 Course names carry forward within a file from the latest header above a data
 line (``math`` and ``english`` when there is none). Rather than a window over
-whole files, which would put a large file on one task, each header's line
-range is cut into fixed-size blocks and joined to the data lines on
-(file_name, block) plus the range condition, so no join key holds more than
-one block of lines however large a file grows.
+whole files, which would put a large file on one task, lines are cut into
+fixed-size blocks of line numbers: a window over (file_name, block) finds the
+latest header within the block, and a window over the per-block summaries of
+a file (one row per block) carries the last header of earlier blocks
+forward. Every window partition is bounded by the block size or the number
+of blocks, however large a file or however many headers it has, and the
+carry joins back on the (file_name, block) partitioning the lines already
+have.
 """
 
 from __future__ import annotations
@@ -87,53 +91,58 @@ def score_sheet_lines(
     Lines above a file's first header take ``default_courses``.
     """
     classified = classify_score_lines(lines)
-    data = _data_lines(classified)
     tokens = F.col("tokens")
-    headers = classified.where(F.col("kind") == "header").select(
+    size = F.lit(block_lines).cast("long")
+    is_header = F.col("kind") == "header"
+    rows = classified.where(F.col("kind").isin("data", "header")).select(
         "file_name",
-        F.col("line_no").alias("h_line"),
-        F.get(tokens, 2).alias("c1"),
-        F.get(tokens, 3).alias("c2"),
+        "line_no",
+        F.floor(F.col("line_no") / size).alias("block"),
+        F.when(is_header, F.struct(F.get(tokens, 2).alias("c1"), F.get(tokens, 3).alias("c2"))).alias("header"),
+        F.when(~is_header, F.struct(
+            F.get(tokens, 0).alias("num"),
+            F.get(tokens, 1).alias("name"),
+            F.get(tokens, 2).cast("double").alias("math"),
+            F.get(tokens, 3).cast("double").alias("english"),
+        )).alias("data"),
     )
-    by_file = Window.partitionBy("file_name").orderBy("h_line")
-    last_data = data.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    size = F.lit(block_lines).cast("long")
-    ranges = (
-        headers.withColumn("next_header", F.lead("h_line").over(by_file))
-        .join(last_data, "file_name")
-        .withColumn("end_line", F.coalesce(F.col("next_header") - 1, F.col("last_line")))
-        .where(F.col("end_line") > F.col("h_line"))
+    # Within a block: the latest header at or above each line.
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    rows = rows.withColumn("block_header", F.last("header", ignorenulls=True).over(in_block))
+
+    # Across blocks: the last header of the nearest earlier block that has one.
+    block_last = (
+        rows.where(F.col("header").isNotNull())
+        .groupBy("file_name", "block")
+        .agg(F.max_by("header", "line_no").alias("last_header"))
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        rows.where(F.col("data").isNotNull())
+        .select("file_name", "block")
+        .distinct()
+        .join(block_last, ["file_name", "block"], "full")
+        .withColumn("carried", F.last("last_header", ignorenulls=True).over(earlier))
+        .select("file_name", "block", "carried")
+    )
+    first, second = default_courses
+    governing = F.coalesce(F.col("block_header"), F.col("carried"))
+    return (
+        rows.where(F.col("data").isNotNull())
+        .join(carry, ["file_name", "block"], "left")
         .select(
             "file_name",
-            "h_line",
-            "end_line",
-            "c1",
-            "c2",
-            F.explode(
-                F.sequence(F.floor(F.col("h_line") / size), F.floor(F.col("end_line") / size))
-            ).alias("block"),
+            "line_no",
+            F.col("data.num").alias("num"),
+            F.col("data.name").alias("name"),
+            F.coalesce(governing["c1"], F.lit(first)).alias("course1"),
+            F.col("data.math").alias("score1"),
+            F.coalesce(governing["c2"], F.lit(second)).alias("course2"),
+            F.col("data.english").alias("score2"),
         )
     )
-    keyed = data.withColumn("block", F.floor(F.col("line_no") / size))
-    r = ranges.alias("r")
-    d = keyed.alias("d")
-    cond = [
-        F.col("d.file_name") == F.col("r.file_name"),
-        F.col("d.block") == F.col("r.block"),
-        F.col("d.line_no") > F.col("r.h_line"),
-        F.col("d.line_no") <= F.col("r.end_line"),
-    ]
-    first, second = default_courses
-    return d.join(r, cond, "left").select(
-        F.col("d.file_name").alias("file_name"),
-        F.col("d.line_no").alias("line_no"),
-        F.col("d.num").alias("num"),
-        F.col("d.name").alias("name"),
-        F.coalesce(F.col("r.c1"), F.lit(first)).alias("course1"),
-        F.col("d.math").alias("score1"),
-        F.coalesce(F.col("r.c2"), F.lit(second)).alias("course2"),
-        F.col("d.english").alias("score2"),
-    )
 
 
 def score_header_scan(

@@ -146,3 +146,15 @@ def test_default_course_names_are_configurable(spark):
 def test_well_formed_field_count(spark):
     lines = raw_lines(spark, {"f-1-2021": ["a b c", "a b c d", " a b"]})
     assert {r.line_no for r in weather_lines.weather_well_formed(lines, fields=3).collect()} == {1, 3}
+
+
+def test_headers_carry_over_blocks_without_headers(spark):
+    body = {n: f"{n} S{n} {n} {n}" for n in range(1, 30)}
+    body[9] = "id name p q"  # header in block 2 (lines 8-11 with blocks of four)
+    body[12] = "id name r s"  # header-only block 3 (lines 12-15) ...
+    for n in (13, 14, 15):
+        body[n] = "id name r s"  # ... made of headers only
+    lines = score_lines(spark, {"carry.txt": [body[n] for n in range(1, 30)]})
+    got = {r.line_no: r.course for r in sheets.score_header_scan(lines, block_lines=4).where("slot = 1").collect()}
+    want = {n: "math" for n in range(1, 9)} | {10: "p", 11: "p"} | {n: "r" for n in range(16, 30)}
+    assert got == want
