@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.floats import with_float_text
-from tallyframe.operators import weather, wind
+from tallyframe.operators import scores, weather, wind
 from tallyframe.plans import scores as score_jobs
 from tallyframe.plans.sql_parts import COMPLETE, HOURLY_CTES, REPORT_CTES, SCORE_CTES, float_text, score_band, wind_level
 from tallyframe.plans.weather import hourly
@@ -47,34 +47,33 @@ def _count_report(result: DataFrame, key, count: str) -> DataFrame:
     return result.select(key.alias("key"), F.col(count).cast("string").alias("value"))
 
 
-# Score reports --------------------------------------------------------------
+# Report rows from result tables --------------------------------------------------
+#
+# Each builder takes the operator's input rows and returns (key, value) text
+# rows; the jobs below read the tables, build the rows and publish them.
 
 
-def student_average_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def student_average_frame(score_rows: DataFrame) -> DataFrame:
     """``<num> <name>`` → mean of the two scores on the student's last data line."""
-    result = score_jobs.student_average_job(spark, tables_dir)
-    report = _measure_report(result, F.concat_ws(" ", "num", "name"), "avg_score")
-    return publish(spark, report, output_dir, "student_average_report")
+    result = scores.student_average(score_rows)
+    return _measure_report(result, F.concat_ws(" ", "num", "name"), "avg_score")
 
 
-def course_average_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Course (named by the headers) → mean score."""
-    result = score_jobs.course_average_job(spark, tables_dir)
-    return publish(spark, _measure_report(result, F.col("course"), "avg_score"), output_dir, "course_average_report")
+def course_average_frame(scores_long: DataFrame) -> DataFrame:
+    """Course → mean score."""
+    return _measure_report(scores.course_average(scores_long), F.col("course"), "avg_score")
 
 
-def course_max_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``mathmax`` / ``englishmax`` → highest score by position, never below 0."""
-    result = score_jobs.course_max_job(spark, tables_dir)
+def course_max_frame(scores_long: DataFrame) -> DataFrame:
+    """``<course>max`` → highest score, never below 0."""
     key = F.concat(F.col("course"), F.lit("max"))
-    return publish(spark, _measure_report(result, key, "max_score"), output_dir, "course_max_report")
+    return _measure_report(scores.course_max(scores_long), key, "max_score")
 
 
-def course_min_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``mathmin`` / ``englishmin`` → lowest score by position, never above 100."""
-    result = score_jobs.course_min_job(spark, tables_dir)
+def course_min_frame(scores_long: DataFrame) -> DataFrame:
+    """``<course>min`` → lowest score, never above 100."""
     key = F.concat(F.col("course"), F.lit("min"))
-    return publish(spark, _measure_report(result, key, "min_score"), output_dir, "course_min_report")
+    return _measure_report(scores.course_min(scores_long), key, "min_score")
 
 
 def _total_key(course):
@@ -84,31 +83,73 @@ def _total_key(course):
     return expr
 
 
-def score_distribution_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``course:band`` → scores in the band; per-course total lines too."""
-    result = score_jobs.score_distribution_job(spark, tables_dir)
+def score_distribution_frame(scores_long: DataFrame) -> DataFrame:
+    """``course:band`` → scores in the band, plus one total line per course."""
+    result = scores.score_distribution(scores_long)
     course = F.col("course")
     key = F.when(F.col("band") == TOTAL_BAND, _total_key(course)).otherwise(
         F.concat(course, F.lit(":"), F.col("band"))
     )
-    return publish(spark, _count_report(result, key, "students"), output_dir, "score_distribution_report")
-
-
-# Weather reports ------------------------------------------------------------
+    return _count_report(result, key, "students")
 
 
-def monthly_temperature_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_temperature_frame(observations: DataFrame) -> DataFrame:
     """Two-digit month → mean air temperature in °C over complete observations."""
-    result = weather.monthly_temperature(hourly(spark, tables_dir))
     key = F.format_string("%02d", F.col("month"))
-    return publish(spark, _measure_report(result, key, "avg_temp_c"), output_dir, "monthly_temperature_report")
+    return _measure_report(weather.monthly_temperature(observations), key, "avg_temp_c")
 
 
 def daily_wind_report_frame(observations: DataFrame) -> DataFrame:
-    """``MM月DD日`` → mean wind speed in tenths of m/s, as report rows."""
-    result = weather.daily_wind(observations)
+    """``MM月DD日`` → mean wind speed in tenths of m/s over complete observations."""
     key = F.format_string("%02d月%02d日", F.col("month"), F.col("day"))
-    return _measure_report(result, key, "avg_wind")
+    return _measure_report(weather.daily_wind(observations), key, "avg_wind")
+
+
+def level_days_frame(level_days: DataFrame) -> DataFrame:
+    """Wind level → number of days (a ``level``, ``days`` table as report rows)."""
+    return _count_report(level_days, F.col("level"), "days")
+
+
+# Score reports --------------------------------------------------------------
+
+
+def student_average_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``<num> <name>`` → mean of the two scores on the student's last data line."""
+    report = student_average_frame(score_jobs.score_scan_job(spark, tables_dir))
+    return publish(spark, report, output_dir, "student_average_report")
+
+
+def course_average_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Course (named by the headers) → mean score."""
+    report = course_average_frame(score_jobs.score_header_scan_job(spark, tables_dir))
+    return publish(spark, report, output_dir, "course_average_report")
+
+
+def course_max_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``mathmax`` / ``englishmax`` → highest score by position, never below 0."""
+    report = course_max_frame(score_jobs.score_unpivot_job(spark, tables_dir))
+    return publish(spark, report, output_dir, "course_max_report")
+
+
+def course_min_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``mathmin`` / ``englishmin`` → lowest score by position, never above 100."""
+    report = course_min_frame(score_jobs.score_unpivot_job(spark, tables_dir))
+    return publish(spark, report, output_dir, "course_min_report")
+
+
+def score_distribution_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``course:band`` → scores in the band; per-course total lines too."""
+    report = score_distribution_frame(score_jobs.score_unpivot_job(spark, tables_dir))
+    return publish(spark, report, output_dir, "score_distribution_report")
+
+
+# Weather reports ------------------------------------------------------------
+
+
+def monthly_temperature_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Two-digit month → mean air temperature in °C over complete observations."""
+    report = monthly_temperature_frame(hourly(spark, tables_dir))
+    return publish(spark, report, output_dir, "monthly_temperature_report")
 
 
 def daily_wind_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,15 +160,20 @@ def daily_wind_report(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 def daily_wind_level_days_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Wind level → days, from daily means in tenths, computed in one job."""
-    result = wind.wind_level_days(hourly(spark, tables_dir), unit="tenths")
-    return publish(spark, _count_report(result, F.col("level"), "days"), output_dir, "daily_wind_level_days_report")
+    report = level_days_frame(wind.wind_level_days(hourly(spark, tables_dir), unit="tenths"))
+    return publish(spark, report, output_dir, "daily_wind_level_days_report")
 
 
 def wind_level_days_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Wind level → days, read from earlier daily wind reports (``report_lines``)."""
     rows = report_scan(load_table(spark, tables_dir, "report_lines"))
-    result = wind.report_level_days(rows)
-    return publish(spark, _count_report(result, F.col("level"), "days"), output_dir, "wind_level_days_report")
+    return publish(spark, level_days_frame(wind.report_level_days(rows)), output_dir, "wind_level_days_report")
+
+
+def staged_level_days(spark: SparkSession, observations: DataFrame, work_dir: str) -> DataFrame:
+    """Write the daily wind report to ``work_dir``, read it back, count days per level."""
+    write_report(daily_wind_report_frame(observations), work_dir)
+    return wind.report_level_days(report_scan(report_folder_lines(spark, work_dir)))
 
 
 def staged_wind_level_days(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -138,9 +184,7 @@ def staged_wind_level_days(spark: SparkSession, tables_dir: str, work_dir: str |
     Columns: level, days.
     """
     path = work_dir or fresh_dir(spark, "staged_daily_wind")
-    write_report(daily_wind_report_frame(hourly(spark, tables_dir)), path)
-    rows = report_scan(report_folder_lines(spark, path))
-    return wind.report_level_days(rows)
+    return staged_level_days(spark, hourly(spark, tables_dir), path)
 
 
 # Report-line jobs -------------------------------------------------------------
