@@ -53,28 +53,40 @@ def landed_as_store_rows(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _latest_landed(landed: DataFrame) -> DataFrame:
+    """One landed row per station-hour: latest landing, then greatest (file_name, line_no)."""
+    order = ["ingested_at", "file_name", "line_no", *MEASURES]
+    best = F.max(F.struct(*[F.col(c) for c in order])).alias("best")
+    return (
+        landed.groupBy(*HOUR_KEY)
+        .agg(best)
+        .select(*HOUR_KEY, *[F.col(f"best.{c}").alias(c) for c in MEASURES], "best.ingested_at")
+    )
+
+
 def upsert_observations(store: DataFrame, landed: DataFrame) -> DataFrame:
     """Merge landed rows into the store so each station-hour holds its latest arrival.
 
     ``landed`` is :func:`landed_as_store_rows` output. The greatest
     ingested_at wins; on a tie a landed line beats a stored row, and among
-    landed lines the greatest (file_name, line_no) wins. Remaining ties
-    (differing stored rows with one arrival time) resolve by the measures, so
-    rerunning with the same landings gives the same table. The choice is a
-    ``max`` over a struct led by those fields, merged map-side.
+    landed lines the greatest (file_name, line_no) wins. Stored rows that
+    tie on ingested_at with different values may yield either.
+
+    The landing is reduced first with those tie rules (a struct maximum over
+    the incoming rows only). The store and the reduced landing then merge
+    with ``max_by(measure, order)``, where the order is the arrival time in
+    microseconds times two plus one for a landed row: fixed-width buffers,
+    so the store side runs as a hash aggregate combined map-side, and every
+    measure comes from the same winning row. Rerunning with the same
+    landings gives the same table, since the result has one row per key.
     """
-    stored = store.select(
-        *STORE_COLUMNS,
-        F.lit(0).alias("source_rank"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-    )
-    fresh = landed.select(*STORE_COLUMNS, F.lit(1).alias("source_rank"), "file_name", "line_no")
-    order = ["ingested_at", "source_rank", "file_name", "line_no", *MEASURES]
-    best = F.max(F.struct(*[F.col(c) for c in order])).alias("best")
+    arrival = F.unix_micros(F.col("ingested_at")) * 2
+    stored = store.select(*STORE_COLUMNS, arrival.alias("arrival_order"))
+    fresh = _latest_landed(landed).select(*STORE_COLUMNS, (arrival + 1).alias("arrival_order"))
+    latest = [F.max_by(c, "arrival_order").alias(c) for c in [*MEASURES, "ingested_at"]]
     return (
         stored.unionByName(fresh)
         .groupBy(*HOUR_KEY)
-        .agg(best)
-        .select(*HOUR_KEY, *[F.col(f"best.{c}").alias(c) for c in MEASURES], "best.ingested_at")
+        .agg(*latest)
+        .select(*HOUR_KEY, *MEASURES, "ingested_at")
     )

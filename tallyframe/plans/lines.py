@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import dedup, weather, wind
 from tallyframe.plans.sql_parts import WEATHER_LINE_CTES, wind_level
-from tallyframe.schemas import MEASURES
 from tallyframe.sources import weather_lines
 from tallyframe.sources.tables import load_table
 
@@ -84,22 +83,3 @@ FROM weather_line_scan WHERE {_COMPLETE_SCAN} GROUP BY month, day"""
 
 WIND_LEVEL_DAYS_FROM_LINES_SQL = f"""
 SELECT {wind_level('avg_wind')} AS level, count(*) AS days FROM ({DAILY_WIND_FROM_LINES_SQL}) GROUP BY 1"""
-
-_MEASURE_LIST = ", ".join(MEASURES)
-_UPSERT_ORDER = "ingested_at DESC, src DESC, file_name DESC NULLS LAST, line_no DESC NULLS LAST, " + ", ".join(
-    f"{c} DESC NULLS LAST" for c in MEASURES
-)
-
-OBSERVATION_UPSERT_SQL = f"""
-WITH {WEATHER_LINE_CTES}, candidates AS (
-  SELECT usaf, wban, year, month, day, hour, {_MEASURE_LIST}, ingested_at,
-         0 AS src, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_no
-  FROM isd_hourly
-  UNION ALL
-  SELECT split_part(station, '-', 1), split_part(station, '-', 2), year, month, day, hour, {_MEASURE_LIST},
-         landed_at, 1, file_name, line_no
-  FROM weather_line_coded
-)
-SELECT usaf, wban, year, month, day, hour, {_MEASURE_LIST}, ingested_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY usaf, wban, year, month, day, hour ORDER BY {_UPSERT_ORDER}) AS rn
-  FROM candidates) WHERE rn = 1"""

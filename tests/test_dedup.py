@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import weather
@@ -38,3 +39,44 @@ def test_deduplicated_daily_wind_uses_latest_rows(spark):
     got = {(r.month, r.day): r.avg_wind for r in weather.daily_wind(latest).collect()}
     keys = {(r.month, r.day) for r in weather.daily_wind(obs).collect()}
     assert set(got) <= keys and len(got) > 0
+
+
+def check_upsert(store, landed, result):
+    """The contract of an upsert, allowing any stored row on a stored tie."""
+    cols = store.columns
+    result = result.select(*cols)
+    keys = store.select(*HOUR_KEY).union(landed.select(*HOUR_KEY)).distinct()
+    assert result.count() == keys.count()
+    assert result.groupBy(*HOUR_KEY).count().where("count > 1").count() == 0
+    # the winning arrival time per key, and whether a landed line holds it
+    newest_store = store.groupBy(*HOUR_KEY).agg(F.max("ingested_at").alias("s_at"))
+    newest_landed = landed.groupBy(*HOUR_KEY).agg(F.max("ingested_at").alias("l_at"))
+    expect = keys.join(newest_store, HOUR_KEY, "left").join(newest_landed, HOUR_KEY, "left")
+    checked = result.join(expect, HOUR_KEY)
+    from_landing = F.col("l_at").isNotNull() & (F.col("s_at").isNull() | (F.col("l_at") >= F.col("s_at")))
+    winner_at = F.when(from_landing, F.col("l_at")).otherwise(F.col("s_at"))
+    assert checked.where(F.col("ingested_at") != winner_at).count() == 0
+    # landed winners follow (file_name, line_no); stored winners are whole stored rows
+    landed_best = landed.withColumn(
+        "rank", F.max(F.struct("ingested_at", "file_name", "line_no")).over(Window.partitionBy(*HOUR_KEY))
+    ).where(F.struct("ingested_at", "file_name", "line_no") == F.col("rank")).select(*cols)
+    won_by_landing = checked.where(from_landing).select(*cols)
+    assert won_by_landing.subtract(landed_best).count() == 0
+    won_by_store = checked.where(~from_landing).select(*cols)
+    assert won_by_store.subtract(store.select(*cols)).count() == 0
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_observation_upsert_contract(spark, table_set):
+    from tallyframe.operators.dedup import landed_as_store_rows, upsert_observations
+    from tallyframe.sources.tables import load_table
+    from tallyframe.sources.weather_lines import weather_line_scan
+
+    tables = data_dir(table_set)
+    store = hourly(spark, tables)
+    scanned = weather_line_scan(load_table(spark, tables, "isd_raw_lines"), keep_landed_at=True, keep_missing_code=True)
+    landed = landed_as_store_rows(scanned)
+    result = upsert_observations(store, landed)
+    check_upsert(store, landed, result)
+    again = upsert_observations(result, landed)
+    assert again.select(*store.columns).exceptAll(result.select(*store.columns)).count() == 0
