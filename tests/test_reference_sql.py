@@ -44,4 +44,4 @@ def test_job_matches_reference_sql(spark, tables, job, sql):
 
 def test_every_job_module_has_sql_for_its_exact_jobs():
     names = {p.id for p in PAIRS}
-    assert {"monthly_temperature", "score_header_scan", "daily_wind_report", "observation_upsert"} <= names
+    assert {"monthly_temperature", "score_header_scan", "daily_wind_report", "weather_line_scan"} <= names
