@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.calendar import is_valid_hour, observation_epoch_seconds
@@ -62,3 +62,32 @@ def late_arrivals(observations: DataFrame, late_after_s: int = 86400) -> DataFra
             F.floor(F.max("delay_us") / 1_000_000).cast("long").alias("max_delay_s"),
         )
     )
+
+
+def station_observation_gaps(observations: DataFrame, long_gap_hours: int = 24) -> DataFrame:
+    """Per station: observed hours, first and last hour, longest silence, long gaps.
+
+    Rows with an impossible date or hour are left out, and repeated rows of
+    one station-hour count once. A gap is the number of hours between two
+    consecutive observed hours with no observation. Columns: usaf, wban,
+    observed_hours, first_hour, last_hour (UTC timestamps), longest_gap_hours
+    and gaps_over_day (gaps longer than ``long_gap_hours``).
+
+    The distinct station-hours are aggregated map-side first, so a station's
+    window afterwards holds at most one row per hour of the covered time
+    span, however many copies or resends it sent.
+    """
+    hours = (
+        observations.where(is_valid_hour())
+        .select("usaf", "wban", (observation_epoch_seconds() / 3600).cast("long").alias("hour_no"))
+        .distinct()
+    )
+    by_station = Window.partitionBy("usaf", "wban").orderBy("hour_no")
+    gaps = hours.withColumn("gap", F.col("hour_no") - F.lag("hour_no").over(by_station) - 1)
+    return gaps.groupBy("usaf", "wban").agg(
+        F.count(F.lit(1)).alias("observed_hours"),
+        F.timestamp_seconds(F.min("hour_no") * 3600).alias("first_hour"),
+        F.timestamp_seconds(F.max("hour_no") * 3600).alias("last_hour"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("longest_gap_hours"),
+        _count_if(F.col("gap") > long_gap_hours).alias("gaps_over_day"),
+    )

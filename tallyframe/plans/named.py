@@ -30,6 +30,7 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "observation_completeness": weather.observation_completeness_job,
     "missing_value_profile": weather.missing_value_profile_job,
     "late_arrivals": weather.late_arrivals_job,
+    "station_observation_gaps": weather.station_observation_gaps_job,
     "station_hour_dedup": weather.station_hour_dedup_job,
     "daily_wind_deduplicated": weather.daily_wind_deduplicated_job,
     "sigma_clipped_monthly_temperature": weather.sigma_clipped_monthly_temperature_job,

@@ -80,6 +80,11 @@ def missing_value_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.missing_value_profile(hourly(spark, tables_dir))
 
 
+def station_observation_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: observed hours, first and last hour, longest silence and gaps over a day."""
+    return quality.station_observation_gaps(hourly(spark, tables_dir))
+
+
 def late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: rows, rows arriving over a day late, and the longest delay in seconds."""
     return quality.late_arrivals(hourly(spark, tables_dir))
@@ -163,6 +168,19 @@ SELECT month, {wind_level('avg_wind')} AS level, count(*) AS days FROM daily_win
 
 _MISSING = "({c} IS NULL OR {c} = -9999)"
 
+STATION_OBSERVATION_GAPS_SQL = f"""
+WITH hours AS (
+  SELECT DISTINCT usaf, wban, {OBS_EPOCH_S} // 3600 AS hour_no FROM isd_hourly WHERE {VALID_HOUR}
+), gaps AS (
+  SELECT *, hour_no - lag(hour_no) OVER (PARTITION BY usaf, wban ORDER BY hour_no) - 1 AS gap FROM hours
+)
+SELECT usaf, wban, count(*) AS observed_hours,
+       make_timestamp(min(hour_no) * 3600000000) AS first_hour,
+       make_timestamp(max(hour_no) * 3600000000) AS last_hour,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_hours,
+       count_if(coalesce(gap > 24, false)) AS gaps_over_day
+FROM gaps GROUP BY usaf, wban"""
+
 OBSERVATION_COMPLETENESS_SQL = f"""
 SELECT usaf, wban, year, count(*) AS rows, count_if({COMPLETE}) AS complete,
        {', '.join(f"count_if({_MISSING.format(c=c)}) AS missing_{c}" for c in CORE_FIELDS)}
