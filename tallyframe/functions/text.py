@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expressions; white space is space, tab, LF, VT, FF and CR.
-_TRAILING_WS = r"\s+$"
+# White space: space, tab, LF, VT, FF and CR (the \s class of Java regular
+# expressions, which the token split uses).
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 _WS_RUN = r"\s+"
-_LEADING_WS = r"^\s"
 
 # Optional sign and decimal digits only: "07" and "+7" are integers,
 # "7.0", "1e2" and "7a" are not.
@@ -23,12 +23,12 @@ DECIMAL_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def rtrim_ws(line: Column) -> Column:
     """The line without trailing white space (this also drops a CR line end)."""
-    return F.regexp_replace(line, _TRAILING_WS, "")
+    return F.rtrim(line, F.lit(WHITE_SPACE))
 
 
 def starts_with_ws(text: Column) -> Column:
     """True when the text begins with white space."""
-    return text.rlike(_LEADING_WS)
+    return F.substring(text, 1, 1).isin(*WHITE_SPACE)
 
 
 def split_ws(text: Column) -> Column:
