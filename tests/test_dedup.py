@@ -1,4 +1,4 @@
-"""Latest arrival per station-hour: contract checks that allow any tied row."""
+"""Latest arrival per station-hour: rule checks that allow any tied row."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def test_deduplicated_daily_wind_uses_latest_rows(spark):
 
 
 def check_upsert(store, landed, result):
-    """The contract of an upsert, allowing any stored row on a stored tie."""
+    """The rules of an upsert, allowing any stored row on a stored tie."""
     cols = store.columns
     result = result.select(*cols)
     keys = store.select(*HOUR_KEY).union(landed.select(*HOUR_KEY)).distinct()
@@ -67,7 +67,7 @@ def check_upsert(store, landed, result):
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-def test_observation_upsert_contract(spark, table_set):
+def test_observation_upsert_rules(spark, table_set):
     from tallyframe.operators.dedup import landed_as_store_rows, upsert_observations
     from tallyframe.sources.tables import load_table
     from tallyframe.sources.weather_lines import weather_line_scan

@@ -1,4 +1,7 @@
-"""Hand-built score sheets and weather lines covering the parsing rules."""
+"""Hand-built score sheets and weather lines covering the parsing rules.
+
+Every sheet, name, score and reading in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
