@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tallyframe.schemas import ISD_RAW_LINES
 from tallyframe.sources.landed import resolve_landed
 from tallyframe.sources.weather_lines import split_weather_lines
-from tallyframe.streaming.sinks import read_log, run_available, write_batch
+from tallyframe.streaming.sinks import query_name, read_log, run_available, write_batch
 
 _TYPED_LOG = T.StructType(
     [
@@ -75,7 +75,7 @@ def ingest_line_stream(
         write_parsed_batch(batch, output_dir, quarantine_dir, batch_id)
 
     query = (
-        stream.writeStream.queryName("weather_line_ingest")
+        stream.writeStream.queryName(query_name("weather_line_ingest"))
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(parse)
         .trigger(availableNow=True)

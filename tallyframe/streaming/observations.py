@@ -22,6 +22,7 @@ from tallyframe.streaming.sinks import (
     batch_logger,
     latest_per_key,
     latest_snapshot,
+    query_name,
     read_log,
     run_available,
 )
@@ -40,7 +41,7 @@ def observation_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
 
 def _start(df: DataFrame, name: str, mode: str, checkpoint_dir: str, sink):
     return (
-        df.writeStream.queryName(name)
+        df.writeStream.queryName(query_name(name))
         .outputMode(mode)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(sink)

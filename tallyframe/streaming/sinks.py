@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ from pyspark.errors import AnalysisException
 BATCH_COLUMN = "batch_id"
 
 
+def query_name(job: str) -> str:
+    """A name for one run of a stream job, unique among active queries."""
+    return f"{job}_{uuid.uuid4().hex[:8]}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``batch_id`` of ``path``.
 
