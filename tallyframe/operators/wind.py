@@ -64,6 +64,20 @@ def station_daily_wind_levels(observations: DataFrame) -> DataFrame:
     return with_wind_level(station_daily_wind(observations), "avg_wind_ms", "level")
 
 
+def station_monthly_wind_level_days(observations: DataFrame) -> DataFrame:
+    """Per station, year and month: days at each wind level from daily means in m/s.
+
+    Columns: usaf, wban, year, month, level, days. Built on the per-station
+    daily table, so the grouping input has one row per station and date.
+    """
+    daily = station_daily_wind_levels(observations)
+    return (
+        daily.select("usaf", "wban", F.year("date").alias("year"), F.month("date").alias("month"), "level")
+        .groupBy("usaf", "wban", "year", "month", "level")
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+
+
 def report_wind_levels(report_rows: DataFrame) -> DataFrame:
     """Add the wind level of each parsed report value, used as written."""
     return with_wind_level(report_rows, "value", "level")

@@ -25,6 +25,7 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_daily_summary": weather.station_daily_summary_job,
     "station_daily_wind_levels": weather.station_daily_wind_levels_job,
     "wind_level_days": weather.wind_level_days_job,
+    "station_monthly_wind_level_days": weather.station_monthly_wind_level_days_job,
     "wind_level_days_ms": weather.wind_level_days_ms_job,
     "monthly_wind_level_days": weather.monthly_wind_level_days_job,
     "observation_completeness": weather.observation_completeness_job,

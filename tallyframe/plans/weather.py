@@ -55,6 +55,11 @@ def station_daily_wind_levels_job(spark: SparkSession, tables_dir: str) -> DataF
     return wind.station_daily_wind_levels(hourly(spark, tables_dir))
 
 
+def station_monthly_wind_level_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, year and month: days at each wind level from station daily means in m/s."""
+    return wind.station_monthly_wind_level_days(hourly(spark, tables_dir))
+
+
 def wind_level_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days per wind level, classifying the (month, day) means in tenths of m/s as they are."""
     return wind.wind_level_days(hourly(spark, tables_dir), unit="tenths")
@@ -154,6 +159,10 @@ SELECT usaf, wban, date, avg_wind_ms, {wind_level('avg_wind_ms')} AS level FROM
   FROM isd_hourly WHERE {COMPLETE} AND {VALID_HOUR}
   GROUP BY usaf, wban, make_date(year, month, day))"""
 
+STATION_MONTHLY_WIND_LEVEL_DAYS_SQL = f"""
+SELECT usaf, wban, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, level, count(*) AS days
+FROM ({STATION_DAILY_WIND_LEVELS_SQL}) GROUP BY 1, 2, 3, 4, 5"""
+
 WIND_LEVEL_DAYS_SQL = f"""
 WITH {HOURLY_CTES}
 SELECT {wind_level('avg_wind')} AS level, count(*) AS days FROM daily_wind GROUP BY 1"""
