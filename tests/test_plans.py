@@ -59,3 +59,25 @@ def test_shuffle_counts(spark, job, count):
 def test_line_scan_splits_each_line_once(spark):
     text = plan_text(lines.weather_line_scan_job(spark, data_dir("sf0.01")))
     assert text.count("split(") == 1
+
+
+def test_header_windows_are_bounded_by_blocks(spark):
+    text = plan_text(scores.score_header_scan_job(spark, data_dir("sf0.01")))
+    windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", text)
+    assert windows
+    for partition, _order in windows:
+        # line windows partition by file and block; the carry window runs over block summaries
+        assert "file_name" in partition
+        assert "block" in partition or "block" in _order
+
+
+def test_dedup_and_upsert_store_side_hash_aggregate(spark):
+    dedup_text = plan_text(weather.station_hour_dedup_job(spark, data_dir("sf0.01")))
+    assert "HashAggregate" in dedup_text and "SortAggregate" not in dedup_text
+    upsert_text = plan_text(lines.observation_upsert_job(spark, data_dir("sf0.01")))
+    assert "max_by(air_temp" in upsert_text and "HashAggregate" in upsert_text
+
+
+def test_sigma_clipping_has_no_window_or_driver_loop(spark):
+    text = plan_text(weather.sigma_clipped_monthly_temperature_job(spark, data_dir("sf0.01")))
+    assert "Window" not in text and exchanges(text) == 2
