@@ -2,6 +2,9 @@
 
 Runs one named job on the tables in INPUT_DIR and writes its result to
 OUTPUT_DIR; ``python -m tallyframe --list`` prints the job names.
+``python -m tallyframe land TABLE TEXT_PATH TABLES_DIR`` first writes raw
+text files (score sheets, ISD-Lite station files, reports) as the landed
+table TABLE in TABLES_DIR.
 """
 
 from __future__ import annotations
@@ -10,26 +13,34 @@ import argparse
 
 from tallyframe.plans.named import job_names, job_summary, run_named_job
 from tallyframe.session import build_session
+from tallyframe.sources.text import land_text_files
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Parse the command line and run the named job."""
+    """Parse the command line and run the named job (or land text files)."""
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__)
-    parser.add_argument("job", nargs="?", help="job name")
-    parser.add_argument("input_dir", nargs="?", help="folder holding the input tables")
-    parser.add_argument("output_dir", nargs="?", help="folder for the result")
+    parser.add_argument(
+        "words", nargs="*", help="JOB INPUT_DIR OUTPUT_DIR, or land TABLE TEXT_PATH TABLES_DIR"
+    )
     parser.add_argument("--list", action="store_true", help="print the job names")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
-    if args.list or not args.job:
+    if args.list or not args.words:
         for name in job_names():
             print(f"{name:36s} {job_summary(name)}")
         return
-    if not (args.input_dir and args.output_dir):
-        parser.error("INPUT_DIR and OUTPUT_DIR are required")
-    spark = build_session(master=args.master)
-    result = run_named_job(spark, args.job, args.input_dir, args.output_dir)
-    print(f"{args.job}: wrote {result.count()} rows to {args.output_dir}")
+    if args.words[0] == "land":
+        if len(args.words) != 4:
+            parser.error("land needs TABLE TEXT_PATH TABLES_DIR")
+        _, table, text_path, tables_dir = args.words
+        written = land_text_files(build_session(master=args.master), text_path, tables_dir, table)
+        print(f"land: wrote {written.count()} lines to {tables_dir}/{table}.parquet")
+        return
+    if len(args.words) != 3:
+        parser.error("a job needs JOB INPUT_DIR OUTPUT_DIR")
+    job, input_dir, output_dir = args.words
+    result = run_named_job(build_session(master=args.master), job, input_dir, output_dir)
+    print(f"{job}: wrote {result.count()} rows to {output_dir}")
 
 
 if __name__ == "__main__":

@@ -40,3 +40,17 @@ def test_command_line_runs_a_job(spark, scratch, capsys):
     assert "course_max_report: wrote 2 rows" in capsys.readouterr().out
     main(["--list"])
     assert "daily_wind_report" in capsys.readouterr().out
+
+
+def test_land_text_files_then_run_a_job(spark, scratch, capsys):
+    root = scratch("land").replace("file:", "")
+    texts = os.path.join(root, "texts")
+    os.makedirs(texts)
+    # made-up score sheet
+    with open(os.path.join(texts, "class_1.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("num name math english\r\n001 Ann 90 80\r\n002 Bo 70 60\r\n")
+    tables = os.path.join(root, "tables")
+    main(["land", "score_lines", texts, tables])
+    assert "land: wrote 3 lines" in capsys.readouterr().out
+    report = run_named_job(spark, "course_average_report", tables, os.path.join(root, "out"))
+    assert sorted(map(tuple, report.collect())) == [("english", "70.0"), ("math", "80.0")]
