@@ -56,6 +56,24 @@ def daily_wind(observations: DataFrame) -> DataFrame:
     )
 
 
+def daily_temperature_range(observations: DataFrame) -> DataFrame:
+    """Lowest, highest and mean air temperature in °C per month and day, years pooled.
+
+    Columns: month, day, observations, min_temp_c, max_temp_c, avg_temp_c,
+    over complete observations; days as written, like the daily wind means.
+    """
+    return (
+        complete_observations(observations)
+        .groupBy("month", "day")
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            (F.min("air_temp") / 10).alias("min_temp_c"),
+            (F.max("air_temp") / 10).alias("max_temp_c"),
+            (mean("air_temp") / 10).alias("avg_temp_c"),
+        )
+    )
+
+
 def daily_wind_by_year(observations: DataFrame) -> DataFrame:
     """Mean wind speed per (year, month, day) in tenths of m/s, with counts."""
     return (

@@ -20,6 +20,7 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_temperature": weather.monthly_temperature_job,
     "daily_wind": weather.daily_wind_job,
     "daily_wind_by_year": weather.daily_wind_by_year_job,
+    "daily_temperature_range": weather.daily_temperature_range_job,
     "hourly_temperature_profile": weather.hourly_temperature_profile_job,
     "station_monthly_temperature": weather.station_monthly_temperature_job,
     "station_daily_summary": weather.station_daily_summary_job,

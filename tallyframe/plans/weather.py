@@ -30,6 +30,11 @@ def daily_wind_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.daily_wind(hourly(spark, tables_dir))
 
 
+def daily_temperature_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest, highest and mean air temperature in °C per month and day over complete observations."""
+    return weather.daily_temperature_range(hourly(spark, tables_dir))
+
+
 def daily_wind_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean wind speed in tenths of m/s and observation count per calendar date, years kept apart."""
     return weather.daily_wind_by_year(hourly(spark, tables_dir))
@@ -134,6 +139,11 @@ FROM isd_hourly WHERE {COMPLETE} GROUP BY month"""
 
 DAILY_WIND_SQL = f"WITH {HOURLY_CTES} SELECT month, day, avg_wind FROM daily_wind"
 
+DAILY_TEMPERATURE_RANGE_SQL = f"""
+SELECT month, day, count(*) AS observations, min(air_temp) / 10 AS min_temp_c, max(air_temp) / 10 AS max_temp_c,
+       {_MEAN.format(c='air_temp')} / 10 AS avg_temp_c
+FROM isd_hourly WHERE {COMPLETE} GROUP BY month, day"""
+
 DAILY_WIND_BY_YEAR_SQL = f"""
 SELECT year, month, day, count(*) AS observations, {_MEAN.format(c='wind_speed')} AS avg_wind
 FROM isd_hourly WHERE {COMPLETE} GROUP BY year, month, day"""
