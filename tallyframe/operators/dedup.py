@@ -35,13 +35,16 @@ def landed_as_store_rows(scanned: DataFrame) -> DataFrame:
 
     ``scanned`` comes from ``weather_line_scan(lines, keep_landed_at=True,
     keep_missing_code=True)``, so a measure written as -9999 keeps the code
-    and an unreadable one is null, as in the store. usaf and wban are split
-    from the station at its hyphen and ingested_at is the landing time.
+    and an unreadable one is null, as in the store. usaf and wban are the
+    station's parts before and after its first hyphen (wban empty without
+    one), and ingested_at is the landing time.
     Keeps file_name and line_no.
     """
+    station = F.col("station")
+    hyphen = F.instr(station, "-")
     return scanned.select(
-        F.substring_index("station", "-", 1).alias("usaf"),
-        F.substring_index("station", "-", -1).alias("wban"),
+        F.substring_index(station, "-", 1).alias("usaf"),
+        F.when(hyphen > 0, station.substr(hyphen + 1, F.length(station))).otherwise(F.lit("")).alias("wban"),
         "year",
         "month",
         "day",

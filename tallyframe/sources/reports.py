@@ -52,7 +52,9 @@ def write_report(report: DataFrame, path: str) -> None:
     which streams the sorted partitions in order into one file.
     """
     (
-        report.select(F.concat(F.col("key"), F.lit("\t"), F.col("value")).alias("value"), "key")
+        report.select(
+            F.concat(F.col("key"), F.lit("\t"), F.coalesce(F.col("value"), F.lit(""))).alias("value"), "key"
+        )
         .orderBy("key")
         .select("value")
         .coalesce(1)
