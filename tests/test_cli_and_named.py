@@ -54,3 +54,16 @@ def test_land_text_files_then_run_a_job(spark, scratch, capsys):
     assert "land: wrote 3 lines" in capsys.readouterr().out
     report = run_named_job(spark, "course_average_report", tables, os.path.join(root, "out"))
     assert sorted(map(tuple, report.collect())) == [("english", "70.0"), ("math", "80.0")]
+
+
+def test_land_keeps_sheets_with_the_same_name_apart(spark, scratch):
+    from tallyframe.sources.text import land_text_files
+
+    root = scratch("land-paths").replace("file:", "")
+    # made-up sheets: the same file name in two exam folders
+    for exam, score in (("exam1", 50), ("exam2", 70)):
+        os.makedirs(os.path.join(root, exam))
+        with open(os.path.join(root, exam, "class_1.txt"), "w", encoding="utf-8") as fh:
+            fh.write(f"001 Ann {score} {score}\n")
+    table = land_text_files(spark, os.path.join(root, "*", "*.txt"), os.path.join(root, "tables"), "score_lines")
+    assert table.select("file_name").distinct().count() == 2
