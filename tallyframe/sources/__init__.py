@@ -1,5 +1,6 @@
 """Readers: declared-schema table loads and parsers for landed text lines."""
 
+from tallyframe.sources.files import read_course_scores, read_observations, read_report, read_scores
 from tallyframe.sources.lines import distinct_lines, materialize
 from tallyframe.sources.reports import (
     read_report_folder,
@@ -29,7 +30,11 @@ __all__ = [
     "load_table",
     "materialize",
     "observation_quarantine",
+    "read_course_scores",
+    "read_observations",
+    "read_report",
     "read_report_folder",
+    "read_scores",
     "read_text_lines",
     "report_scan",
     "score_header_scan",
