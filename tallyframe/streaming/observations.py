@@ -174,18 +174,26 @@ def daily_wind_with_lateness(
     Rows with an impossible date or hour are dropped. A row arriving more
     than 48 hours after its observation hour (UTC) is late: it goes to the
     quarantine output and is not counted. On-time complete rows feed a
-    running (count, sum) per date with a 48-hour event-time watermark, so a
-    date's state is finalised and evicted once no on-time row can still
-    arrive for it. Columns: year, month, day, observations, avg_wind.
+    running (count, sum) per date; a date's state is finalised and evicted
+    once no on-time row can still arrive for it.
+
+    The watermark follows the earlier of observation and arrival time, 48
+    hours behind, and the state is keyed by that day as well as the date. An
+    on-time row is never older than that watermark when rows stream in
+    arrival order, even if some observation is stamped after its arrival;
+    readers add up a date's groups. Columns: year, month, day,
+    observations, avg_wind.
     """
     stream = _with_observation_time(observation_stream(spark, landing_dir, files_per_batch))
     late = is_late()
+    event_time = F.least(F.col("obs_time"), F.col("ingested_at"))
     on_time = (
         stream.where(~late & is_complete())
-        .withWatermark("obs_time", LATENESS)
-        .groupBy(F.window("obs_time", "1 day"), "year", "month", "day")
+        .withColumn("event_time", event_time)
+        .withWatermark("event_time", LATENESS)
+        .groupBy(F.window("event_time", "1 day"), "year", "month", "day")
         .agg(F.count(F.lit(1)).alias("observations"), F.sum("wind_speed").alias("total"))
-        .select("year", "month", "day", "observations", "total")
+        .select(F.col("window.start").alias("event_day"), "year", "month", "day", "observations", "total")
     )
     late_rows = stream.where(late).select(*ISD_HOURLY.fieldNames())
     q_late = _start(late_rows, "late_observations", "append", f"{checkpoint_dir}/late", batch_logger(quarantine_dir))
@@ -199,6 +207,7 @@ def read_daily_wind_with_lateness(spark: SparkSession, output_dir: str) -> DataF
     """Current per-date means of the lateness-limited daily wind output."""
     schema = T.StructType(
         [
+            T.StructField("event_day", T.TimestampType()),
             T.StructField("year", T.IntegerType()),
             T.StructField("month", T.IntegerType()),
             T.StructField("day", T.IntegerType()),
@@ -206,8 +215,11 @@ def read_daily_wind_with_lateness(spark: SparkSession, output_dir: str) -> DataF
             T.StructField("total", T.LongType()),
         ]
     )
-    latest = latest_per_key(read_log(spark, output_dir, schema), ["year", "month", "day"])
-    return latest.select(
+    latest = latest_per_key(read_log(spark, output_dir, schema), ["event_day", "year", "month", "day"])
+    per_date = latest.groupBy("year", "month", "day").agg(
+        F.sum("observations").alias("observations"), F.sum("total").alias("total")
+    )
+    return per_date.select(
         "year", "month", "day", "observations", (F.col("total") / F.col("observations")).alias("avg_wind")
     )
 

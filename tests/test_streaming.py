@@ -107,3 +107,16 @@ def test_line_stream_resolves_relanded_lines(spark, scratch):
     want = weather_lines.weather_line_scan(everything)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert [r.line_no for r in got.collect()] == [2]
+
+
+def test_observation_stamped_after_arrival_does_not_drop_on_time_rows(spark, scratch):
+    root = scratch("stream-future")
+    landing = f"{root}/landing"
+    # made-up rows: a clock error stamps one observation five days after it arrived
+    first = [_obs("100009", 2021, 3, 6, 0, 10, 50, _t(2021, 3, 1, 0, 30))]
+    second = [_obs("100001", 2021, 3, 2, 0, 10, 70, _t(2021, 3, 2, 0, 20))]
+    _land(spark, first, landing)
+    _land(spark, second, landing)
+    got = obs_streams.daily_wind_with_lateness(spark, landing, f"{root}/out", f"{root}/late", f"{root}/ck", 1)
+    rows = {(r.month, r.day): (r.observations, r.avg_wind) for r in got.collect()}
+    assert rows == {(3, 6): (1, 50.0), (3, 2): (1, 70.0)}
