@@ -16,6 +16,10 @@ from tallyframe.session import build_session
 from tallyframe.sources.text import land_text_files
 
 
+def _session(args):
+    return build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run the named job (or land text files)."""
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__)
@@ -24,6 +28,10 @@ def main(argv: list[str] | None = None) -> None:
     )
     parser.add_argument("--list", action="store_true", help="print the job names")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument(
+        "--shuffle-partitions", type=int, default=None,
+        help="initial shuffle partitions; about the largest shuffled volume over 128 MB",
+    )
     args = parser.parse_args(argv)
     if args.list or not args.words:
         for name in job_names():
@@ -33,13 +41,13 @@ def main(argv: list[str] | None = None) -> None:
         if len(args.words) != 4:
             parser.error("land needs TABLE TEXT_PATH TABLES_DIR")
         _, table, text_path, tables_dir = args.words
-        written = land_text_files(build_session(master=args.master), text_path, tables_dir, table)
+        written = land_text_files(_session(args), text_path, tables_dir, table)
         print(f"land: wrote {written.count()} lines to {tables_dir}/{table}.parquet")
         return
     if len(args.words) != 3:
         parser.error("a job needs JOB INPUT_DIR OUTPUT_DIR")
     job, input_dir, output_dir = args.words
-    result = run_named_job(build_session(master=args.master), job, input_dir, output_dir)
+    result = run_named_job(_session(args), job, input_dir, output_dir)
     print(f"{job}: wrote {result.count()} rows to {output_dir}")
 
 
