@@ -67,3 +67,18 @@ def test_land_keeps_sheets_with_the_same_name_apart(spark, scratch):
             fh.write(f"001 Ann {score} {score}\n")
     table = land_text_files(spark, os.path.join(root, "*", "*.txt"), os.path.join(root, "tables"), "score_lines")
     assert table.select("file_name").distinct().count() == 2
+
+
+def test_land_station_files_by_name_with_landing_time(spark, scratch):
+    from tallyframe.sources.text import land_text_files
+    from tallyframe.sources.weather_lines import weather_line_scan
+
+    root = scratch("land-isd").replace("file:", "")
+    os.makedirs(os.path.join(root, "isd"))
+    # made-up station file
+    with open(os.path.join(root, "isd", "450070-99999-2021"), "w", encoding="utf-8") as fh:
+        fh.write("2021 01 01 00   100    50 10100    90    20 -9999 -9999 -9999\n")
+    table = land_text_files(spark, os.path.join(root, "isd"), os.path.join(root, "tables"), "isd_raw_lines")
+    assert table.columns == ["file_name", "line_no", "line", "landed_at"]
+    assert table.where("landed_at IS NULL").count() == 0
+    assert [r.station for r in weather_line_scan(table).collect()] == ["450070-99999"]
