@@ -81,3 +81,20 @@ def test_dedup_and_upsert_store_side_hash_aggregate(spark):
 def test_sigma_clipping_has_no_window_or_driver_loop(spark):
     text = plan_text(weather.sigma_clipped_monthly_temperature_job(spark, data_dir("sf0.01")))
     assert "Window" not in text and exchanges(text) == 2
+
+
+def _final_plan(df) -> str:
+    import contextlib
+    import io
+
+    df.collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue().split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("job", [scores.score_header_scan_job, scores.student_identity_conflicts_job], ids=lambda j: j.__name__)
+def test_score_lines_scanned_once(spark, job):
+    final = _final_plan(job(spark, data_dir("sf0.01")))
+    assert final.count("Scan parquet") == 1
