@@ -104,19 +104,19 @@ def fingerprinted_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     the starts that copies need.
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = fingerprint_documents(docs)
+    prints = fingerprint_documents(docs, name="print")
     heads = prints.join(_followed(docs), F.col("doc_id") == F.col("after")).select(
-        "before", F.expr("substring(text, 1, cast(floor(before_chars / 2) as int))").alias("head"), F.col("fingerprint").alias("next_fingerprint")
+        "before", F.expr("substring(text, 1, cast(floor(before_chars / 2) as int))").alias("head"), F.col("print").alias("next_print")
     )
     edited = F.concat(F.expr("substring(text, 1, cast(ceil(length(text) / 2) as int))"), "head")
-    rows = prints.join(heads, F.col("doc_id") == F.col("before")).select("doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"))
-    rows = fingerprint_documents(rows, text_col="edited", name="edited_fingerprint")
+    rows = prints.join(heads, F.col("doc_id") == F.col("before")).select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", "next_print", edited.alias("edited"))
+    rows = fingerprint_documents(rows, text_col="edited", name="edited_print")
     return rows.select(
         "doc_id",
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.lower(F.hex("fingerprint")).alias("fingerprint"),
-        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        F.lower(F.hex("print")).alias("fingerprint"),
+        F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
+        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        likeness(F.col("print"), F.col("next_print")).alias("near_next"),
     )
