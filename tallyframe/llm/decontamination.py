@@ -24,15 +24,18 @@ SAMPLED = 14
 SIEVES = (4, 6, 9, 14)
 SIEVE_BITS = 20
 BLOCK_BYTES = 4 << 20
+#: Windows kept of each item: those whose first letters are rarest in the benchmark.
+ANCHORS = 12
+HEAD_BITS = 18
 SEED = 7
 
 
-def repetitions(recall: float = RECALL, edit_rate: float = EDIT_RATE, windows: int = 12) -> int:
+def repetitions(recall: float = RECALL, edit_rate: float = EDIT_RATE, windows: int = ANCHORS) -> int:
     """Embeddings needed so that a copy with ``edit_rate`` edits is missed with at most 1 - ``recall``.
 
     A walk reads a character every second step on average. A copied item meets
-    the index through about ``windows`` windows, one per word; as neighbours
-    overlap, half of them count.
+    the index through ``windows`` windows; as neighbours overlap, half of them
+    count.
     """
     hit = (1 - edit_rate) ** (STEPS / 2)
     return max(1, math.ceil(math.log(1 - recall) / (windows / 2 * math.log(1 - hit))))
@@ -43,13 +46,22 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
 
 
+def heads(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number for the first four bytes of each window."""
+    text = np.concatenate([text, np.full(4, 32, np.uint8)])
+    first = sum(text[starts + k].astype(np.uint32) << np.uint32(8 * k) for k in range(4))
+    return (first * np.uint32(0x9E3779B1)) >> np.uint32(32 - HEAD_BITS)
+
+
 class WalkIndex:
     """Embeds windows of text by random walks and looks them up among the items' windows.
 
     A walk stays on a character or steps to the next, as a random table says
     for each step and character. After an edit two walks soon meet again, so a
     small edit distance becomes a small Hamming distance between the visited
-    characters. Each repetition compares a random sample of the steps.
+    characters. Each repetition compares a random sample of the steps. Windows
+    begin at words; of the documents' windows only those walk whose first
+    letters begin some window of an item.
     """
 
     def __init__(self, items: list[bytes], count: int):
@@ -57,7 +69,13 @@ class WalkIndex:
         text = np.frombuffer(b" ".join(items) + b" ", np.uint8)
         begins = np.cumsum([0] + [len(i) + 1 for i in items])
         self.grain, starts = np.array([max(1, len(i) // 8) for i in items]), word_starts(text)
-        self.item = np.searchsorted(begins, starts, "right") - 1
+        self.item, head = np.searchsorted(begins, starts, "right") - 1, heads(text, starts)
+        rarest = np.lexsort([starts, np.bincount(head, minlength=1 << HEAD_BITS)[head], self.item])
+        place = np.arange(len(starts)) - np.searchsorted(self.item, self.item)
+        kept = np.sort(rarest[place < ANCHORS])
+        starts, self.item = starts[kept], self.item[kept]
+        self.heads = np.zeros(1 << HEAD_BITS, bool)
+        self.heads[head[kept]] = True
         self.offset = starts - begins[self.item]
         self.moves = random.integers(0, 2, (count, STEPS, 256), dtype=np.int32)
         self.samples = [np.isin(np.arange(STEPS), np.sort(random.choice(STEPS, SAMPLED, replace=False))) for _ in range(count)]
@@ -91,6 +109,7 @@ class WalkIndex:
     def candidates(self, text: np.ndarray) -> np.ndarray:
         """Rows (item, place in ``text`` where it would begin, matching window), one per eighth of an item's length."""
         starts, found = word_starts(text), []
+        starts = starts[self.heads[heads(text, starts)]]
         for k, (known, order) in enumerate(self.keys):
             keys, where = self._walk(k, text, starts)
             low, high = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")

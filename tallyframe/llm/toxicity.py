@@ -118,7 +118,9 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     for k in range(0, len(words), 500):
         data, starts, ends = _joined(words[k : k + 500])
         for weight, at, slots in _subsequences(data, starts, ends):
-            np.add.at(out, k + np.searchsorted(starts, at, "right") - 1, np.float32(weight) * features[place[slots]])
+            word, first = np.unique(np.searchsorted(starts, at, "right") - 1, return_index=True)
+            if len(word):
+                out[k + word] += np.float32(weight) * np.add.reduceat(features[place[slots]], first)
         out[k : k + 500] /= _norms(ends - starts)[:, None]
     return out
 
