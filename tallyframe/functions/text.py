@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _WS_RUN = r"\s+"
 
+# Patterns end in \z: $ would also match before a line end at the end of the
+# text, and NEL or LS count as line ends there.
+
 # Optional sign and decimal digits only: "07" and "+7" are integers,
 # "7.0", "1e2" and "7a" are not.
-INT_TOKEN = r"^[+-]?[0-9]+$"
+INT_TOKEN = r"^[+-]?[0-9]+\z"
 
 # A score is an optional sign, digits, and optionally a point and digits.
-SCORE_TOKEN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+SCORE_TOKEN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A report value: a signed decimal with optional fraction and exponent.
-DECIMAL_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def rtrim_ws(line: Column) -> Column:
@@ -63,7 +66,7 @@ def parse_report_number(text: Column) -> Column:
     """
     return (
         F.when(text.rlike(DECIMAL_TOKEN), text.try_cast("double"))
-        .when(text.rlike(r"^[+-]?NaN$"), F.lit(float("nan")))
-        .when(text.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
+        .when(text.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
+        .when(text.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
         .when(text == "-Infinity", F.lit(float("-inf")))
     )

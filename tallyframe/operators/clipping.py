@@ -40,14 +40,14 @@ def _kept_sums(hist: Column, kept: Column) -> Column:
     bins = F.zip_with(
         hist, kept, lambda b, k: F.struct(F.when(k, b["c"]).otherwise(_long()).alias("c"), b["v"].alias("v"))
     )
-    zero = F.struct(_long().alias("n"), _long().alias("s1"), _long().alias("s2"))
+    zero = F.struct(_long().alias("n"), _long().alias("s1"), F.lit(0).cast(_EXACT).alias("s2"))
     return F.aggregate(
         bins,
         zero,
         lambda acc, b: F.struct(
             (acc["n"] + b["c"]).alias("n"),
             (acc["s1"] + b["c"] * b["v"]).alias("s1"),
-            (acc["s2"] + b["c"] * b["v"] * b["v"]).alias("s2"),
+            (acc["s2"] + (b["c"] * b["v"]).cast("decimal(20,0)") * b["v"].cast("decimal(11,0)")).cast(_EXACT).alias("s2"),
         ),
     )
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.classify import wind_level
 from tallyframe.functions.measures import is_missing
 from tallyframe.operators.weather import complete_observations, dated_complete, mean
+from tallyframe.session import fresh_dir
 
 MONTHS = list(range(1, 13))
 
@@ -61,12 +62,15 @@ def station_climate_clusters(observations: DataFrame, k: int = 4, seed: int = 7)
     """Cluster stations by their standardised monthly temperature and wind profiles.
 
     Columns: usaf, wban, cluster, observations, mean_temp_c, mean_wind_ms.
-    Stations with similar seasonal cycles share a cluster id (0 to k - 1).
+    Stations with similar seasonal cycles share a cluster id (0 to k - 1). A
+    single station is a cluster of its own.
     """
     profiles = station_climate_profiles(observations)
     features = [c for c in profiles.columns if c.startswith(("temp_", "wind_"))]
-    n_stations = profiles.count()
-    clusters = max(1, min(k, n_stations))
+    clusters = min(k, profiles.count())
+    shown = ["observations", "mean_temp_c", "mean_wind_ms"]
+    if clusters < 2:
+        return profiles.select("usaf", "wban", F.lit(0).alias("cluster"), *shown)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="raw"),
@@ -76,7 +80,7 @@ def station_climate_clusters(observations: DataFrame, k: int = 4, seed: int = 7)
     )
     model = pipeline.fit(profiles)
     return model.transform(profiles).select(
-        "usaf", "wban", F.col("cluster").cast("int"), "observations", "mean_temp_c", "mean_wind_ms"
+        "usaf", "wban", F.col("cluster").cast("int"), *shown
     )
 
 
@@ -227,14 +231,23 @@ def next_day_wind_level(observations: DataFrame, history_days: int = HISTORY_DAY
     """For each station, the predicted wind level of the day after its latest day.
 
     Columns: usaf, wban, forecast_date, wind_ms (latest daily mean),
-    level (its level), predicted_level, confidence. Levels are in m/s.
+    level (its level), predicted_level, confidence, history_filled. Levels are
+    in m/s. Every station with a complete observation on a valid date gets a
+    forecast: a missing earlier day takes the values of the day after it, and
+    history_filled says so.
     """
-    history = daily_station_history(observations, history_days)
+    fresh = daily_station_history(observations, history_days)
+    path = fresh_dir(observations.sparkSession, "daily_history")
+    fresh.write.parquet(path)
+    history = observations.sparkSession.read.schema(fresh.schema).parquet(path)
     model = fit_next_day_level_model(history, history_days)
-    predictions = predict_next_day_level(history, model, history_days)
-    latest = Window.partitionBy("usaf", "wban").orderBy(F.col("forecast_date").desc())
-    return (
-        predictions.withColumn("rank", F.row_number().over(latest))
-        .where(F.col("rank") == 1)
-        .drop("rank", "next_level")
-    )
+    row = F.struct(*history.columns)
+    latest = history.groupBy("usaf", "wban").agg(F.max_by(row, "date").alias("row")).select("row.*")
+    latest = latest.withColumn("history_filled", F.lit(False))
+    for lag in range(1, history_days + 1):
+        latest = latest.withColumn("history_filled", F.col("history_filled") | F.col(f"wind_ms_lag{lag}").isNull())
+        for c in ("wind_ms", "temp_c", "gust_ms"):
+            after = c if lag == 1 else f"{c}_lag{lag - 1}"
+            latest = latest.withColumn(f"{c}_lag{lag}", F.coalesce(f"{c}_lag{lag}", after))
+    filled = latest.select("usaf", "wban", "history_filled")
+    return predict_next_day_level(latest, model, history_days).drop("next_level").join(filled, ["usaf", "wban"])

@@ -11,7 +11,7 @@ from tallyframe.schemas import CORE_FIELDS, MEASURES, MISSING_CODE
 
 
 def _count_if(cond):
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    return F.count_if(cond)
 
 
 def observation_completeness(observations: DataFrame) -> DataFrame:

@@ -169,19 +169,19 @@ def course_pair_score_fit(sheet_lines: DataFrame) -> DataFrame:
         sheet_lines.groupBy(F.col("course1").alias("course_x"), F.col("course2").alias("course_y"))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.var_pop(x).alias("var_x"),
-            F.var_pop(y).alias("var_y"),
+            (F.min(x) < F.max(x)).alias("x_varies"),
+            (F.min(y) < F.max(y)).alias("y_varies"),
             F.regr_slope(y, x).alias("slope"),
             F.regr_intercept(y, x).alias("intercept"),
             F.regr_r2(y, x).alias("r2_fit"),
         )
-        .where((F.col("n") >= 2) & (F.col("var_x") > 0))
+        .where((F.col("n") >= 2) & F.col("x_varies"))
         .select(
             "course_x",
             "course_y",
             "n",
             "slope",
             "intercept",
-            F.when(F.col("var_y") > 0, F.col("r2_fit")).alias("r2"),
+            F.when(F.col("y_varies"), F.col("r2_fit")).alias("r2"),
         )
     )

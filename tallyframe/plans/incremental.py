@@ -86,11 +86,10 @@ def loaded_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def incremental_observation_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load all landed lines in two runs (a budgeted run, then a resumed one)."""
+    """Load all landed lines that the target does not hold yet."""
     target = target_dir or fresh_dir(spark, "observation_load")
     raw = load_table(spark, tables_dir, "isd_raw_lines")
-    load_landings(spark, raw, target, landings_per_batch=8, max_batches=2)
-    load_landings(spark, raw, target, landings_per_batch=8)
+    load_landings(spark, raw, target)
     return loaded_observations(spark, target)
 
 
@@ -106,11 +105,9 @@ def ingest_scores(spark: SparkSession, score_lines: DataFrame, target_dir: str)
 
 
 def score_ingest(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Ingest all score sheets twice into one target; the second run replaces the first."""
+    """Load all score sheets into a long score table, with rejected lines beside it."""
     target = target_dir or fresh_dir(spark, "score_ingest")
-    lines = load_table(spark, tables_dir, "score_lines")
-    ingest_scores(spark, lines, target)
-    return ingest_scores(spark, lines, target)
+    return ingest_scores(spark, load_table(spark, tables_dir, "score_lines"), target)
 
 
 # Reference SQL: after all loads the tables hold exactly the scanned rows.

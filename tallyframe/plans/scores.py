@@ -177,6 +177,6 @@ COURSE_PAIR_SCORE_FIT_SQL = f"""
 WITH {SCORE_CTES}
 SELECT course1 AS course_x, course2 AS course_y, count(*) AS n,
        regr_slope(score2, score1) AS slope, regr_intercept(score2, score1) AS intercept,
-       CASE WHEN var_pop(score2) > 0 THEN regr_r2(score2, score1) END AS r2
+       CASE WHEN min(score2) < max(score2) THEN regr_r2(score2, score1) END AS r2
 FROM score_sheet GROUP BY course1, course2
-HAVING count(*) >= 2 AND var_pop(score1) > 0"""
+HAVING count(*) >= 2 AND min(score1) < max(score1)"""

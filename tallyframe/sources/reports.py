@@ -47,17 +47,16 @@ def report_scan(lines: DataFrame) -> DataFrame:
 def write_report(report: DataFrame, path: str) -> None:
     """Write ``key``/``value`` string columns as one sorted text file.
 
-    Any earlier output at ``path`` is replaced. Rows are range-partitioned
-    and sorted by key in parallel; only the final write is a single task,
-    which streams the sorted partitions in order into one file.
+    Any earlier output at ``path`` is replaced. The one task that writes the
+    file also sorts it, so the order holds wherever the rows came from.
     """
     (
         report.select(
             F.concat(F.col("key"), F.lit("\t"), F.coalesce(F.col("value"), F.lit(""))).alias("value"), "key"
         )
-        .orderBy("key")
+        .repartition(1)
+        .sortWithinPartitions("key")
         .select("value")
-        .coalesce(1)
         .write.mode("overwrite")
         .option("encoding", "UTF-8")
         .text(path)

@@ -59,8 +59,8 @@ def _data_lines(classified: DataFrame) -> DataFrame:
         "line_no",
         F.get(tokens, 0).alias("num"),
         F.get(tokens, 1).alias("name"),
-        F.get(tokens, 2).cast("double").alias("math"),
-        F.get(tokens, 3).cast("double").alias("english"),
+        F.get(tokens, 2).try_cast("double").alias("math"),
+        F.get(tokens, 3).try_cast("double").alias("english"),
     )
 
 
@@ -102,8 +102,8 @@ def score_sheet_lines(
         F.when(~is_header, F.struct(
             F.get(tokens, 0).alias("num"),
             F.get(tokens, 1).alias("name"),
-            F.get(tokens, 2).cast("double").alias("math"),
-            F.get(tokens, 3).cast("double").alias("english"),
+            F.get(tokens, 2).try_cast("double").alias("math"),
+            F.get(tokens, 3).try_cast("double").alias("english"),
         )).alias("data"),
     )
     # Within a block: the latest header at or above each line.
