@@ -33,3 +33,8 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.float64)
     np.cumsum(values, out=total[1:])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def only(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes marked in ``kept`` and the row offsets among them."""
+    return data[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]

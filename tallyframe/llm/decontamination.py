@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import slabs
+from tallyframe.llm.batches import only, slabs
 from tallyframe.llm.tables import table
 
 SIMILARITY = 0.8
@@ -46,6 +46,13 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
 
 
+def single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with one blank for each run of white space."""
+    blank = data <= 32
+    data = np.where(blank, np.uint8(32), data)
+    return only(data, offsets, ~(blank & np.concatenate([[False], blank[:-1]])))
+
+
 def heads(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A number for the first four bytes of each window."""
     text = np.concatenate([text, np.full(4, 32, np.uint8)])
@@ -205,6 +212,7 @@ def _search(items: Items, similarity: float, recall: float):
         for batch in batches:
             rows, names, edits, likeness = [], [], [], []
             for start, _, data, offsets in slabs(pc.utf8_lower(batch.column("text"))):
+                data, offsets = single_spaced(data, offsets)
                 near = index.candidates(data)
                 owner = np.searchsorted(offsets, near[:, 2], "right") - 1
                 best: dict[tuple[int, int], int] = {}

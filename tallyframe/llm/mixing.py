@@ -117,7 +117,7 @@ def mix(
         "mix-pool",
     )
     sizes = pool.groupBy(F.col("pool_source").alias("source")).agg(F.sum("size").alias("source_size"))
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = written(
         source_targets(sizes, weights, share, ceiling)
         .withColumn("base", whole)

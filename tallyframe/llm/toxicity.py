@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import slabs, sums
+from tallyframe.llm.batches import only, slabs
 from tallyframe.llm.tables import bounded_sample, held_out, table
 
 TRAINING_ROWS = 20_000
@@ -28,8 +28,7 @@ NOTHING = -2.0
 def letters_only(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Drop all bytes but letters, digits and white space, so that marks set into a word don't divide it."""
     kept = (data <= 32) | (data >= 48) & (data <= 57) | (data >= 97) & (data <= 122) | (data >= 128)
-    before = np.concatenate([[0], np.cumsum(kept)])
-    return data[kept], before[offsets]
+    return only(data, offsets, kept)
 
 
 def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,14 +125,18 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
-    """Linear SVM with squared hinge loss and balanced classes, by Newton steps; the last weight is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))]).astype(np.float64)
+    """Linear SVM with squared hinge loss and balanced classes, by Newton steps.
+
+    The boundary lies at 1: insults should reach 2, ordinary words stay at 0 or
+    below. So a word that resembles no landmark counts as ordinary.
+    """
+    x = x.astype(np.float64)
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())) * len(y) * cost
     w = np.zeros(x.shape[1])
     for _ in range(50):
-        active = y * (x @ w) < 1
+        active = y * (x @ w - 1) < 1
         xa = x[active] * share[active, None]
-        new = np.linalg.solve(xa.T @ x[active] + np.eye(len(w)), xa.T @ y[active])
+        new = np.linalg.solve(xa.T @ x[active] + np.eye(len(w)), xa.T @ (y[active] + 1))
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -175,14 +178,13 @@ def train(samples: DataFrame) -> ToxicityModel:
     samples = samples.where("text is not null and toxic is not null")
     counts = {r["toxic"]: r["n"] for r in samples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     words = marked_words(samples).persist()
-    sums_ = words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
-    toxic, clean, vocabulary = (int(v or 0) for v in sums_)
+    toxic, clean, vocabulary = (int(v or 0) for v in words.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first())
     share = max(1, toxic) / max(2, toxic + clean)
     surprise = F.col("toxic") * F.log(F.col("toxic") / ((F.col("toxic") + F.col("clean")) * share))
     surprise += F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / ((F.col("toxic") + F.col("clean")) * (1 - share)))).otherwise(0.0)
-    telling = words.where(F.col("toxic") > F.col("clean")).where(surprise > float(np.log(max(2, vocabulary))) + 3)
-    insults = [r[0] for r in telling.orderBy(F.desc("toxic"), "word").limit(INSULTS).collect()]
-    ordinary = words.where("clean > 0 and clean >= toxic")
+    telling = (F.col("toxic") > F.col("clean")) & (surprise > float(np.log(max(2, vocabulary))) + 3)
+    insults = [r[0] for r in words.where(telling).orderBy(F.desc("toxic"), "word").limit(INSULTS).collect()]
+    ordinary = words.where((F.col("clean") > 0) & ~telling)
     common = ordinary.orderBy(F.desc("clean"), "word").limit(ORDINARY // 5)
     others = ordinary.orderBy(F.xxhash64("word"), "word").limit(ORDINARY - ORDINARY // 5)
     plain = sorted(r[0] for r in common.union(others).distinct().select("word").collect())
@@ -198,7 +200,7 @@ def train(samples: DataFrame) -> ToxicityModel:
     kept = values > 1e-3 * values.max()
     nystroem = vectors[:, kept] / np.sqrt(values[kept])
     w = fit_svm(kernel(insults + plain, landmarks) @ nystroem, np.array([1.0] * len(insults) + [-1.0] * len(plain)))
-    by_landmark = nystroem @ w[:-1]
+    by_landmark = nystroem @ w
     data, starts, ends = _joined(landmarks)
     scaled = by_landmark / _norms(ends - starts)
     for weight, at, slots in _subsequences(data, starts, ends):
