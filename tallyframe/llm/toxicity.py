@@ -163,7 +163,7 @@ def marked_words(samples: DataFrame) -> DataFrame:
     """
     words = F.filter(F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\s]", ""), r"\s+"), lambda w: w != "")
     pairs = F.transform(F.col("words"), lambda w, k: F.struct(w.alias("word"), F.coalesce(F.get("words", k - 1), F.lit("")).alias("before")))
-    pairs = samples.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(pairs)).alias("pair")).select("toxic", "pair.*")
+    pairs = samples.select("toxic", words.alias("words")).select("toxic", F.explode(pairs).alias("pair")).select("toxic", "pair.*")
     return pairs.where("length(word) > 2").distinct().groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
 
 
