@@ -93,3 +93,27 @@ def upsert_observations(store: DataFrame, landed: DataFrame) -> DataFrame:
         .agg(*latest)
         .select(*HOUR_KEY, *MEASURES, "ingested_at")
     )
+
+
+def compare_landed(store: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per landed file, how many lines are rejected, new, changed or known to the store.
+
+    ``accepted`` is :func:`landed_as_store_rows` output. A line is known if
+    the store has its station-hour with the same eight measures, changed if
+    it has the station-hour only with others. Each side of the joins has one
+    row per key, so resends in the store multiply nothing. Columns: file_name,
+    lines, rejected, added, known, changed.
+    """
+    def stored(columns: list[str], found: str) -> DataFrame:
+        return store.select(*[F.col(c).alias(f"stored_{c}") for c in columns]).distinct().withColumn(found, F.lit(True))
+
+    def same(columns: list[str]):
+        return [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in columns]
+
+    row = [*HOUR_KEY, *MEASURES]
+    known = accepted.join(stored(row, "known"), same(row), "left").select("file_name", *HOUR_KEY, "known")
+    found = known.join(stored(HOUR_KEY, "present"), same(HOUR_KEY), "left")
+    fate = F.when(F.col("known"), "known").when(F.col("present"), "changed").otherwise("added")
+    fates = found.select("file_name", fate.alias("fate")).unionByName(rejected.select("file_name", F.lit("rejected").alias("fate")))
+    counts = [F.count_if(F.col("fate") == f).alias(f) for f in ("rejected", "added", "known", "changed")]
+    return fates.groupBy("file_name").agg(F.count("*").alias("lines"), *counts)

@@ -8,7 +8,7 @@ the headers).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.classify import score_band
@@ -185,3 +185,38 @@ def course_pair_score_fit(sheet_lines: DataFrame) -> DataFrame:
             F.when(F.col("y_varies"), F.col("r2_fit")).alias("r2"),
         )
     )
+
+
+def class_rankings(scores: DataFrame) -> DataFrame:
+    """Rank of every student in each exam of a class, with the rank in the exam before.
+
+    Takes data lines of files named ``scores/<year>/exam<k>/class_<id>.txt``
+    and leaves others out. A student's last line in a file counts; equal
+    averages share a rank. The exam before is the latest earlier one of the
+    same year and class that lists the student. Columns: year, class, exam,
+    num, name, avg_score, rank, students, previous_rank.
+    """
+    number = "(0|[1-9][0-9]*)"
+    sheet = rf"\Ascores/{number}/exam{number}/class_([^/]+)\.txt\z"
+    part = lambda k: F.regexp_extract("file_name", sheet, k)
+    exam = ["year", "class", "exam"]
+    last = (
+        scores.where(F.col("file_name").rlike(sheet))
+        .groupBy("file_name", "num", "name")
+        .agg(F.max_by(F.struct("math", "english"), "line_no").alias("last"))
+        .select(
+            part(1).try_cast("int").alias("year"),
+            part(3).alias("class"),
+            part(2).try_cast("int").alias("exam"),
+            "num",
+            "name",
+            ((F.col("last.math") + F.col("last.english")) / 2).alias("avg_score"),
+        )
+        .where("year IS NOT NULL AND exam IS NOT NULL")
+    )
+    of_student = Window.partitionBy("year", "class", "num", "name").orderBy("exam")
+    return (
+        last.withColumn("rank", F.rank().over(Window.partitionBy(*exam).orderBy(F.desc("avg_score"))).cast("long"))
+        .withColumn("students", F.count("*").over(Window.partitionBy(*exam)))
+        .withColumn("previous_rank", F.lag("rank").over(of_student))
+    )

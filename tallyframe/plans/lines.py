@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import dedup, weather, wind
 from tallyframe.plans.sql_parts import WEATHER_LINE_CTES, wind_level
+from tallyframe.schemas import MEASURES
 from tallyframe.sources import weather_lines
 from tallyframe.sources.tables import load_table
 
@@ -55,6 +56,13 @@ def observation_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.upsert_observations(store, dedup.landed_as_store_rows(scanned))
 
 
+def landed_file_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines rejected, new, changed or already known to the hourly store."""
+    typed, rejected = weather_lines.split_weather_lines(raw_lines(spark, tables_dir), keep_missing_code=True)
+    store = load_table(spark, tables_dir, "isd_hourly")
+    return dedup.compare_landed(store, dedup.landed_as_store_rows(typed), rejected)
+
+
 # Reference SQL (DuckDB, tables as views) stating what each job returns ---------
 
 WEATHER_LINE_SCAN_SQL = f"WITH {WEATHER_LINE_CTES} SELECT * FROM weather_line_scan"
@@ -83,3 +91,20 @@ FROM weather_line_scan WHERE {_COMPLETE_SCAN} GROUP BY month, day"""
 
 WIND_LEVEL_DAYS_FROM_LINES_SQL = f"""
 SELECT {wind_level('avg_wind')} AS level, count(*) AS days FROM ({DAILY_WIND_FROM_LINES_SQL}) GROUP BY 1"""
+
+_SAME_HOUR = " AND ".join(
+    ["h.usaf || '-' || h.wban = l.station", *[f"h.{c} = l.{c}" for c in ("year", "month", "day", "hour")]]
+)
+_SAME_MEASURES = " AND ".join(f"h.{c} IS NOT DISTINCT FROM l.{c}" for c in MEASURES)
+
+LANDED_FILE_COMPARISON_SQL = f"""
+WITH {WEATHER_LINE_CTES},
+fates AS (
+  SELECT file_name, CASE WHEN EXISTS (SELECT 1 FROM isd_hourly h WHERE {_SAME_HOUR} AND {_SAME_MEASURES}) THEN 'known'
+    WHEN EXISTS (SELECT 1 FROM isd_hourly h WHERE {_SAME_HOUR}) THEN 'changed' ELSE 'added' END AS fate
+  FROM weather_line_coded l
+  UNION ALL SELECT file_name, 'rejected' FROM wl_cls WHERE reason IS NOT NULL)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE fate = 'rejected') AS rejected,
+  count(*) FILTER (WHERE fate = 'added') AS added, count(*) FILTER (WHERE fate = 'known') AS known,
+  count(*) FILTER (WHERE fate = 'changed') AS changed
+FROM fates GROUP BY file_name"""

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.plans import incremental, lines, models, reports, scores, weather
+from tallyframe.plans import incremental, lines, models, reports, scores, stations, text_reports, weather
 
 TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weather_complete": weather.weather_complete_job,
@@ -36,6 +36,10 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_hour_dedup": weather.station_hour_dedup_job,
     "daily_wind_deduplicated": weather.daily_wind_deduplicated_job,
     "sigma_clipped_monthly_temperature": weather.sigma_clipped_monthly_temperature_job,
+    "gale_episodes": stations.gale_episodes_job,
+    "hourly_temperature_series": stations.hourly_temperature_series_job,
+    "station_wind_rose": stations.station_wind_rose_job,
+    "station_monthly_precipitation": stations.station_monthly_precipitation_job,
     "approx_wind_quantiles": weather.approx_wind_quantiles_job,
     "approx_distinct_stations_per_day": weather.approx_distinct_stations_per_day_job,
     "weather_well_formed": lines.weather_well_formed_job,
@@ -44,6 +48,7 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_temperature_from_lines": lines.monthly_temperature_from_lines_job,
     "daily_wind_from_lines": lines.daily_wind_from_lines_job,
     "wind_level_days_from_lines": lines.wind_level_days_from_lines_job,
+    "landed_file_comparison": lines.landed_file_comparison_job,
     "observation_upsert": lines.observation_upsert_job,
     "score_scan": scores.score_scan_job,
     "score_quarantine": scores.score_quarantine_job,
@@ -62,6 +67,7 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "student_identity_conflicts": scores.student_identity_conflicts_job,
     "duplicate_student_lines": scores.duplicate_student_lines_job,
     "course_pair_score_fit": scores.course_pair_score_fit_job,
+    "class_rankings": scores.class_rankings_job,
     "approx_course_quartiles": scores.approx_course_quartiles_job,
     "report_scan": reports.report_scan_job,
     "wind_levels": reports.wind_levels_job,
@@ -74,10 +80,13 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "next_day_wind_level": models.next_day_wind_level_job,
 }
 
-# Jobs that manage their own output folder.
+# Jobs that manage their own output folder; the last three read text files, not tables.
 TARGET_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "incremental_observation_load": incremental.incremental_observation_load,
     "score_ingest": incremental.score_ingest,
+    "weather_reports_from_text": text_reports.weather_reports_from_text,
+    "score_reports_from_text": text_reports.score_reports_from_text,
+    "level_days_from_report": text_reports.level_days_from_report,
 }
 
 

@@ -106,6 +106,11 @@ def approx_course_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFra
     return approx.approx_course_quartiles(score_header_scan_job(spark, tables_dir))
 
 
+def class_rankings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every student in each exam of a class, and the rank in the exam before."""
+    return scores.class_rankings(score_scan_job(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, tables as views) stating what each job returns ---------
 
 SCORE_SCAN_SQL = f"WITH {SCORE_CTES} SELECT * FROM score_scan"
@@ -180,3 +185,17 @@ SELECT course1 AS course_x, course2 AS course_y, count(*) AS n,
        CASE WHEN min(score2) < max(score2) THEN regr_r2(score2, score1) END AS r2
 FROM score_sheet GROUP BY course1, course2
 HAVING count(*) >= 2 AND min(score1) < max(score1)"""
+
+CLASS_RANKINGS_SQL = f"""
+WITH {SCORE_CTES},
+last_lines AS (
+  SELECT *, string_split(file_name, '/') AS parts FROM score_scan
+  WHERE regexp_full_match(file_name, 'scores/(0|[1-9][0-9]*)/exam(0|[1-9][0-9]*)/class_[^/]+\\.txt')
+  QUALIFY row_number() OVER (PARTITION BY file_name, num, name ORDER BY line_no DESC) = 1),
+averages AS (
+  SELECT CAST(parts[2] AS INTEGER) AS year, parts[4][7:-5] AS class, CAST(parts[3][5:] AS INTEGER) AS exam,
+    num, name, (math + english) / 2 AS avg_score FROM last_lines),
+ranked AS (
+  SELECT *, 1 + (SELECT count(*) FROM averages b WHERE (b.year, b.class, b.exam) = (a.year, a.class, a.exam)
+    AND b.avg_score > a.avg_score) AS rank, count(*) OVER (PARTITION BY year, class, exam) AS students FROM averages a)
+SELECT *, lag(rank) OVER (PARTITION BY year, class, num, name ORDER BY exam) AS previous_rank FROM ranked"""
