@@ -1,11 +1,10 @@
 """Incremental, resumable loads of landed lines and score sheets.
 
-``load_landings`` takes landings (one file landing at one time) in landing
-order, a batch at a time, parses their lines into a typed observation log
-and a quarantine log, and records each batch's landings in a ledger. The
-ledger is written last: a stop before it leaves the batch unrecorded, and the
-rerun recomputes the same batch id and overwrites that batch's partitions,
-so no line is lost or written twice. The table is read back resolved, one
+``load_landings`` takes the new landings (one file landing at one time),
+parses their lines into a typed observation log and a quarantine log, and
+records the batch's landings in a ledger. The ledger is written last: a stop
+before it leaves the batch unrecorded, and the rerun takes the same batch id
+and overwrites that batch's partitions, so no line is lost or written twice. The table is read back resolved, one
 row per (file_name, line_no).
 
 ``ingest_scores`` writes the typed long score table and its quarantine in
@@ -14,6 +13,8 @@ one overwrite, so a rerun replaces rather than appends.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,32 +46,25 @@ def _ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return read_log(spark, ledger_dir, _LEDGER_FIELDS)
 
 
-def load_landings(
-    spark: SparkSession,
-    raw_lines: DataFrame,
-    target_dir: str,
-    landings_per_batch: int = 100,
-    max_batches: int | None = None,
-) -> int:
-    """Load pending landings in landing order; return the number of batches run.
+def load_landings(spark: SparkSession, raw_lines: DataFrame, target_dir: str, until: datetime | None = None) -> int:
+    """Load all landings that the target does not hold yet; return their number.
 
-    ``max_batches`` stops early (a scheduled run with a budget); calling
-    again resumes with the next pending landing.
+    ``until`` leaves landings after that time for a later call. A call loads
+    its landings as one batch: the work follows the volume of the new
+    landings, and only their span of landing times is read again for it.
     """
     output_dir, quarantine_dir, ledger_dir = _paths(target_dir)
-    runs = 0
-    while max_batches is None or runs < max_batches:
-        ledger = _ledger(spark, ledger_dir)
-        next_id = ledger.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
-        pending = raw_lines.select(*LANDING_KEY).distinct().join(ledger, LANDING_KEY, "left_anti")
-        batch = pending.orderBy(*LANDING_KEY[::-1]).limit(landings_per_batch)
-        if batch.isEmpty():
-            break
-        lines = raw_lines.join(batch, LANDING_KEY, "left_semi")
-        write_parsed_batch(lines, output_dir, quarantine_dir, next_id)
-        write_batch(batch, ledger_dir, next_id)
-        runs += 1
-    return runs
+    ledger = _ledger(spark, ledger_dir)
+    landed = raw_lines if until is None else raw_lines.where(F.col("landed_at") <= F.lit(until))
+    pending = landed.select(*LANDING_KEY).distinct().join(ledger, LANDING_KEY, "left_anti")
+    arrival = F.unix_micros("landed_at")
+    count, first, last = pending.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+    if count:
+        batch_id = ledger.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+        span = F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        write_parsed_batch(landed.where(span).join(pending, LANDING_KEY, "left_semi"), output_dir, quarantine_dir, batch_id)
+        write_batch(pending, ledger_dir, batch_id)
+    return count
 
 
 def loaded_observations(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -24,9 +24,9 @@ def _landings(spark):
 def test_load_resumes_without_loss_or_duplicates(spark, scratch):
     target = scratch("landing-load")
     lines = _landings(spark)
-    assert incremental.load_landings(spark, lines, target, landings_per_batch=1, max_batches=1) == 1
-    assert incremental.load_landings(spark, lines, target, landings_per_batch=1) == 2
-    assert incremental.load_landings(spark, lines, target, landings_per_batch=1) == 0
+    assert incremental.load_landings(spark, lines, target, until=dt.datetime(2021, 1, 2, tzinfo=UTC)) == 1
+    assert incremental.load_landings(spark, lines, target) == 2
+    assert incremental.load_landings(spark, lines, target) == 0
     got = incremental.loaded_observations(spark, target)
     want = weather_lines.weather_line_scan(lines)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
