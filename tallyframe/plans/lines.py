@@ -47,15 +47,6 @@ def wind_level_days_from_lines_job(spark: SparkSession, tables_dir: str) -> Data
     return wind.wind_level_days(scanned, unit="tenths")
 
 
-def observation_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored observations with the landed lines merged in."""
-    scanned = weather_lines.weather_line_scan(
-        raw_lines(spark, tables_dir), keep_landed_at=True, keep_missing_code=True
-    )
-    store = load_table(spark, tables_dir, "isd_hourly")
-    return dedup.upsert_observations(store, dedup.landed_as_store_rows(scanned))
-
-
 def landed_file_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines rejected, new, changed or already known to the hourly store."""
     typed, rejected = weather_lines.split_weather_lines(raw_lines(spark, tables_dir), keep_missing_code=True)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.plans import incremental, lines, models, reports, scores, stations, text_reports, weather
+from tallyframe.plans import climate, incremental, lines, models, reports, scores, stations, text_reports, weather
 
 TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weather_complete": weather.weather_complete_job,
@@ -49,7 +49,6 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "daily_wind_from_lines": lines.daily_wind_from_lines_job,
     "wind_level_days_from_lines": lines.wind_level_days_from_lines_job,
     "landed_file_comparison": lines.landed_file_comparison_job,
-    "observation_upsert": lines.observation_upsert_job,
     "score_scan": scores.score_scan_job,
     "score_quarantine": scores.score_quarantine_job,
     "score_header_scan": scores.score_header_scan_job,
@@ -82,6 +81,8 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 # Jobs that manage their own output folder; the last three read text files, not tables.
 TARGET_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+    "observation_upsert": climate.observation_upsert,
+    "climate_table_refresh": climate.climate_table_refresh,
     "incremental_observation_load": incremental.incremental_observation_load,
     "score_ingest": incremental.score_ingest,
     "weather_reports_from_text": text_reports.weather_reports_from_text,

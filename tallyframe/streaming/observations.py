@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.calendar import is_valid_hour, observation_epoch_seconds
 from tallyframe.functions.measures import is_complete
-from tallyframe.operators.dedup import latest_per_station_hour
 from tallyframe.operators.wind import level_days
-from tallyframe.schemas import ABOVE_TOP_LEVEL, HOUR_KEY, ISD_HOURLY, UNCLASSIFIED_LEVEL, WIND_LEVELS
+from tallyframe.schemas import ABOVE_TOP_LEVEL, ISD_HOURLY, UNCLASSIFIED_LEVEL, WIND_LEVELS
+from tallyframe.sources import hourly_store
 from tallyframe.streaming.sinks import (
+    BATCH_COLUMN,
     batch_logger,
     latest_per_key,
     latest_snapshot,
@@ -237,20 +238,18 @@ def station_hour_upserts(
 ) -> DataFrame:
     """Keep a station-hour table current: a later arrival replaces the stored row.
 
-    Each batch reduces its arrivals to the latest per station-hour and logs
-    them; the table is the latest arrival per station-hour over the log, so
-    the outcome does not depend on how arrivals were split into batches.
+    Each batch is logged and the months that it touches are rebuilt, so the
+    table under ``table_dir/observations`` has one row per station-hour and
+    does not depend on how arrivals were split into batches.
     """
     stream = observation_stream(spark, landing_dir, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest_per_station_hour(batch).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        session = batch.sparkSession
+        hourly_store.log_arrivals(batch, table_dir, batch_id)
+        logged = hourly_store.arrivals(session, table_dir)
+        months = hourly_store.months_of(logged.where(F.col(BATCH_COLUMN) == batch_id))
+        hourly_store.rebuild_months(session, logged, table_dir, months)
 
     run_available(_start(stream, "station_hour_upserts", "append", checkpoint_dir, upsert))
-    return read_station_hours(spark, table_dir)
-
-
-def read_station_hours(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The station-hour table: the latest arrival per station-hour over all batches."""
-    log = read_log(spark, table_dir, ISD_HOURLY).drop("batch_id")
-    return latest_per_station_hour(log).select(*HOUR_KEY, *[c for c in ISD_HOURLY.fieldNames() if c not in HOUR_KEY])
+    return hourly_store.stored_observations(spark, table_dir)

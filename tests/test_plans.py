@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from tallyframe.operators.dedup import landed_as_store_rows, upsert_observations
 from tallyframe.plans import lines, reports, scores, weather
+from tallyframe.sources.tables import load_table
+from tallyframe.sources.weather_lines import weather_line_scan
 from tests.conftest import data_dir
 
 
@@ -21,7 +24,7 @@ def exchanges(text: str) -> int:
 EXACT_JOBS = [
     weather.monthly_temperature_job, weather.daily_wind_job, weather.station_daily_summary_job,
     weather.station_hour_dedup_job, weather.late_arrivals_job, weather.missing_value_profile_job,
-    lines.weather_line_scan_job, lines.observation_upsert_job, scores.score_header_scan_job,
+    lines.weather_line_scan_job, scores.score_header_scan_job,
     scores.student_average_job, scores.score_distribution_job, scores.course_pair_score_fit_job,
     reports.report_scan_job, reports.wind_levels_job,
 ]
@@ -74,7 +77,10 @@ def test_header_windows_are_bounded_by_blocks(spark):
 def test_dedup_and_upsert_store_side_hash_aggregate(spark):
     dedup_text = plan_text(weather.station_hour_dedup_job(spark, data_dir("sf0.01")))
     assert "HashAggregate" in dedup_text and "SortAggregate" not in dedup_text
-    upsert_text = plan_text(lines.observation_upsert_job(spark, data_dir("sf0.01")))
+    store = load_table(spark, data_dir("sf0.01"), "isd_hourly")
+    raw = load_table(spark, data_dir("sf0.01"), "isd_raw_lines")
+    scanned = weather_line_scan(raw, keep_landed_at=True, keep_missing_code=True)
+    upsert_text = plan_text(upsert_observations(store, landed_as_store_rows(scanned)))
     assert "max_by(air_temp" in upsert_text and "HashAggregate" in upsert_text
 
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import pytest
 
-from tallyframe.plans import lines, reports, scores, stations, weather
+from tallyframe.plans import climate, lines, reports, scores, stations, weather
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck
 
 
 def _pairs():
     out = []
-    for module in (weather, stations, lines, scores, reports):
+    for module in (weather, climate, stations, lines, scores, reports):
         for name in dir(module):
             if not name.endswith("_SQL"):
                 continue
