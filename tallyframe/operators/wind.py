@@ -99,6 +99,8 @@ def report_level_days(report_rows: DataFrame) -> DataFrame:
 # Daily wind means in m/s stay below this value; in tenths of m/s they
 # rarely do. A report whose median value reaches it is taken to be in tenths.
 TENTHS_MEDIAN_FROM = 8.0
+#: Medians in this range fit a stormy report in m/s as well as a calm one in tenths.
+UNCLEAR_MEDIANS = (4.0, 16.0)
 
 
 def report_unit_profile(report_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -107,8 +109,9 @@ def report_unit_profile(report_rows: DataFrame, accuracy: int = 10_000) -> DataF
     Runs of the daily wind job wrote tenths of m/s or m/s without saying
     which. Daily means in m/s stay in single digits, so a file whose median
     finite, non-negative value is at least ``TENTHS_MEDIAN_FROM`` is guessed
-    to be in tenths. Columns: file_name, lines, valid, median_value,
-    max_value, unit.
+    to be in tenths; ``unit_clear`` is false where the median would fit
+    either unit. Columns: file_name, lines, valid, median_value, max_value,
+    unit, unit_clear.
     """
     value = F.col("value")
     usable = value.isNotNull() & ~F.isnan(value) & (value >= 0) & (value < float("inf"))
@@ -125,19 +128,23 @@ def report_unit_profile(report_rows: DataFrame, accuracy: int = 10_000) -> DataF
             F.when(F.col("median_value") >= TENTHS_MEDIAN_FROM, "tenths")
             .when(F.col("median_value").isNotNull(), "m/s"),
         )
+        .withColumn("unit_clear", ~F.col("median_value").between(*UNCLEAR_MEDIANS))
     )
 
 
-def report_level_days_ms(report_rows: DataFrame) -> DataFrame:
+def report_level_days_ms(report_rows: DataFrame, unit: str | None = None) -> DataFrame:
     """Days per wind level from parsed reports, each report read in its own unit.
 
-    Reports guessed to be in tenths (see :func:`report_unit_profile`) are
-    divided by ten; the others are taken as m/s. Null values are skipped,
+    ``unit`` ("tenths" or "m/s") states the unit of all reports. Without it,
+    reports guessed to be in tenths (see :func:`report_unit_profile`) are
+    divided by ten and the others taken as m/s. Null values are skipped,
     negative and NaN values count under the empty level. Columns: level,
     days. The profile has one row per report file, so joining it back adds
     one small shuffle side.
     """
-    units = report_unit_profile(report_rows).select("file_name", "unit")
+    if unit not in (None, "tenths", "m/s"):
+        raise ValueError(f"unknown unit {unit!r}; use 'tenths' or 'm/s'")
+    units = report_unit_profile(report_rows).select("file_name", F.lit(unit).alias("unit") if unit else "unit")
     speed = F.when(F.col("unit") == "tenths", F.col("value") / 10).otherwise(F.col("value"))
     return (
         report_rows.where(F.col("value").isNotNull())

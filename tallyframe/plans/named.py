@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.plans import climate, incremental, lines, models, reports, scores, stations, text_reports, weather
+from tallyframe.plans import climate, incremental, lines, models, reports, scores, stations, streams, text_reports, weather
 
 TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weather_complete": weather.weather_complete_job,
@@ -79,7 +79,8 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "next_day_wind_level": models.next_day_wind_level_job,
 }
 
-# Jobs that manage their own output folder; the last three read text files, not tables.
+# Jobs that manage their own output folder. Text jobs read text files and stream
+# jobs a landing folder instead of tables.
 TARGET_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "observation_upsert": climate.observation_upsert,
     "climate_table_refresh": climate.climate_table_refresh,
@@ -88,6 +89,13 @@ TARGET_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "weather_reports_from_text": text_reports.weather_reports_from_text,
     "score_reports_from_text": text_reports.score_reports_from_text,
     "level_days_from_report": text_reports.level_days_from_report,
+    "streaming_monthly_temperature": streams.streaming_monthly_temperature,
+    "streaming_daily_wind": streams.streaming_daily_wind,
+    "streaming_wind_level_days": streams.streaming_wind_level_days,
+    "streaming_daily_wind_watermark": streams.streaming_daily_wind_watermark,
+    "late_observation_quarantine": streams.late_observation_quarantine,
+    "streaming_station_hour_dedup": streams.streaming_station_hour_dedup,
+    "streaming_observation_ingest": streams.streaming_observation_ingest,
 }
 
 

@@ -183,7 +183,7 @@ def daily_wind_with_lateness(
     on-time row is never older than that watermark when rows stream in
     arrival order, even if some observation is stamped after its arrival;
     readers add up a date's groups. Columns: year, month, day,
-    observations, avg_wind.
+    observations, avg_wind, final (no on-time row can still arrive).
     """
     stream = _with_observation_time(observation_stream(spark, landing_dir, files_per_batch))
     late = is_late()
@@ -193,8 +193,8 @@ def daily_wind_with_lateness(
         .withColumn("event_time", event_time)
         .withWatermark("event_time", LATENESS)
         .groupBy(F.window("event_time", "1 day"), "year", "month", "day")
-        .agg(F.count(F.lit(1)).alias("observations"), F.sum("wind_speed").alias("total"))
-        .select(F.col("window.start").alias("event_day"), "year", "month", "day", "observations", "total")
+        .agg(F.count(F.lit(1)).alias("observations"), F.sum("wind_speed").alias("total"), F.max("ingested_at").alias("last_arrival"))
+        .select(F.col("window.start").alias("event_day"), "year", "month", "day", "observations", "total", "last_arrival")
     )
     late_rows = stream.where(late).select(*ISD_HOURLY.fieldNames())
     q_late = _start(late_rows, "late_observations", "append", f"{checkpoint_dir}/late", batch_logger(quarantine_dir))
@@ -205,7 +205,11 @@ def daily_wind_with_lateness(
 
 
 def read_daily_wind_with_lateness(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current per-date means of the lateness-limited daily wind output."""
+    """Current per-date means of the lateness-limited daily wind output.
+
+    As rows arrive in order, a date is final once a row has arrived more than
+    48 hours after its last hour.
+    """
     schema = T.StructType(
         [
             T.StructField("event_day", T.TimestampType()),
@@ -214,14 +218,17 @@ def read_daily_wind_with_lateness(spark: SparkSession, output_dir: str) -> DataF
             T.StructField("day", T.IntegerType()),
             T.StructField("observations", T.LongType()),
             T.StructField("total", T.LongType()),
+            T.StructField("last_arrival", T.TimestampType()),
         ]
     )
     latest = latest_per_key(read_log(spark, output_dir, schema), ["event_day", "year", "month", "day"])
     per_date = latest.groupBy("year", "month", "day").agg(
         F.sum("observations").alias("observations"), F.sum("total").alias("total")
     )
-    return per_date.select(
-        "year", "month", "day", "observations", (F.col("total") / F.col("observations")).alias("avg_wind")
+    newest = latest.agg(F.unix_seconds(F.max("last_arrival"))).first()[0]
+    return per_date.withColumn("hour", F.lit(23)).select(
+        "year", "month", "day", "observations", (F.col("total") / F.col("observations")).alias("avg_wind"),
+        (F.lit(newest) > observation_epoch_seconds() + LATENESS_S).alias("final"),
     )
 
 

@@ -19,3 +19,11 @@ def test_units_detected_and_levels_agree(spark):
     assert units == {"run_1": "tenths", "run_2": "m/s"}
     got = {r.level: r.days for r in wind.report_level_days_ms(rows).collect()}
     assert got == {"清风": 6, "和风": 2}
+
+
+def test_stated_unit_and_unclear_reports(spark):
+    # a made-up report that fits calm days in tenths as well as stormy ones in m/s
+    lines = [f"04月{day:02d}日\t{value}" for day, value in enumerate((9.0, 10.0, 12.0), 1)]
+    rows = report_scan(score_lines(spark, {"reports/daily_wind/run_3/part-r-00000": lines}))
+    assert [(r.unit, r.unit_clear) for r in wind.report_unit_profile(rows).collect()] == [("tenths", False)]
+    assert wind.report_level_days_ms(rows, unit="m/s").collect() == wind.report_level_days(rows).collect()

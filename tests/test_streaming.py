@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tallyframe.operators import dedup, weather
+from tallyframe.plans.named import run_named_job
 from tallyframe.schemas import ISD_HOURLY, ISD_RAW_LINES
 from tallyframe.sources import weather_lines
 from tallyframe.streaming import lines as line_streams
@@ -44,6 +45,14 @@ def _land(spark, rows, landing):
     spark.createDataFrame(rows, ISD_HOURLY).coalesce(1).write.mode("append").parquet(landing)
 
 
+def test_stream_job_by_name_resumes(spark, scratch):
+    root = scratch("stream-by-name")
+    for batch, days in ((BATCH1, 1), (BATCH2, 2)):
+        _land(spark, batch, f"{root}/landing")
+        got = run_named_job(spark, "streaming_daily_wind", f"{root}/landing", f"{root}/out")
+        assert got.count() == days
+
+
 def test_running_means_resume_after_restart(spark, scratch):
     root = scratch("stream-means")
     landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/ck"
@@ -77,6 +86,7 @@ def test_lateness_limit_and_side_output(spark, scratch):
     got = obs_streams.daily_wind_with_lateness(spark, landing, f"{root}/out", f"{root}/late", f"{root}/ck", 1)
     rows = {(r.year, r.month, r.day): (r.observations, r.avg_wind) for r in got.collect()}
     assert rows == {(2021, 1, 1): (3, 140 / 3), (2021, 1, 2): (1, 30.0), (2021, 2, 1): (1, 250.0)}
+    assert {(r.month, r.day): r.final for r in got.collect()} == {(1, 1): True, (1, 2): True, (2, 1): False}
     late = obs_streams.read_late_observations(spark, f"{root}/late").collect()
     assert [(r.usaf, r.hour) for r in late] == [("100002", 6)]
 
