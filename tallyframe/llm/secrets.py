@@ -18,6 +18,8 @@ PATTERNS = {
 #: Least length of an assigned value.
 VALUE_CHARS = 6
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Words and identifiers of usual length. Those with digits may be short keys, so no model learns from them.
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]{6,19}(?![A-Za-z0-9+/_=-])"
 KINDS = [*PATTERNS, "random"]
 #: Characters the models know; each other one counts as the last place.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
@@ -68,6 +70,17 @@ def _pairs(value: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.greatest(F.length(value) - 1, F.lit(1))), lambda k: code(k) * SIZE + code(k + 1))
 
 
+def ordinary_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Samples (value, is_random) of all texts' words of usual length, assigned values left out.
+
+    Each word counts once, so a line that many texts repeat doesn't outweigh
+    the rest of the vocabulary.
+    """
+    text = F.regexp_replace(text_col, PATTERNS["assign"], " ")
+    words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("value"))
+    return words.distinct().select("value", F.lit(False).alias("is_random"))
+
+
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair: random strings against identifiers.
 
@@ -101,7 +114,7 @@ def scan_secrets(docs: DataFrame, samples: DataFrame | None = None, id_col: str
     if samples is None:
         covered = F.transform("base", lambda s: F.struct(F.regexp_extract(s["value"], r"([A-Za-z0-9+/_=-]+)[^A-Za-z0-9+/_=-]*$", 1).alias("value"), F.lit(True).alias("is_random")))
         free = F.transform(F.filter("tokens", lambda s: _apart(s, F.col("base")) & ~s["value"].rlike("[0-9]")), lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("is_random")))
-        samples = rows.select(F.explode(F.concat(covered, free)).alias("sample")).select("sample.*")
+        samples = rows.select(F.explode(F.concat(covered, free)).alias("sample")).select("sample.*").unionByName(ordinary_words(docs, text_col))
     ratios = F.split(F.lit(",".join(map(str, train_ratios(samples)))), ",").cast("array<double>")
     score = lambda value: F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.element_at(ratios, (pair + 1).cast("int"))) / F.greatest(F.length(value) - 1, F.lit(1))
     more = F.filter("tokens", lambda s: _apart(s, F.col("base")) & (score(s["value"]) > RATIO))
