@@ -39,9 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources asks for; repeats become repeated rows."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return repeated.select(*docs.columns)
+    return mixing.mixed_rows(docs)
 
 
 def deal_out_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

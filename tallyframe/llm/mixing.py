@@ -85,37 +85,18 @@ def _next_cut(pool: DataFrame, plan: DataFrame) -> DataFrame:
     return state.select("source", F.col("most").alias("limit"), F.col("low").alias("cut"), F.col("left").alias("gap"))
 
 
-def mix(
-    docs: DataFrame,
-    weights: tuple[float, ...] = WEIGHTS,
-    share: float = 1.5,
-    ceiling: int = 2,
-    rounds: int = 3,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-) -> DataFrame:
-    """How often a mix takes each document, so that sources meet their targets.
-
-    Returns one row per input row: the id, size, source_size, target, copies
-    and taken (size times copies). Whole copies that the target allows for all
-    documents come first; the rest goes to documents whose id hash lies under
-    the source's threshold. A document that no longer fits is passed over, and
-    the search goes on behind it among smaller ones, ``rounds`` times. The
-    choice depends on ids and sizes alone, so reruns agree. Null texts and
-    texts without words have size 0 and are never taken; null sources form a
-    source of their own; repeated rows are taken alike; an empty table gives
-    an empty result.
-    """
-    pool = written(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("pool_source"),
-            word_count(text_col).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(id_col), 64 - DRAW_BITS).alias("draw"),
-        ),
-        "mix-pool",
+def _measured(docs: DataFrame, kept: Column, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """What the mix needs to know of each row, beside ``kept``."""
+    return docs.select(
+        kept,
+        F.col(source_col).alias("pool_source"),
+        word_count(text_col).alias("size"),
+        F.shiftrightunsigned(F.xxhash64(id_col), 64 - DRAW_BITS).alias("draw"),
     )
+
+
+def _plan(pool: DataFrame, weights: tuple[float, ...], share: float, ceiling: float, rounds: int) -> DataFrame:
+    """Per source its target, the whole copies of all documents and the hash thresholds of the rest."""
     sizes = pool.groupBy(F.col("pool_source").alias("source")).agg(F.sum("size").alias("source_size"))
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = written(
@@ -133,26 +114,72 @@ def mix(
     for more in cuts[1:]:
         steps = steps.unionByName(more)
     steps = steps.groupBy(F.col("source").alias("step_source")).agg(F.collect_list("step").alias("steps"))
-    plan = written(
+    return written(
         plan.join(steps, plan["source"].eqNullSafe(steps["step_source"]), "left").drop("step_source", "gap", "cut"),
         "mix-steps",
     )
+
+
+def _copied(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Measured rows with their source's plan and their number of copies."""
     under = F.exists("steps", lambda s: (F.col("size") <= s["limit"]) & (F.col("draw") < s["cut"]))
     copies = F.when(F.col("size") > 0, F.col("base") + F.coalesce(under, F.lit(False)).cast("long")).otherwise(0)
-    return (
-        pool.join(small_side(plan), pool["pool_source"].eqNullSafe(plan["source"]))
-        .withColumn("copies", copies.cast("long"))
-        .select(
-            F.col("id").alias(id_col),
-            "size",
-            "source_size",
-            "target",
-            "copies",
-            (F.col("size") * F.col("copies")).alias("taken"),
-        )
+    return rows.join(small_side(plan), rows["pool_source"].eqNullSafe(plan["source"])).withColumn("copies", copies.cast("long"))
+
+
+def mix(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = 1.5,
+    ceiling: int = 2,
+    rounds: int = 3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """How often a mix takes each document, so that sources meet their targets.
+
+    Returns one row per input row: the id, size, source_size, target, copies
+    and taken (size times copies). Whole copies that the target allows for all
+    documents come first; the rest goes to documents whose id hash lies under
+    the source's threshold. A document that no longer fits is passed over, and
+    the search goes on behind it among smaller ones, ``rounds`` times. The
+    choice depends on ids and sizes alone, so reruns agree. Null texts and
+    texts without words have size 0 and are never taken; null sources form a
+    source of their own; repeated rows are taken alike; an empty table gives
+    an empty result.
+    """
+    pool = written(_measured(docs, F.col(id_col).alias("id"), id_col, text_col, source_col), "mix-pool")
+    return _copied(pool, _plan(pool, weights, share, ceiling, rounds)).select(
+        F.col("id").alias(id_col),
+        "size",
+        "source_size",
+        "target",
+        "copies",
+        (F.col("size") * F.col("copies")).alias("taken"),
     )
 
 
+def mixed_rows(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = 1.5,
+    ceiling: int = 2,
+    rounds: int = 3,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The input rows, each as often as ``mix`` takes it.
+
+    Whole rows are carried along, so null and repeated ids are taken like others.
+    """
+    pool = written(_measured(docs, F.col(id_col).alias("id"), id_col, text_col, source_col), "mix-pool")
+    rows = _measured(docs, F.struct("*").alias("row"), id_col, text_col, source_col)
+    taken = _copied(rows, _plan(pool, weights, share, ceiling, rounds)).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     return mix(table(spark, tables_dir, "documents"))

@@ -27,3 +27,12 @@ def test_stages_keep_and_drop_what_they_should(spark, scratch):
     assert kept[:3] == [clean | {100, 103}, clean | {103}, clean]
     assert kept[3] == kept[4] and kept[3] <= clean
     assert set(docs.columns) == {*columns, "shard", "shard_bytes"}
+
+
+def test_null_and_repeated_ids_are_mixed_like_others(spark):
+    rows = [(None, "one two", "a", 9)] * 3 + [(1, "three four", "a", 9)] * 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    got = corpus_pipeline.mix_sources(spark, docs, "")
+    counts = {r.doc_id: r["count"] for r in got.groupBy("doc_id").count().collect()}
+    assert got.columns == docs.columns
+    assert 3 <= counts[None] <= 6 and 4 <= counts[1] <= 8 and sum(counts.values()) <= 10.5
