@@ -26,9 +26,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id, nulls last.
+
+    Rows are numbered in a written copy, so of rows with one id, or none, one stays too.
+    """
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), F.col("row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(order.alias("place"), "doc.text"), id_col="place")
+    more = groups.where("place.row != component_id.row").select("place.row")
+    return rows.join(more, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

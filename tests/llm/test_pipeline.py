@@ -29,6 +29,15 @@ def test_stages_keep_and_drop_what_they_should(spark, scratch):
     assert set(docs.columns) == {*columns, "shard", "shard_bytes"}
 
 
+def test_one_row_of_a_group_stays_with_null_and_repeated_ids(spark):
+    texts = {k: " ".join(f"{k}{n}" for n in range(60)) for k in "abcd"}
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (1, "c"), (7, "d"), (5, "d"), (None, "d")]
+    docs = spark.createDataFrame([(i, texts[k], k) for i, k in rows], "doc_id long, text string, source string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((r.source, r.doc_id) for r in got.collect()) == [("a", 1), ("b", None), ("c", 1), ("d", 5)]
+
+
 def test_null_and_repeated_ids_are_mixed_like_others(spark):
     rows = [(None, "one two", "a", 9)] * 3 + [(1, "three four", "a", 9)] * 4
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
