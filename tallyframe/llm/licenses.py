@@ -35,7 +35,9 @@ TAG = "spdx license identifier"
 #: Starts of licence identifiers in tags, longest first, with their labels.
 IDENTIFIERS = {"agpl": "agpl", "apache": "apache", "lgpl": "lgpl", "bsd": "bsd", "cc-by": "cc-by", "gpl": "gpl", "mit": "mit", "mpl": "mpl"}
 #: Labels that allow reuse with at most attribution.
-PERMISSIVE = {"mit", "apache", "bsd", "cc-by"}
+PERMISSIVE = {"mit", "apache", "bsd", "cc-by", "isc", "zlib", "0bsd", "unlicense", "cc0-1.0", "bsl-1.0", "x11", "ncsa", "postgresql", "python-2.0", "psf-2.0", "upl-1.0", "blueoak-1.0.0", "wtfpl", "curl", "libpng-2.0"}
+#: Tag values that name no licence.
+UNSTATED = {"none", "noassertion"}
 TAGGED = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 #: How strongly each operator binds.
@@ -45,8 +47,9 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 
 
 def label_of(identifier: str) -> str | None:
-    name = identifier.lower()
-    return next((label for start, label in IDENTIFIERS.items() if name.startswith(start)), None)
+    """The licence family of an identifier, or the identifier itself in lower case; None if it names no licence."""
+    name = identifier.lower().rstrip(".:+-")
+    return next((label for start, label in IDENTIFIERS.items() if name.startswith(start)), None if name in UNSTATED else name or None)
 
 
 def evaluate(expression: str) -> tuple[set[str], bool] | None:
