@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyframe.llm.tables import small_side, table, written
 from tallyframe.session import fresh_dir
 
-MAGIC = "WARC/1.1\r\n"
+#: Begins every record; the minor version and a line break follow.
+MARK = "WARC/1."
+MAGIC = f"{MARK}1\r\n"
 BLANK = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + BLANK
 RECORD_URI = "urn:page:"
@@ -63,15 +65,15 @@ def header(name: str) -> Column:
 def _reachable(chunks: pd.DataFrame) -> pd.DataFrame:
     """The chunks of one file that records share or that belong to none.
 
-    Every place with the magic line is a candidate record and names its
+    Every place with the mark is a candidate record and names its
     successor. Pointer jumping from the file's first record doubles the known
     part of the chain each round; candidates outside it lie inside payloads.
     """
     chunks = chunks.sort_values(["block", "chunk"], ignore_index=True)
-    ends = chunks["bytes"].to_numpy().cumsum() + len(MAGIC) * np.arange(1, len(chunks) + 1)
-    starts = np.concatenate([[0], ends[:-1]])[1:] - len(MAGIC)
+    ends = chunks["bytes"].to_numpy().cumsum() + len(MARK) * np.arange(1, len(chunks) + 1)
+    starts = np.concatenate([[0], ends[:-1]])[1:] - len(MARK)
     declared = chunks["declared"].to_numpy()[1:]
-    successor = starts + len(MAGIC) + declared
+    successor = starts + len(MARK) + declared
     jump = np.searchsorted(starts, successor)
     jump = np.where((declared >= 0) & (jump < len(starts)) & (np.append(starts, -1)[np.minimum(jump, len(starts))] == successor), jump, len(starts))
     jump, reached = np.append(jump, len(starts)), np.zeros(len(starts) + 1, bool)
@@ -93,8 +95,9 @@ def _reachable(chunks: pd.DataFrame) -> pd.DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC archives under ``path``: file, head (all header lines) and block (their content).
 
-    Files are read as text divided at the magic line, so large plain archives
-    are read by many tasks. A payload may hold the magic line too: only
+    Files are read as text divided where a version line of any WARC 1 format
+    begins, so large plain archives are read by many tasks. A payload may hold
+    such a line too: only
     records that a chain of declared lengths reaches from the start of the
     file count, and what lies between belongs to them. Those few pieces are
     put together again; payloads of all others stay in their task. An archive
@@ -103,25 +106,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     head = F.substring_index("value", BLANK, 1)
     chunks = (
-        spark.read.option("lineSep", MAGIC)
+        spark.read.option("lineSep", MARK)
         .text(path)
         .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
         .withColumn("chunk", F.monotonically_increasing_id())
         .withColumn("head", head)
     )
     length = F.coalesce(header("Content-Length").cast("long"), F.lit(-1))
-    declared = F.when(length >= 0, F.octet_length("head") + len(BLANK) + length + len(BLANK)).otherwise(-1)
+    declared = F.when((length >= 0) & F.col("head").rlike(r"\A[0-9]+\r\n"), F.octet_length("head") + len(BLANK) + length + len(BLANK)).otherwise(-1)
     sizes = chunks.select("file", "block", "chunk", F.octet_length("value").cast("long").alias("bytes"), declared.cast("long").alias("declared"))
     joined = written(sizes.groupBy("file").applyInPandas(_reachable, "file string, chunk long, record long"), "warc-joined")
     pieces = small_side(joined.select(F.col("chunk").alias("piece"), "record"))
     found = chunks.join(pieces, F.col("chunk") == F.col("piece"), "left")
     whole = found.where("record is null and value != ''").select("file", "value")
     parts = F.transform(F.array_sort(F.collect_list(F.struct("chunk", "value"))), lambda p: p["value"])
-    mended = found.where("record is not null").groupBy("file", "record").agg(F.array_join(parts, MAGIC).alias("value")).select("file", "value")
+    mended = found.where("record is not null").groupBy("file", "record").agg(F.array_join(parts, MARK).alias("value")).select("file", "value")
     records = whole.unionByName(mended).withColumn("head", head)
     size = header("Content-Length").cast("int")
     block = F.substring(F.col("value").cast("binary"), F.octet_length("head") + len(BLANK) + 1, size)
-    return records.select("file", "head", block.alias("block"))
+    fields = F.regexp_replace("head", r"\A[^\r\n]*\r\n", "")
+    return records.select("file", fields.alias("head"), block.alias("block"))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -160,3 +160,15 @@ def test_archives_give_back_every_page(spark, scratch):
     empty = scratch("warc-empty")
     warc.write_pages(pages.limit(0), empty)
     assert warc.read_pages(spark, empty).count() == 0
+
+
+def test_archives_of_both_versions_are_divided(spark, scratch):
+    # made-up records; one payload names the format
+    blocks = [b"first", b"about WARC/1.0 and WARC/1.1\r\nfiles", b"", b"last"]
+    for version in ("1.0", "1.1"):
+        records = [f"WARC/{version}\r\nWARC-Type: resource\r\nContent-Length: {len(b)}\r\n\r\n".encode() + b + b"\r\n\r\n" for b in blocks]
+        path = scratch(f"warc-{version}")
+        spark.createDataFrame([(b"".join(records).decode(),)], "value string").write.option("lineSep", "\n").text(path)
+        got = warc.read_records(spark, path).collect()
+        assert sorted(bytes(r.block) for r in got) == sorted(blocks)
+        assert all(r.head.startswith("WARC-Type: resource\r\n") for r in got)
