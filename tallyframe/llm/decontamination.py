@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,33 +18,34 @@ from tallyframe.llm.tables import table
 
 SIMILARITY = 0.8
 RECALL = 0.99
-EDIT_RATE = 0.1
 STEPS = 36
 SAMPLED = 14
 #: Sampled steps after which windows that can no longer match are dropped.
 SIEVES = (4, 6, 9, 14)
 SIEVE_BITS = 20
 BLOCK_BYTES = 4 << 20
-#: Windows kept of each item: those whose first letters are rarest in the benchmark.
-ANCHORS = 12
+#: Items with fewer windows than this are found by their pieces instead.
+LEAST_WINDOWS = 8
 HEAD_BITS = 18
 SEED = 7
 
 
-def repetitions(recall: float = RECALL, edit_rate: float = EDIT_RATE, windows: int = ANCHORS) -> int:
+def repetitions(recall: float, edit_rate: float, windows: int) -> int:
     """Embeddings needed so that a copy with ``edit_rate`` edits is missed with at most 1 - ``recall``.
 
     A walk reads a character every second step on average. A copied item meets
     the index through ``windows`` windows; as neighbours overlap, half of them
     count.
     """
-    hit = (1 - edit_rate) ** (STEPS / 2)
-    return max(1, math.ceil(math.log(1 - recall) / (windows / 2 * math.log(1 - hit))))
+    hit = min((1 - edit_rate) ** (STEPS / 2), 1 - 1e-9)
+    return max(1, math.ceil(math.log(max(1 - recall, 1e-9)) / (windows / 2 * math.log(1 - hit))))
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    blank = data <= 32
-    return np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+def window_starts(data: np.ndarray) -> np.ndarray:
+    """Where words begin; in scripts without blanks between words, where characters begin."""
+    blank, after = data <= 32, np.append(data[1:], np.uint8(0))
+    unspaced = (data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (after >= 0xB8) & (after < 0xBC) | (data == 0xE1) & ((after == 0x80) | (after == 0x81) | (after == 0x9E)) | (data == 0xF0) & (after >= 0xA0)
+    return np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]) | unspaced)
 
 
 def single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +62,23 @@ def heads(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return (first * np.uint32(0x9E3779B1)) >> np.uint32(32 - HEAD_BITS)
 
 
+def pieces_of(items: list[tuple[int, str]], similarity: float) -> ahocorasick.Automaton:
+    """Finds the pieces of items in bytes read as Latin-1; each has its items and where in them it ends."""
+    owners: dict[str, list[tuple[int, int]]] = {}
+    for item, text in items:
+        count = min(len(text), int((1 - similarity) * len(text) + 1e-9) + 1)
+        cuts = [len(text) * k // count for k in range(count + 1)]
+        for a, b in zip(cuts, cuts[1:]):
+            piece = text[a:b].encode("utf-8", "replace").decode("latin-1")
+            owners.setdefault(piece, []).append((item, len(text[:b].encode("utf-8", "replace"))))
+    pieces = ahocorasick.Automaton()
+    for piece, where in owners.items():
+        pieces.add_word(piece, where)
+    if owners:
+        pieces.make_automaton()
+    return pieces
+
+
 class WalkIndex:
     """Embeds windows of text by random walks and looks them up among the items' windows.
 
@@ -68,21 +87,26 @@ class WalkIndex:
     small edit distance becomes a small Hamming distance between the visited
     characters. Each repetition compares a random sample of the steps. Windows
     begin at words; of the documents' windows only those walk whose first
-    letters begin some window of an item.
+    letters begin some window of an item. Items too short for that are cut into
+    one piece more than the edits they may have, so one piece is always intact.
     """
 
-    def __init__(self, items: list[bytes], count: int):
+    def __init__(self, texts: list[str], similarity: float, recall: float):
         random = np.random.default_rng(SEED)
+        items = [t.encode("utf-8", "replace") for t in texts]
         text = np.frombuffer(b" ".join(items) + b" ", np.uint8)
         begins = np.cumsum([0] + [len(i) + 1 for i in items])
-        self.grain, starts = np.array([max(1, len(i) // 8) for i in items]), word_starts(text)
-        self.item, head = np.searchsorted(begins, starts, "right") - 1, heads(text, starts)
-        rarest = np.lexsort([starts, np.bincount(head, minlength=1 << HEAD_BITS)[head], self.item])
-        place = np.arange(len(starts)) - np.searchsorted(self.item, self.item)
-        kept = np.sort(rarest[place < ANCHORS])
+        self.grain, starts = np.array([max(1, len(i) // 8) for i in items]), window_starts(text)
+        self.item = np.searchsorted(begins, starts, "right") - 1
+        inside = starts + STEPS // 2 < begins[self.item + 1]
+        windows = np.bincount(self.item[inside], minlength=len(items))
+        walked = windows >= LEAST_WINDOWS
+        self.pieces = pieces_of([(k, texts[k]) for k in np.flatnonzero(~walked).tolist()], similarity)
+        kept = inside & walked[self.item]
         starts, self.item = starts[kept], self.item[kept]
+        count = repetitions(recall, 1 - similarity, int(windows[walked].min())) if walked.any() else 0
         self.heads = np.zeros(1 << HEAD_BITS, bool)
-        self.heads[head[kept]] = True
+        self.heads[heads(text, starts)] = True
         self.offset = starts - begins[self.item]
         self.moves = random.integers(0, 2, (count, STEPS, 256), dtype=np.int32)
         self.samples = [np.isin(np.arange(STEPS), np.sort(random.choice(STEPS, SAMPLED, replace=False))) for _ in range(count)]
@@ -113,9 +137,16 @@ class WalkIndex:
             at = at + self.moves[k][step][chars]
         return keys, starts
 
+    def _intact(self, text: np.ndarray) -> np.ndarray:
+        """Rows as in ``candidates`` for each place that holds a piece of a short item."""
+        if not len(self.pieces):
+            return np.zeros((0, 3), np.int64)
+        rows = [(item, end + 1 - upto, end) for end, owners in self.pieces.iter(text.tobytes().decode("latin-1")) for item, upto in owners]
+        return np.array(rows, np.int64).reshape(-1, 3)
+
     def candidates(self, text: np.ndarray) -> np.ndarray:
         """Rows (item, place in ``text`` where it would begin, matching window), one per eighth of an item's length."""
-        starts, found = word_starts(text), []
+        starts, found = window_starts(text), []
         starts = starts[self.heads[heads(text, starts)]]
         for k, (known, order) in enumerate(self.keys):
             keys, where = self._walk(k, text, starts)
@@ -124,7 +155,7 @@ class WalkIndex:
             rank = np.arange(len(window)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
             match = order[np.repeat(low, high - low) + rank]
             found.append(np.stack([self.item[match], window - self.offset[match], window], axis=1))
-        found = np.concatenate(found)
+        found = np.concatenate([*found, self._intact(text)])
         grain = self.grain[found[:, 0]]
         _, first = np.unique(np.stack([found[:, 0], found[:, 1] // grain], axis=1), axis=0, return_index=True)
         return found[first]
@@ -208,7 +239,7 @@ def _search(items: Items, similarity: float, recall: float):
     item_kind = pa.array(items.ids).type
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = WalkIndex(texts, repetitions(recall))
+        index = WalkIndex(items.texts, similarity, recall)
         for batch in batches:
             rows, names, edits, likeness = [], [], [], []
             for start, _, data, offsets in slabs(pc.utf8_lower(batch.column("text"))):

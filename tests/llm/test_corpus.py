@@ -172,3 +172,28 @@ def test_archives_of_both_versions_are_divided(spark, scratch):
         got = warc.read_records(spark, path).collect()
         assert sorted(bytes(r.block) for r in got) == sorted(blocks)
         assert all(r.head.startswith("WARC-Type: resource\r\n") for r in got)
+
+
+def test_leaks_with_edits_spread_over_the_passage_are_found(spark):
+    # made-up misspellings: 19 of 100 letters replaced
+    pick = random.Random(11)
+    items, docs = texts(60, 20, 12), []
+    for k, (item, around) in enumerate(zip(items, texts(60, 50, 13))):
+        letters = list(item)
+        for place in pick.sample(range(len(item)), int(0.19 * len(item))):
+            letters[place] = pick.choice("qvyz")
+        docs.append((k, f"{around} {''.join(letters)} {around}"))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert len({r.doc_id for r in got if r.doc_id == r.item_id}) >= 59
+
+
+def test_short_items_and_items_in_text_without_blanks_are_found(spark):
+    pick = random.Random(14)
+    signs = lambda n: "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(n))
+    items = ["pi is 3.1", "what is a quark", "who wrote it", signs(5), signs(60), "".join(chr(pick.randrange(0xE01, 0xE2F)) for _ in range(50))]
+    docs = [(k, f"{signs(40)}{item}{signs(40)}" if k > 2 else f"so {item}, they said") for k, item in enumerate(items)]
+    docs.append((1, "so what is a qwark, they said"))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(0, 0, 0), (1, 1, 0), (1, 1, 1), *((k, k, 0) for k in range(2, 6))]
