@@ -28,6 +28,8 @@ BLOCK_BYTES = 4 << 20
 LEAST_WINDOWS = 8
 HEAD_BITS = 18
 SEED = 7
+#: Pairs of item and place whose edit tables are filled together.
+PAIRS_AT_ONCE = 4096
 
 
 def repetitions(recall: float, edit_rate: float, windows: int) -> int:
@@ -184,6 +186,67 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
+class EditTables:
+    """Least edits between items and places of a text, for many pairs at once.
+
+    The same bit vectors as in ``fewest_edits``, in words of 64 bits; each
+    operation handles all pairs.
+    """
+
+    def __init__(self, items: list[str]):
+        codes = [np.frombuffer(i.encode("utf-32-le", "replace"), np.uint32) for i in items]
+        known = np.unique(np.concatenate(codes))
+        self.kind = np.zeros(0x110000, np.int32)
+        self.kind[known] = np.arange(1, len(known) + 1)
+        self.codes, self.sizes = codes, np.array([len(c) for c in codes])
+
+    def fewest(self, item: np.ndarray, text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """For each pair the least edits between ``item`` and any part of text[begin:end], in code points."""
+        best = self.sizes[item].copy()
+        order = np.lexsort([end - begin, self.sizes[item]])
+        for rows in np.split(order, np.arange(PAIRS_AT_ONCE, len(order), PAIRS_AT_ONCE)):
+            if len(rows):
+                best[rows] = self._fewest(item[rows], text, begin[rows], end[rows])
+        return best
+
+    def _fewest(self, item: np.ndarray, text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        one, last = np.uint64(1), np.uint64(63)
+        some, own = np.unique(item, return_inverse=True)
+        width = int(self.sizes[some].max() + 63) // 64
+        kinds, place = np.unique(np.concatenate([self.kind[self.codes[i]] for i in some]), return_inverse=True)
+        among = np.zeros(int(self.kind.max()) + 1, np.int64)
+        among[kinds] = np.arange(1, len(kinds) + 1)
+        masks = np.zeros((width, len(some), len(kinds) + 1), np.uint64)
+        of = np.repeat(np.arange(len(some)), self.sizes[some])
+        at = np.concatenate([np.arange(n) for n in self.sizes[some]])
+        np.bitwise_or.at(masks, (at // 64, of, place + 1), one << (at % 64).astype(np.uint64))
+        masks = masks.reshape(width, -1)
+        size = self.sizes[item]
+        top, shift = (size - 1) // 64, ((size - 1) % 64).astype(np.uint64)
+        up, down = np.full((width, len(item)), ~np.uint64(0)), np.zeros((width, len(item)), np.uint64)
+        edits, best, base = size.copy(), size.copy(), own * (len(kinds) + 1)
+        for step in range(int((end - begin).max())):
+            here = begin + step
+            inside = here < end
+            sign = base + among[self.kind[text[np.minimum(here, len(text) - 1)]]]
+            carry = rise = fall = np.zeros(len(item), np.uint64)
+            for w in range(width):
+                same, u, d = masks[w][sign], up[w], down[w]
+                both = same & u
+                part = both + u
+                total = part + carry
+                carry = ((part < u) | (total < part)).astype(np.uint64)
+                diagonal = (total ^ u) | same | d
+                right, left = d | ~(diagonal | u), u & diagonal
+                ends = top == w
+                edits += ends * (((right >> shift) & one).astype(np.int64) - ((left >> shift) & one).astype(np.int64))
+                right, rise = right << one | rise, right >> last
+                left, fall = left << one | fall, left >> last
+                up[w], down[w] = left | ~(diagonal | right), right & diagonal
+            best = np.where(inside, np.minimum(best, edits), best)
+        return best
+
+
 @dataclass
 class Items:
     ids: list
@@ -239,23 +302,24 @@ def _search(items: Items, similarity: float, recall: float):
     item_kind = pa.array(items.ids).type
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = WalkIndex(items.texts, similarity, recall)
+        index, tables = WalkIndex(items.texts, similarity, recall), EditTables(items.texts)
+        sizes = np.array([len(t) for t in texts])
+        slack = (sizes * (1 - similarity)).astype(np.int64) + sizes // 8 + 8
         for batch in batches:
             rows, names, edits, likeness = [], [], [], []
             for start, _, data, offsets in slabs(pc.utf8_lower(batch.column("text"))):
                 data, offsets = single_spaced(data, offsets)
                 near = index.candidates(data)
                 owner = np.searchsorted(offsets, near[:, 2], "right") - 1
+                item, place = near[:, 0], near[:, 1]
+                begin, end = np.maximum(offsets[owner], place - slack[item]), np.minimum(offsets[owner + 1], place + sizes[item] + slack[item])
+                points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                text = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+                found = tables.fewest(item, text, points[begin], points[np.maximum(begin, end)])
                 best: dict[tuple[int, int], int] = {}
-                for (item, place, _), doc in zip(near.tolist(), owner.tolist()):
-                    size, length = len(texts[item]), len(items.texts[item])
-                    slack = int(size * (1 - similarity)) + size // 8 + 8
-                    a, b = max(offsets[doc], place - slack), min(offsets[doc + 1], place + size + slack)
-                    if b - a < size * similarity or best.get((doc, item)) == 0:
-                        continue
-                    found = fewest_edits(items.texts[item], " ".join(data[a:b].tobytes().decode("utf-8", "replace").split()))
-                    if found <= (1 - similarity) * length + 1e-9:
-                        best[doc, item] = min(found, best.get((doc, item), found))
+                for k in np.flatnonzero(found <= (1 - similarity) * tables.sizes[item] + 1e-9).tolist():
+                    pair = int(owner[k]), int(item[k])
+                    best[pair] = min(int(found[k]), best.get(pair, int(found[k])))
                 for (doc, item), n in sorted(best.items()):
                     rows.append(start + doc)
                     names.append(items.ids[item])

@@ -86,6 +86,16 @@ def test_fewest_edits_equal_the_full_table():
         assert decontamination.fewest_edits(item, text) == plain_edits(item, text)
 
 
+def test_edit_tables_filled_together_equal_single_ones():
+    pick = random.Random(15)
+    items = ["".join(pick.choice("abñ") for _ in range(n)) for n in (1, 5, 63, 64, 65, 128, 200)]
+    text = "".join(pick.choice("abñx") for _ in range(400)) + items[-1] + items[3]
+    rows = [(k % 7, *sorted(pick.sample(range(len(text) + 1), 2))) for k in range(200)]
+    item, begin, end = np.array(rows).T
+    got = decontamination.EditTables(items).fewest(item, np.frombuffer(text.encode("utf-32-le"), np.uint32), begin, end)
+    assert got.tolist() == [decontamination.fewest_edits(items[k], text[a:b]) for k, a, b in rows]
+
+
 def test_edited_leaks_are_found_and_clean_texts_left_alone(spark, odd):
     pick = random.Random(5)
     items, around = texts(20, 40, 6), texts(40, 200, 7)
