@@ -134,15 +134,18 @@ def prefix_counts(rows: DataFrame, window: int) -> dict[int, np.ndarray]:
 
 
 PIECE = "group long, keys binary, gaps binary, ids binary, prints binary, firsts binary"
+FOUND = pa.schema([("slab", pa.int64()), ("ids", pa.binary()), ("prints", pa.binary()), ("starts", pa.binary())])
 MARKS = pa.schema([("id", pa.int64()), ("print", pa.int32()), ("starts", pa.binary())])
 
 
-def marks(ids: np.ndarray, prints: np.ndarray, firsts: np.ndarray, places: np.ndarray) -> tuple[list, list, list]:
-    """Per text the starts (in words) of the suffixes at ``places``, which ascend."""
-    text = np.searchsorted(firsts, places, "right") - 1
-    edges = np.flatnonzero(np.diff(text, prepend=-1))
-    starts = np.split((places - firsts[text]).astype(np.int32), edges[1:]) if len(places) else []
-    return ids[text[edges]].tolist(), prints[text[edges]].tolist(), [s.tobytes() for s in starts]
+def by_text(group: pa.Table) -> pa.Table:
+    """Put what all groups found in a task's texts together: one row per text."""
+    ids, prints, starts = (np.frombuffer(b"".join(group[c].to_pylist()), t) for c, t in (("ids", np.int64), ("prints", np.int32), ("starts", np.int32)))
+    order = np.lexsort([starts, prints, ids])
+    ids, prints, starts = ids[order], prints[order], starts[order]
+    edges = np.flatnonzero((np.diff(ids, prepend=~ids[:1]) != 0) | (np.diff(prints, prepend=~prints[:1]) != 0))
+    parts = [s.tobytes() for s in np.split(starts, edges[1:])] if len(edges) else []
+    return pa.table([pa.array(c, t) for c, t in zip((ids[edges], prints[edges], parts), MARKS.types)], schema=MARKS)
 
 
 def repeated_windows(docs: DataFrame, window: int, most: int) -> DataFrame:
@@ -191,11 +194,16 @@ def repeated_windows(docs: DataFrame, window: int, most: int) -> DataFrame:
             keys = np.zeros((sum(len(p[3]) for p in pieces), 8), np.uint8)
             keys[:, :7] = np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint8).reshape(-1, 7)
             later = np.split(beyond_first(keys.view(np.uint64)[:, 0], np.concatenate([p[0][np.searchsorted(p[2], p[3], "right") - 1] for p in pieces])), np.cumsum([len(p[3]) for p in pieces])[:-1])
-        found = [marks(*p[:3], p[3][mask]) for p, mask in zip(pieces, later)]
-        return pa.table([pa.array([x for f in found for x in f[k]], MARKS.types[k]) for k in range(3)], schema=MARKS)
+        rows = []
+        for (ids, prints, firsts, places), mask in zip(pieces, later):
+            places = places[mask]
+            text = np.searchsorted(firsts, places, "right") - 1
+            rows.append((int(ids[0]), ids[text].tobytes(), prints[text].tobytes(), (places - firsts[text]).astype(np.int32).tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), FOUND.types)], schema=FOUND)
 
     pieces = docs.where("id IS NOT NULL").mapInArrow(send, PIECE)
-    return pieces.groupBy("group").applyInArrow(search, "id long, print int, starts binary")
+    found = pieces.groupBy("group").applyInArrow(search, "slab long, ids binary, prints binary, starts binary")
+    return found.where(F.length("ids") > 0).groupBy("slab").applyInArrow(by_text, "id long, print int, starts binary")
 
 
 def beyond_first(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -239,7 +247,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, group_suffixes: int =
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("print"), F.col(text_col).alias("text"))
     found = written(repeated_windows(rows, window, group_suffixes), "repeated-windows")
-    starts = found.groupBy("id", "print").agg(F.collect_list("starts").alias("starts"))
+    starts = found.groupBy("id", "print").agg(F.collect_set("starts").alias("starts"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
