@@ -30,7 +30,7 @@ def latest_per_station_hour(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*HOUR_KEY).agg(*latest, F.max("ingested_at").alias("ingested_at"))
 
 
-def landed_as_store_rows(scanned: DataFrame) -> DataFrame:
+def landed_as_store_rows(scanned: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Scanned landed lines in the store's layout.
 
     ``scanned`` comes from ``weather_line_scan(lines, keep_landed_at=True,
@@ -38,7 +38,7 @@ def landed_as_store_rows(scanned: DataFrame) -> DataFrame:
     and an unreadable one is null, as in the store. usaf and wban are the
     station's parts before and after its first hyphen (wban empty without
     one), and ingested_at is the landing time.
-    Keeps file_name and line_no.
+    The columns ``keep`` stay.
     """
     station = F.col("station")
     hyphen = F.instr(station, "-")
@@ -51,8 +51,7 @@ def landed_as_store_rows(scanned: DataFrame) -> DataFrame:
         "hour",
         *MEASURES,
         F.col("landed_at").alias("ingested_at"),
-        "file_name",
-        "line_no",
+        *keep,
     )
 
 

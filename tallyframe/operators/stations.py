@@ -7,6 +7,8 @@ follow hold one row per station-hour at most, and only the columns they need.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ CALM_HOURS = 6
 LONGEST_GAP_HOURS = 6
 SECTOR_DEGREES = 30
 TRACE = -1
+TENDENCY_HOURS = 3
+EULER_GAMMA = 0.5772156649
 
 
 def latest_readings(observations: DataFrame, measure: str) -> DataFrame:
@@ -29,22 +33,22 @@ def latest_readings(observations: DataFrame, measure: str) -> DataFrame:
     return observations.groupBy(*STATION_KEY, hour).agg(last.alias(measure))
 
 
-def gale_episodes(observations: DataFrame, gale: int = GALE_TENTHS, calm_hours: int = CALM_HOURS) -> DataFrame:
-    """Runs of gale hours at a station, each at most ``calm_hours`` after the one before.
+def gale_hours(hours: DataFrame, gale: int = GALE_TENTHS, calm_hours: int = CALM_HOURS) -> DataFrame:
+    """The gale hours among a station's latest wind readings, with the number of their ``episode``.
 
-    Complete observations with a real date count; weaker or missing hours in
-    between don't end an episode. Columns: usaf, wban, started_at, ended_at,
-    gale_hours, max_wind_ms, level.
+    An episode goes on as long as each gale hour is at most ``calm_hours`` after the one before.
     """
-    hours = latest_readings(observations.where(is_valid_hour() & is_complete()), "wind_speed")
     in_order = Window.partitionBy(*STATION_KEY).orderBy("at")
     begins = F.coalesce(F.col("at") - F.lag("at").over(in_order) > calm_hours, F.lit(True))
+    gales = hours.where(F.col("wind_speed") >= gale).withColumn("begins", begins.cast("int"))
+    return gales.withColumn("episode", F.sum("begins").over(in_order)).drop("begins")
+
+
+def described_gales(hours: DataFrame) -> DataFrame:
+    """One row per episode of numbered gale hours."""
     strongest = F.max("wind_speed") / 10
     return (
-        hours.where(F.col("wind_speed") >= gale)
-        .withColumn("begins", begins.cast("int"))
-        .withColumn("episode", F.sum("begins").over(in_order))
-        .groupBy(*STATION_KEY, "episode")
+        hours.groupBy(*STATION_KEY, "episode")
         .agg(
             F.timestamp_seconds(F.min("at") * 3600).alias("started_at"),
             F.timestamp_seconds(F.max("at") * 3600).alias("ended_at"),
@@ -56,6 +60,64 @@ def gale_episodes(observations: DataFrame, gale: int = GALE_TENTHS, calm_hours:
     )
 
 
+def complete_wind_hours(observations: DataFrame) -> DataFrame:
+    """Per station and hour the wind speed of the latest complete observation with a real date."""
+    return latest_readings(observations.where(is_valid_hour() & is_complete()), "wind_speed")
+
+
+def gale_episodes(observations: DataFrame, gale: int = GALE_TENTHS, calm_hours: int = CALM_HOURS) -> DataFrame:
+    """Runs of gale hours at a station, each at most ``calm_hours`` after the one before.
+
+    Complete observations with a real date count; weaker or missing hours in
+    between don't end an episode. Columns: usaf, wban, started_at, ended_at,
+    gale_hours, max_wind_ms, level.
+    """
+    return described_gales(gale_hours(complete_wind_hours(observations), gale, calm_hours))
+
+
+def pressure_tendency(observations: DataFrame, hours_back: int = TENDENCY_HOURS, tolerance: int = 1) -> DataFrame:
+    """Each pressure reading with its change over the ``hours_back`` hours before.
+
+    It is compared with the station's reading nearest to that moment, at most
+    ``tolerance`` hours from it; of two equally near ones the earlier counts.
+    Without one, compared_at and change_hpa are null. Columns: usaf, wban,
+    observed_at, pressure_hpa, compared_at, change_hpa.
+    """
+    readings = latest_readings(observations.where(is_valid_hour() & ~is_missing("pressure")), "pressure")
+    by_hour = Window.partitionBy(*STATION_KEY).orderBy("at")
+    nearest_first = sorted(range(hours_back - tolerance, hours_back + tolerance + 1), key=lambda k: (abs(k - hours_back), -k))
+    earlier = F.coalesce(*[F.max(F.struct("at", "pressure")).over(by_hour.rangeBetween(-k, -k)) for k in nearest_first])
+    now = F.col("pressure") / 10
+    return readings.withColumn("earlier", earlier).select(
+        *STATION_KEY,
+        F.timestamp_seconds(F.col("at") * 3600).alias("observed_at"),
+        now.alias("pressure_hpa"),
+        F.timestamp_seconds(F.col("earlier.at") * 3600).alias("compared_at"),
+        (now - F.col("earlier.pressure") / 10).alias("change_hpa"),
+    )
+
+
+def wind_return_levels(observations: DataFrame, years: tuple[int, ...] = (10, 50, 100)) -> DataFrame:
+    """Wind speeds that a station reaches once in so many years on average.
+
+    A Gumbel distribution is fitted to the strongest wind of each calendar
+    year by L-moments, over complete observations, the latest per hour. With
+    one year the levels are null. Columns: usaf, wban, hours, years,
+    max_wind_ms and a column wind_<T>y_ms for each T of ``years``.
+    """
+    date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("at") / 24).cast("int"))
+    yearly = complete_wind_hours(observations).groupBy(*STATION_KEY, F.year(date).alias("year")).agg(F.max("wind_speed").cast("long").alias("top"), F.count("*").alias("hours"))
+    place = F.row_number().over(Window.partitionBy(*STATION_KEY).orderBy("top")) - 1
+    sums = yearly.withColumn("place", place).groupBy(*STATION_KEY).agg(
+        F.sum("hours").alias("hours"), F.count("*").alias("years"), F.max("top").alias("top"), F.sum("top").alias("total"), F.sum(F.col("place") * F.col("top")).alias("weighted")
+    )
+    n = F.col("years")
+    spread = F.when(n > 1, (2 * F.col("weighted") - (n - 1) * F.col("total")) / (n * (n - 1)) / 10 / math.log(2))
+    middle = F.col("total") / n / 10 - EULER_GAMMA * spread
+    levels = [(middle - spread * math.log(-math.log(1 - 1 / t))).alias(f"wind_{t}y_ms") for t in years]
+    return sums.select(*STATION_KEY, "hours", "years", (F.col("top") / 10).alias("max_wind_ms"), *levels)
+
+
 def hourly_temperature_series(observations: DataFrame, longest_gap: int = LONGEST_GAP_HOURS) -> DataFrame:
     """One temperature per station and hour, short gaps filled on a straight line.
 

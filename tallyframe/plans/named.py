@@ -40,6 +40,10 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hourly_temperature_series": stations.hourly_temperature_series_job,
     "station_wind_rose": stations.station_wind_rose_job,
     "station_monthly_precipitation": stations.station_monthly_precipitation_job,
+    "pressure_tendency": stations.pressure_tendency_job,
+    "wind_return_levels": stations.wind_return_levels_job,
+    "regional_storms": stations.regional_storms_job,
+    "station_break_points": stations.station_break_points_job,
     "approx_wind_quantiles": weather.approx_wind_quantiles_job,
     "approx_distinct_stations_per_day": weather.approx_distinct_stations_per_day_job,
     "weather_well_formed": lines.weather_well_formed_job,
@@ -86,6 +90,7 @@ TARGET_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "climate_table_refresh": climate.climate_table_refresh,
     "incremental_observation_load": incremental.incremental_observation_load,
     "score_ingest": incremental.score_ingest,
+    "reporting_stations_by_period": stations.reporting_stations_by_period,
     "weather_reports_from_text": text_reports.weather_reports_from_text,
     "score_reports_from_text": text_reports.score_reports_from_text,
     "level_days_from_report": text_reports.level_days_from_report,
@@ -96,6 +101,9 @@ TARGET_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "late_observation_quarantine": streams.late_observation_quarantine,
     "streaming_station_hour_dedup": streams.streaming_station_hour_dedup,
     "streaming_observation_ingest": streams.streaming_observation_ingest,
+    "streaming_gale_episodes": streams.streaming_gale_episodes,
+    "streaming_silent_stations": streams.streaming_silent_stations,
+    "streaming_line_matches": streams.streaming_line_matches,
 }
 
 

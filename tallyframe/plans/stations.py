@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators import stations
+from tallyframe.operators import break_points, stations, storms
+from tallyframe.operators.weather import station_monthly_temperature
 from tallyframe.plans.sql_parts import COMPLETE, OBS_EPOCH_S, VALID_HOUR, wind_level
 from tallyframe.plans.weather import hourly
+from tallyframe.session import fresh_dir
+from tallyframe.sources import station_sketches
 
 
 def gale_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +32,37 @@ def station_monthly_precipitation_job(spark: SparkSession, tables_dir: str) -> D
     return stations.station_monthly_precipitation(hourly(spark, tables_dir))
 
 
+def pressure_tendency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pressure reading with its change over the three hours before."""
+    return stations.pressure_tendency(hourly(spark, tables_dir))
+
+
+def wind_return_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station the wind speeds reached once in 10, 50 and 100 years on average."""
+    return stations.wind_return_levels(hourly(spark, tables_dir))
+
+
+def regional_storms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gales of a region's stations that overlap in time, joined into storms."""
+    return storms.regional_storms(stations.gale_episodes(hourly(spark, tables_dir)))
+
+
+def station_break_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a station's temperature level may have shifted, with the size and strength of the shift."""
+    return break_points.station_break_points(station_monthly_temperature(hourly(spark, tables_dir)))
+
+
+def reporting_stations_by_period(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Estimated number of stations that reported in each month and year, from stored daily summaries.
+
+    The observations are merged into the summaries under ``store_dir``; without
+    one, a new store in the scratch folder is filled.
+    """
+    store_dir = store_dir or fresh_dir(spark, "station_summaries")
+    station_sketches.add_observations(hourly(spark, tables_dir), store_dir)
+    return station_sketches.reporting_stations(spark, store_dir)
+
+
 # Reference SQL (DuckDB, tables as views) stating what each job returns ---------
 
 
@@ -71,3 +105,37 @@ WITH readings AS (
 SELECT usaf, wban, CAST(year(began) AS INTEGER) AS year, CAST(month(began) AS INTEGER) AS month, count(*) AS readings,
   count(*) FILTER (WHERE precip_6h = -1) AS traces, sum(greatest(precip_6h, 0)) / 10 AS total_mm
 FROM readings GROUP BY ALL"""
+
+PRESSURE_TENDENCY_SQL = f"""
+WITH readings AS ({_latest("pressure", "pressure <> -9999")}),
+pairs AS (
+  SELECT a.*, b.hour_no AS then_no, b.pressure AS then_pressure FROM readings a
+  LEFT JOIN readings b ON a.usaf = b.usaf AND a.wban = b.wban AND a.hour_no - b.hour_no BETWEEN 2 AND 4
+  QUALIFY row_number() OVER (PARTITION BY a.usaf, a.wban, a.hour_no ORDER BY abs(a.hour_no - b.hour_no - 3), b.hour_no) = 1)
+SELECT usaf, wban, to_timestamp(hour_no * 3600) AS observed_at, pressure / 10 AS pressure_hpa,
+  to_timestamp(then_no * 3600) AS compared_at, pressure / 10 - then_pressure / 10 AS change_hpa
+FROM pairs"""
+
+WIND_RETURN_LEVELS_SQL = f"""
+WITH yearly AS (
+  SELECT usaf, wban, year(to_timestamp(hour_no * 3600)) AS year, count(*) AS hours, max(wind_speed) / 10 AS x
+  FROM ({_latest("wind_speed", COMPLETE)}) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY usaf, wban ORDER BY x) AS i, count(*) OVER (PARTITION BY usaf, wban) AS n FROM yearly),
+fitted AS (
+  SELECT usaf, wban, CAST(sum(hours) AS BIGINT) AS hours, count(*) AS years, max(x) AS max_wind_ms, avg(x) AS l1,
+    CASE WHEN count(*) > 1 THEN (2 * sum((i - 1) * x / (n * (n - 1))) - avg(x)) / ln(2) END AS s
+  FROM ranked GROUP BY usaf, wban)
+SELECT usaf, wban, hours, years, max_wind_ms, l1 - 0.5772156649 * s - s * ln(-ln(0.9)) AS wind_10y_ms,
+  l1 - 0.5772156649 * s - s * ln(-ln(0.98)) AS wind_50y_ms, l1 - 0.5772156649 * s - s * ln(-ln(0.99)) AS wind_100y_ms
+FROM fitted"""
+
+REGIONAL_STORMS_SQL = f"""
+WITH gales AS (SELECT *, CASE WHEN usaf = '999999' THEN wban ELSE substr(usaf, 1, 2) END AS region FROM ({GALE_EPISODES_SQL})),
+begun AS (
+  SELECT *, started_at <= max(ended_at) OVER (
+    PARTITION BY region ORDER BY started_at, ended_at, usaf, wban ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS goes_on FROM gales),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY region ORDER BY started_at, ended_at, usaf, wban) AS storm FROM begun)
+SELECT region, min(started_at) AS started_at, max(ended_at) AS ended_at, count(*) AS gales,
+  count(DISTINCT (usaf, wban)) AS stations, max(max_wind_ms) AS max_wind_ms
+FROM numbered GROUP BY region, storm"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.streaming import lines, observations
+from tallyframe.streaming import alerts, lines, matches, observations
 
 
 def streaming_monthly_temperature(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -49,3 +49,18 @@ def streaming_observation_ingest(spark: SparkSession, landing_dir: str, output_d
     return lines.ingest_line_stream(
         spark, landing_dir, f"{output_dir}/result", f"{output_dir}/rejected", f"{output_dir}/checkpoint"
     )
+
+
+def streaming_gale_episodes(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Gale episodes, each once, as soon as no later observation can change it."""
+    return alerts.ended_gales(spark, landing_dir, f"{output_dir}/result", f"{output_dir}/checkpoint")
+
+
+def streaming_silent_stations(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Alerts for stations that sent nothing for a day, completed when they are back."""
+    return alerts.silent_stations(spark, landing_dir, f"{output_dir}/result", f"{output_dir}/checkpoint")
+
+
+def streaming_line_matches(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Landed lines matched with observations; they land in ``lines`` and ``observations`` of the landing folder."""
+    return matches.line_matches(spark, f"{landing_dir}/lines", f"{landing_dir}/observations", f"{output_dir}/result", f"{output_dir}/checkpoint")

@@ -19,10 +19,13 @@ from tallyframe.sources.lines import distinct_lines, materialize
 FIELD_COUNT = 12
 
 
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    trimmed = materialize(lines, "text", rtrim_ws(F.col("line")))
+    return materialize(trimmed, "tokens", split_ws(F.col("text")))
+
+
 def _tokenized(lines: DataFrame, extra: list[str]) -> DataFrame:
-    base = distinct_lines(lines, extra)
-    base = materialize(base, "text", rtrim_ws(F.col("line")))
-    return materialize(base, "tokens", split_ws(F.col("text")))
+    return _with_tokens(distinct_lines(lines, extra))
 
 
 def _reason():
@@ -88,6 +91,15 @@ def weather_line_scan(
     return _typed(classify_weather_lines(lines, extra), keep_missing_code)
 
 
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """Every row that the line scan can read, typed, with its text and landing time; -9999 stays.
+
+    Rows are taken one by one, so another text of the same line is a row of
+    its own. That also suits streams.
+    """
+    return _typed(_with_tokens(lines).withColumn("reason", _reason()), keep_missing_code=True, keep=("line",))
+
+
 def observation_quarantine(lines: DataFrame) -> DataFrame:
     """Every rejected line with its landing time, original text and reason."""
     classified = classify_weather_lines(lines, ["landed_at"])

@@ -40,7 +40,8 @@ def observation_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     return reader.parquet(landing_dir).select(*ISD_HOURLY.fieldNames())
 
 
-def _start(df: DataFrame, name: str, mode: str, checkpoint_dir: str, sink):
+def start_batches(df: DataFrame, name: str, mode: str, checkpoint_dir: str, sink):
+    """Start a run that hands each batch of what has landed to ``sink``."""
     return (
         df.writeStream.queryName(query_name(name))
         .outputMode(mode)
@@ -68,7 +69,7 @@ def _running_sums(stream: DataFrame, keys: list[str], measure: str) -> DataFrame
 
 def _run_running_mean(spark, landing_dir, output_dir, checkpoint_dir, keys, measure, name, files_per_batch):
     stream = observation_stream(spark, landing_dir, files_per_batch)
-    query = _start(_running_sums(stream, keys, measure), name, "update", checkpoint_dir, batch_logger(output_dir))
+    query = start_batches(_running_sums(stream, keys, measure), name, "update", checkpoint_dir, batch_logger(output_dir))
     run_available(query)
 
 
@@ -139,7 +140,7 @@ def running_wind_level_days(
         full = every.join(counts, "level", "left").select("level", F.coalesce("days", F.lit(0)).alias("days"))
         full.write.mode("overwrite").parquet(f"{levels_log}/batch_id={batch_id}")
 
-    run_available(_start(daily, "wind_level_days", "complete", checkpoint_dir, snapshot))
+    run_available(start_batches(daily, "wind_level_days", "complete", checkpoint_dir, snapshot))
     return read_wind_level_days(spark, output_dir)
 
 
@@ -197,8 +198,8 @@ def daily_wind_with_lateness(
         .select(F.col("window.start").alias("event_day"), "year", "month", "day", "observations", "total", "last_arrival")
     )
     late_rows = stream.where(late).select(*ISD_HOURLY.fieldNames())
-    q_late = _start(late_rows, "late_observations", "append", f"{checkpoint_dir}/late", batch_logger(quarantine_dir))
-    q_main = _start(on_time, "daily_wind_with_lateness", "update", f"{checkpoint_dir}/daily", batch_logger(output_dir))
+    q_late = start_batches(late_rows, "late_observations", "append", f"{checkpoint_dir}/late", batch_logger(quarantine_dir))
+    q_main = start_batches(on_time, "daily_wind_with_lateness", "update", f"{checkpoint_dir}/daily", batch_logger(output_dir))
     run_available(q_main)
     run_available(q_late)
     return read_daily_wind_with_lateness(spark, output_dir)
@@ -258,5 +259,5 @@ def station_hour_upserts(
         months = hourly_store.months_of(logged.where(F.col(BATCH_COLUMN) == batch_id))
         hourly_store.rebuild_months(session, logged, table_dir, months)
 
-    run_available(_start(stream, "station_hour_upserts", "append", checkpoint_dir, upsert))
+    run_available(start_batches(stream, "station_hour_upserts", "append", checkpoint_dir, upsert))
     return hourly_store.stored_observations(spark, table_dir)

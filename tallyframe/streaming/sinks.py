@@ -35,15 +35,20 @@ def batch_logger(path: str) -> Callable[[DataFrame, int], None]:
     return log
 
 
-def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All logged rows with their ``batch_id`` column; empty before the first batch."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The stored table, or one without rows before the first write."""
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All logged rows with their ``batch_id`` column; empty before the first batch."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return stored_or_empty(spark, path, T.StructType([*fields.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
