@@ -17,30 +17,40 @@ from tallyframe.llm.batches import only, slabs
 from tallyframe.llm.tables import table
 
 SIMILARITY = 0.8
-RECALL = 0.99
-STEPS = 36
-SAMPLED = 14
+#: Share of copies with as many edits as allowed that the search is set up to find at least.
+RECALL = 0.95
+STEPS = 20
+#: Walks that pass fewer letters than this tell too little; items are not known by them.
+LEAST_READ = 8
+SAMPLED = 15
 #: Sampled steps after which windows that can no longer match are dropped.
-SIEVES = (4, 6, 9, 14)
+SIEVES = (4, 6, 9, 15)
 SIEVE_BITS = 20
 BLOCK_BYTES = 4 << 20
 #: Items with fewer windows than this are found by their pieces instead.
 LEAST_WINDOWS = 8
-HEAD_BITS = 18
+#: Most embeddings, for items with few windows.
+MOST_WALKS = 64
+WALKS_A_CHANCE = 9
 SEED = 7
 #: Pairs of item and place whose edit tables are filled together.
 PAIRS_AT_ONCE = 4096
 
 
-def repetitions(recall: float, edit_rate: float, windows: int) -> int:
-    """Embeddings needed so that a copy with ``edit_rate`` edits is missed with at most 1 - ``recall``.
+def repetitions(recall: float, edit_rate: float, windows: np.ndarray) -> np.ndarray:
+    """Embeddings that items with so many ``windows`` need to be found with probability ``recall``.
 
-    A walk reads a character every second step on average. A copied item meets
-    the index through ``windows`` windows; as neighbours overlap, half of them
-    count.
+    A walk reads a character every second step on average, so it is not
+    disturbed with probability (1 - edit_rate) ** (STEPS / 2). Walks from one
+    window share most of their characters: as measured, ``WALKS_A_CHANCE`` more
+    of them are worth one more chance. A copy is missed if fewer than two of its
+    windows match.
     """
     hit = min((1 - edit_rate) ** (STEPS / 2), 1 - 1e-9)
-    return max(1, math.ceil(math.log(max(1 - recall, 1e-9)) / (windows / 2 * math.log(1 - hit))))
+    walks = np.arange(1, MOST_WALKS + 1)
+    matches = np.multiply.outer(windows, 1 - (1 - hit) ** (1 + (walks - 1) / WALKS_A_CHANCE))
+    found = 1 - np.exp(-matches) * (1 + matches)
+    return np.where((found >= recall).any(axis=-1), (found >= recall).argmax(axis=-1) + 1, MOST_WALKS)
 
 
 def window_starts(data: np.ndarray) -> np.ndarray:
@@ -57,13 +67,6 @@ def single_spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return only(data, offsets, ~(blank & np.concatenate([[False], blank[:-1]])))
 
 
-def heads(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A number for the first four bytes of each window."""
-    text = np.concatenate([text, np.full(4, 32, np.uint8)])
-    first = sum(text[starts + k].astype(np.uint32) << np.uint32(8 * k) for k in range(4))
-    return (first * np.uint32(0x9E3779B1)) >> np.uint32(32 - HEAD_BITS)
-
-
 def pieces_of(items: list[tuple[int, str]], similarity: float) -> ahocorasick.Automaton:
     """Finds the pieces of items in bytes read as Latin-1; each has its items and where in them it ends."""
     owners: dict[str, list[tuple[int, int]]] = {}
@@ -84,59 +87,66 @@ def pieces_of(items: list[tuple[int, str]], similarity: float) -> ahocorasick.Au
 class WalkIndex:
     """Embeds windows of text by random walks and looks them up among the items' windows.
 
-    A walk stays on a character or steps to the next, as a random table says
-    for each step and character. After an edit two walks soon meet again, so a
+    A walk stays on a character or steps to the next, as a random hash function
+    of each step says for the character. After an edit two walks soon meet again, so a
     small edit distance becomes a small Hamming distance between the visited
     characters. Each repetition compares a random sample of the steps. Windows
-    begin at words; of the documents' windows only those walk whose first
-    letters begin some window of an item. Items too short for that are cut into
-    one piece more than the edits they may have, so one piece is always intact.
+    begin at words and are short, so that some stay intact between edits; an
+    item is a candidate where two of its windows match at about the same place.
+    Items too short for that are cut into one piece more than the edits they
+    may have, so one piece is always intact.
     """
 
     def __init__(self, texts: list[str], similarity: float, recall: float):
         random = np.random.default_rng(SEED)
         items = [t.encode("utf-8", "replace") for t in texts]
-        text = np.frombuffer(b" ".join(items) + b" ", np.uint8)
+        text = np.frombuffer(b" ".join(items) + b" " * STEPS, np.uint8)
         begins = np.cumsum([0] + [len(i) + 1 for i in items])
         self.grain, starts = np.array([max(1, len(i) // 8) for i in items]), window_starts(text)
-        self.item = np.searchsorted(begins, starts, "right") - 1
-        inside = starts + STEPS // 2 < begins[self.item + 1]
-        windows = np.bincount(self.item[inside], minlength=len(items))
+        item = np.searchsorted(begins, starts, "right") - 1
+        inside = starts + STEPS // 2 < begins[item + 1]
+        windows = np.bincount(item[inside], minlength=len(items))
         walked = windows >= LEAST_WINDOWS
         self.pieces = pieces_of([(k, texts[k]) for k in np.flatnonzero(~walked).tolist()], similarity)
-        kept = inside & walked[self.item]
-        starts, self.item = starts[kept], self.item[kept]
-        count = repetitions(recall, 1 - similarity, int(windows[walked].min())) if walked.any() else 0
-        self.heads = np.zeros(1 << HEAD_BITS, bool)
-        self.heads[heads(text, starts)] = True
-        self.offset = starts - begins[self.item]
-        self.moves = random.integers(0, 2, (count, STEPS, 256), dtype=np.int32)
+        needed = np.where(walked, repetitions(recall, 1 - similarity, windows), 0)
+        count = int(needed.max(initial=0))
+        self.moves = random.integers(0, 128, (count, STEPS, 2), dtype=np.uint8) * np.uint8(2) + np.uint8(1)
         self.samples = [np.isin(np.arange(STEPS), np.sort(random.choice(STEPS, SAMPLED, replace=False))) for _ in range(count)]
         self.sieves = np.zeros((count, len(SIEVES), 1 << SIEVE_BITS), bool)
-        self.keys = []
+        self.known = []
         for k in range(count):
-            keys, _ = self._walk(k, text, starts, fill=True)
+            own = np.flatnonzero(inside & (needed[item] > k))
+            own = own[self._read(k, text, starts[own]) >= LEAST_READ]
+            keys, _ = self._walk(k, text, starts[own], fill=True)
             order = np.argsort(keys, kind="stable")
-            self.keys.append((keys[order], order))
+            own = own[order]
+            self.known.append((keys[order], item[own], starts[own] - begins[item[own]]))
+
+    def _read(self, k: int, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many letters the walks from ``starts`` pass."""
+        at = starts
+        for factor, shift in self.moves[k]:
+            at = at + ((text[at] * factor + shift) >> np.uint8(7))
+        return at - starts
 
     def _walk(self, k: int, text: np.ndarray, starts: np.ndarray, fill: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        text = np.concatenate([text, np.full(STEPS + 1, 32, np.uint8)])
-        at, keys, seen = starts.astype(np.int32), np.full(len(starts), SEED, np.uint64), 0
-        for step in range(STEPS):
-            chars = text[at]
+        """Keys and starts of the windows; ``text`` goes on for some letters after the last one."""
+        at, keys, seen = starts, np.full(len(starts), SEED, np.uint32), 0
+        for step, (factor, shift) in enumerate(self.moves[k]):
+            chars = text.take(at, mode="clip")
             if self.samples[k][step]:
-                keys = (keys ^ chars) * np.uint64(0x9E3779B97F4A7C15)
+                keys = (keys ^ chars) * np.uint32(0x9E3779B1)
                 seen += 1
                 if seen in SIEVES:
-                    sieve, place = self.sieves[k][SIEVES.index(seen)], keys >> np.uint64(64 - SIEVE_BITS)
+                    sieve, place = self.sieves[k][SIEVES.index(seen)], keys >> np.uint32(32 - SIEVE_BITS)
                     if fill:
                         sieve[place] = True
                     else:
-                        kept = np.flatnonzero(sieve[place])
+                        kept = np.flatnonzero(sieve.take(place, mode="clip"))
                         at, keys, starts, chars = at[kept], keys[kept], starts[kept], chars[kept]
                 if seen == SAMPLED:
                     break
-            at = at + self.moves[k][step][chars]
+            at = at + ((chars * factor + shift) >> np.uint8(7))
         return keys, starts
 
     def _intact(self, text: np.ndarray) -> np.ndarray:
@@ -148,20 +158,27 @@ class WalkIndex:
 
     def candidates(self, text: np.ndarray) -> np.ndarray:
         """Rows (item, place in ``text`` where it would begin, matching window), one per eighth of an item's length."""
-        starts, found = window_starts(text), []
-        starts = starts[self.heads[heads(text, starts)]]
-        for k, (known, order) in enumerate(self.keys):
-            keys, where = self._walk(k, text, starts)
+        starts, found = window_starts(text), [np.zeros((0, 3), np.int64)]
+        padded = np.concatenate([text, np.full(STEPS, 32, np.uint8)])
+        for k, (known, items, offsets) in enumerate(self.known):
+            keys, where = self._walk(k, padded, starts)
             low, high = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
             window = np.repeat(where, high - low)
             rank = np.arange(len(window)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-            match = order[np.repeat(low, high - low) + rank]
-            found.append(np.stack([self.item[match], window - self.offset[match], window], axis=1))
-        found = np.concatenate([*found, self._intact(text)])
+            match = np.repeat(low, high - low) + rank
+            found.append(np.stack([items[match], window - offsets[match], window], axis=1))
+        found = np.concatenate([self._supported(np.concatenate(found)), self._intact(text)])
         grain = self.grain[found[:, 0]]
         _, first = np.unique(np.stack([found[:, 0], found[:, 1] // grain], axis=1), axis=0, return_index=True)
         return found[first]
 
+    def _supported(self, found: np.ndarray) -> np.ndarray:
+        """Matches that have another one of the same item, from another window, at about the same place."""
+        found = found[np.lexsort([found[:, 2], found[:, 1], found[:, 0]])]
+        (item, place, window), grain = found.T, self.grain[found[1:, 0]]
+        near = (np.diff(item) == 0) & (np.diff(place) <= grain) & (np.diff(window) != 0)
+        return found[:-1][near]
+
 
 def fewest_edits(item: str, text: str) -> int:
     """Least number of edits between ``item`` and any part of ``text``.
