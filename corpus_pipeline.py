@@ -18,29 +18,41 @@ from tallyframe.llm.tables import table, written
 KNOWN_SHARE = 0.1
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """A written copy of the rows as (row, doc).
+
+    Stages drop rows by this number, so rows with one doc_id, or none, are told apart.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of all numbered rows but those in ``dropped``."""
+    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those in none of the languages that the corpus teaches."""
-    found = language.identify(docs, language.trained_on(docs))
-    rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("coverage") < KNOWN_SHARE))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = language.identify(rows.select("row", "doc.text"), language.trained_on(docs), id_col="row")
+    return without(rows, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("coverage") < KNOWN_SHARE)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id, nulls last.
 
-    Rows are numbered in a written copy, so of rows with one id, or none, one stays too.
+    Of rows with one id, or none, one stays too.
     """
-    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    rows = numbered(docs)
     order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), F.col("row").alias("row"))
     groups = simhash.near_duplicates(rows.select(order.alias("place"), "doc.text"), id_col="place")
-    more = groups.where("place.row != component_id.row").select("place.row")
-    return rows.join(more, "row", "left_anti").select("doc.*")
+    return without(rows, groups.where("place.row != component_id.row").select("place.row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also with a few edits."""
-    leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = numbered(docs)
+    return without(rows, decontamination.find_leaks(rows.select("row", "doc.text"), table(spark, sf_dir, "benchmark"), id_col="row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
