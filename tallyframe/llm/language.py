@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.batches import slabs, sums
-from tallyframe.llm.tables import bounded_sample, held_out, table, written
+from tallyframe.llm.tables import held_out, sample_of_each, table, written
 
-TRAINING_ROWS = 20_000
+ROWS_PER_LANGUAGE = 5_000
 GRAMS_PER_LANGUAGE = 50_000
 FILTER_BITS = 18
 UNKNOWN = "und"
@@ -127,10 +127,10 @@ def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
     return rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double, coverage double").withColumnRenamed("id", id_col)
 
 
-def trained_on(docs: DataFrame, most_rows: int = TRAINING_ROWS) -> LanguageFilters:
-    """Filters learned from at most about ``most_rows`` labelled documents outside the held-out fifth."""
+def trained_on(docs: DataFrame, most_rows: int = ROWS_PER_LANGUAGE) -> LanguageFilters:
+    """Filters learned from at most about ``most_rows`` labelled documents of each language outside the held-out fifth."""
     labelled = docs.where(~held_out("doc_id") & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    return train(bounded_sample(labelled, "doc_id", most_rows))
+    return train(sample_of_each(labelled, "lang", "doc_id", most_rows))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

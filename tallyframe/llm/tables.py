@@ -42,3 +42,10 @@ def bounded_sample(rows: DataFrame, id_col: str, most_rows: int) -> DataFrame:
     """About ``most_rows`` rows chosen by a hash of their id; all rows if there are fewer."""
     share = min(1.0, most_rows / max(1, rows.count()))
     return rows if share == 1 else rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def sample_of_each(rows: DataFrame, group_col: str, id_col: str, most_rows: int) -> DataFrame:
+    """About ``most_rows`` rows of each group, chosen by a hash of their id; all rows of smaller groups."""
+    sizes = small_side(written(rows.groupBy(F.col(group_col).alias("of")).agg(F.count("*").alias("size")), "group-sizes"))
+    chosen = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) * F.col("size") < F.lit(most_rows << 30)
+    return rows.join(sizes, F.col(group_col) == F.col("of")).where(chosen).drop("of", "size")

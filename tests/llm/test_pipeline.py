@@ -45,3 +45,27 @@ def test_null_and_repeated_ids_are_mixed_like_others(spark):
     counts = {r.doc_id: r["count"] for r in got.groupBy("doc_id").count().collect()}
     assert got.columns == docs.columns
     assert 3 <= counts[None] <= 6 and 4 <= counts[1] <= 8 and sum(counts.values()) <= 10.5
+
+
+def test_rows_are_dropped_one_by_one_where_ids_are_null_or_shared(spark, scratch):
+    pick = random.Random(8)
+    text = lambda n: " ".join(pick.choice(["river", "mountain", "valley", "forest", "meadow", "harbour"]) + "aeiou"[pick.randrange(5)] for _ in range(n))
+    leak, tables = text(30), scratch("leak-tables")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    rows = [(None, f"{text(20)} {leak}", "leak"), (3, leak, "leak"), (3, text(50), "clean"), (None, text(50), "clean"), (4, None, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables)
+    assert sorted((r.doc_id or 0, r.source) for r in got.collect()) == [(0, "clean"), (3, "clean"), (4, "clean")]
+
+    known = [(k, text(60), "en") for k in range(30)]
+    docs = spark.createDataFrame([*known, (1, "12 34", None), (None, text(60), None), (None, "?", None)], "doc_id long, text string, lang string")
+    got = corpus_pipeline.keep_known_languages(spark, docs, tables)
+    assert got.count() == 31 and got.where("doc_id = 1").count() == 1 and got.where("doc_id IS NULL").count() == 1
+
+
+def test_rare_languages_are_learned_from_all_their_rows(spark):
+    from tallyframe.llm.tables import sample_of_each
+
+    rows = spark.range(5000).selectExpr("id AS doc_id", "IF(id < 7, 'rare', 'common') AS lang")
+    sizes = {r.lang: r["count"] for r in sample_of_each(rows, "lang", "doc_id", 100).groupBy("lang").count().collect()}
+    assert sizes["rare"] == 7 and 60 < sizes["common"] < 150
