@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -18,13 +19,13 @@ from tallyframe.llm.tables import table
 
 SIMILARITY = 0.8
 #: Share of copies with as many edits as allowed that the search is set up to find at least.
-RECALL = 0.95
-STEPS = 20
+RECALL = 0.98
+STEPS = 14
 #: Walks that pass fewer letters than this tell too little; items are not known by them.
-LEAST_READ = 8
-SAMPLED = 15
+LEAST_READ = 7
+SAMPLED = 11
 #: Sampled steps after which windows that can no longer match are dropped.
-SIEVES = (4, 6, 9, 15)
+SIEVES = (4, 6, 11)
 SIEVE_BITS = 20
 BLOCK_BYTES = 4 << 20
 #: Items with fewer windows than this are found by their pieces instead.
@@ -32,25 +33,37 @@ LEAST_WINDOWS = 8
 #: Most embeddings, for items with few windows.
 MOST_WALKS = 64
 WALKS_A_CHANCE = 9
+#: Matching windows that make an item a candidate: at least and at most so many.
+LEAST_MATCHES, MOST_MATCHES = 2, 3
 SEED = 7
 #: Pairs of item and place whose edit tables are filled together.
 PAIRS_AT_ONCE = 4096
+#: Candidates that are gathered before edits are counted; those of similar length are handled together.
+GATHERED_PAIRS = 4 * PAIRS_AT_ONCE
 
 
-def repetitions(recall: float, edit_rate: float, windows: np.ndarray) -> np.ndarray:
-    """Embeddings that items with so many ``windows`` need to be found with probability ``recall``.
+def search_plan(recall: float, edit_rate: float, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items with so many ``windows``: how many embeddings to use, and how many windows have to match.
 
     A walk reads a character every second step on average, so it is not
     disturbed with probability (1 - edit_rate) ** (STEPS / 2). Walks from one
     window share most of their characters: as measured, ``WALKS_A_CHANCE`` more
-    of them are worth one more chance. A copy is missed if fewer than two of its
-    windows match.
+    of them are worth one more chance. The number of matching windows is taken
+    to be Poisson distributed. Of a copy with ``edit_rate`` edits, as many match
+    as required with probability ``recall``; the fewest embeddings are used that
+    allow to require ``LEAST_MATCHES``.
     """
     hit = min((1 - edit_rate) ** (STEPS / 2), 1 - 1e-9)
     walks = np.arange(1, MOST_WALKS + 1)
-    matches = np.multiply.outer(windows, 1 - (1 - hit) ** (1 + (walks - 1) / WALKS_A_CHANCE))
-    found = 1 - np.exp(-matches) * (1 + matches)
-    return np.where((found >= recall).any(axis=-1), (found >= recall).argmax(axis=-1) + 1, MOST_WALKS)
+    expected = np.multiply.outer(windows, 1 - (1 - hit) ** (1 + (walks - 1) / WALKS_A_CHANCE))
+    chance, fewer, required = np.exp(-expected), np.zeros(expected.shape), np.zeros(expected.shape, int)
+    for matches in range(1, MOST_MATCHES + 1):
+        fewer = fewer + chance
+        chance = chance * expected / matches
+        required[1 - fewer >= recall] = matches
+    enough = required >= LEAST_MATCHES
+    count = np.where(enough.any(axis=-1), enough.argmax(axis=-1), MOST_WALKS - 1)
+    return count + 1, np.maximum(np.take_along_axis(required, count[:, None], 1)[:, 0], LEAST_MATCHES)
 
 
 def window_starts(data: np.ndarray) -> np.ndarray:
@@ -92,7 +105,7 @@ class WalkIndex:
     small edit distance becomes a small Hamming distance between the visited
     characters. Each repetition compares a random sample of the steps. Windows
     begin at words and are short, so that some stay intact between edits; an
-    item is a candidate where two of its windows match at about the same place.
+    item is a candidate where several of its windows match at about the same place.
     Items too short for that are cut into one piece more than the edits they
     may have, so one piece is always intact.
     """
@@ -108,7 +121,8 @@ class WalkIndex:
         windows = np.bincount(item[inside], minlength=len(items))
         walked = windows >= LEAST_WINDOWS
         self.pieces = pieces_of([(k, texts[k]) for k in np.flatnonzero(~walked).tolist()], similarity)
-        needed = np.where(walked, repetitions(recall, 1 - similarity, windows), 0)
+        needed, self.required = search_plan(recall, 1 - similarity, windows)
+        needed[~walked] = 0
         count = int(needed.max(initial=0))
         self.moves = random.integers(0, 128, (count, STEPS, 2), dtype=np.uint8) * np.uint8(2) + np.uint8(1)
         self.samples = [np.isin(np.arange(STEPS), np.sort(random.choice(STEPS, SAMPLED, replace=False))) for _ in range(count)]
@@ -173,11 +187,18 @@ class WalkIndex:
         return found[first]
 
     def _supported(self, found: np.ndarray) -> np.ndarray:
-        """Matches that have another one of the same item, from another window, at about the same place."""
-        found = found[np.lexsort([found[:, 2], found[:, 1], found[:, 0]])]
-        (item, place, window), grain = found.T, self.grain[found[1:, 0]]
-        near = (np.diff(item) == 0) & (np.diff(place) <= grain) & (np.diff(window) != 0)
-        return found[:-1][near]
+        """Matches from which on enough windows of the same item match at about the same place."""
+        item, place, window = found.T
+        longest = int((window - place).max(initial=0)) + 1
+        length = int(window.max(initial=0)) + longest
+        codes = np.unique((item * length + place + longest) * longest + window - place)
+        where, offset = np.divmod(codes, longest)
+        item, place = np.divmod(where, length)
+        last = np.arange(len(item)) + self.required[item] - 1
+        near = last < len(item)
+        last[~near] = 0
+        near &= (item[last] == item) & (place[last] - place <= self.grain[item])
+        return np.stack([item, place - longest, place - longest + offset], axis=1)[near]
 
 
 def fewest_edits(item: str, text: str) -> int:
@@ -321,9 +342,10 @@ def _search(items: Items, similarity: float, recall: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, tables = WalkIndex(items.texts, similarity, recall), EditTables(items.texts)
         sizes = np.array([len(t) for t in texts])
-        slack = (sizes * (1 - similarity)).astype(np.int64) + sizes // 8 + 8
-        for batch in batches:
-            rows, names, edits, likeness = [], [], [], []
+        slack = (sizes * (1 - similarity)).astype(np.int64) + 8
+
+        def passages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+            """Per slab the candidates: (row, item, length of the passage), and all passages' code points."""
             for start, _, data, offsets in slabs(pc.utf8_lower(batch.column("text"))):
                 data, offsets = single_spaced(data, offsets)
                 near = index.candidates(data)
@@ -331,18 +353,35 @@ def _search(items: Items, similarity: float, recall: float):
                 item, place = near[:, 0], near[:, 1]
                 begin, end = np.maximum(offsets[owner], place - slack[item]), np.minimum(offsets[owner + 1], place + sizes[item] + slack[item])
                 points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                begin, end = points[begin], points[np.maximum(begin, end)]
                 text = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-                found = tables.fewest(item, text, points[begin], points[np.maximum(begin, end)])
-                best: dict[tuple[int, int], int] = {}
-                for k in np.flatnonzero(found <= (1 - similarity) * tables.sizes[item] + 1e-9).tolist():
-                    pair = int(owner[k]), int(item[k])
-                    best[pair] = min(int(found[k]), best.get(pair, int(found[k])))
-                for (doc, item), n in sorted(best.items()):
-                    rows.append(start + doc)
-                    names.append(items.ids[item])
-                    edits.append(n)
-                    likeness.append(1 - n / len(items.texts[item]))
-            yield pa.record_batch([batch.column("id").take(pa.array(rows, pa.int64())), pa.array(names, item_kind), pa.array(edits, pa.int32()), pa.array(likeness, pa.float64())], ["id", "item_id", "edits", "similarity"])
+                lengths = end - begin
+                within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                yield start + owner, item, lengths, text[np.repeat(begin, lengths) + within]
+
+        def matches(waiting: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[int, int, int]]:
+            row, item, lengths, text = map(np.concatenate, zip(*waiting))
+            ends = np.cumsum(lengths)
+            found = tables.fewest(item, text, ends - lengths, ends) if len(text) else tables.sizes[item]
+            close = np.flatnonzero(found <= (1 - similarity) * tables.sizes[item] + 1e-9)
+            yield from zip(row[close].tolist(), item[close].tolist(), found[close].tolist())
+
+        for batch in batches:
+            best: dict[tuple[int, int], int] = {}
+            waiting: list[tuple[np.ndarray, ...]] = []
+            for part in chain(passages(batch), [None]):
+                if part is not None:
+                    waiting.append(part)
+                if waiting and (part is None or sum(len(w[0]) for w in waiting) >= GATHERED_PAIRS):
+                    for row, item, edits in matches(waiting):
+                        best[row, item] = min(edits, best.get((row, item), edits))
+                    waiting = []
+            found = sorted(best.items())
+            rows, which = [row for (row, _), _ in found], [item for (_, item), _ in found]
+            edits = [n for _, n in found]
+            likeness = [1 - n / len(items.texts[item]) for item, n in zip(which, edits)]
+            ids = batch.column("id").take(pa.array(rows, pa.int64()))
+            yield pa.record_batch([ids, pa.array([items.ids[i] for i in which], item_kind), pa.array(edits, pa.int32()), pa.array(likeness, pa.float64())], ["id", "item_id", "edits", "similarity"])
 
     return search
 
