@@ -33,7 +33,9 @@ NOTICES = {
 }
 TAG = "spdx license identifier"
 #: Starts of licence identifiers in tags, longest first, with their labels.
-IDENTIFIERS = {"agpl": "agpl", "apache": "apache", "lgpl": "lgpl", "bsd": "bsd", "cc-by": "cc-by", "gpl": "gpl", "mit": "mit", "mpl": "mpl"}
+IDENTIFIERS = {"agpl": "agpl", "apache": "apache", "lgpl": "lgpl", "bsd": "bsd", "gpl": "gpl", "mit": "mit", "mpl": "mpl"}
+#: Creative Commons terms: non-commercial, no derivatives and share-alike are labels of their own.
+CREATIVE_COMMONS = re.compile(r"cc-by(-(nc|nd|sa))*")
 #: Labels that allow reuse with at most attribution.
 PERMISSIVE = {"mit", "apache", "bsd", "cc-by", "isc", "zlib", "0bsd", "unlicense", "cc0-1.0", "bsl-1.0", "x11", "ncsa", "postgresql", "python-2.0", "psf-2.0", "upl-1.0", "blueoak-1.0.0", "wtfpl", "curl", "libpng-2.0"}
 #: Tag values that name no licence.
@@ -49,6 +51,8 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 def label_of(identifier: str) -> str | None:
     """The licence family of an identifier, or the identifier itself in lower case; None if it names no licence."""
     name = identifier.lower().rstrip(".:+-")
+    if terms := CREATIVE_COMMONS.match(name):
+        return terms[0]
     return next((label for start, label in IDENTIFIERS.items() if name.startswith(start)), None if name in UNSTATED else name or None)
 
 
@@ -116,17 +120,20 @@ def scan_text(text: str) -> tuple[int, list[tuple[int, str]], set[str], set[str]
     words = text.encode("utf-8", "replace").translate(WORD_BYTES).split()
     line = " " + b" ".join(words).decode("utf-8", "replace") + " "
     places, named, labels, free = [], set(), set(), None
+    passed, upto, tagged = 0, 0, False
     for end, phrase in _automaton().iter(line):
         if phrase in NAMED:
-            places.append((line.count(" ", 0, end - len(phrase) - 1), phrase))
+            passed, upto = passed + line.count(" ", upto, end), end
+            places.append((passed - phrase.count(" ") - 1, phrase))
             named.add(NAMED[phrase])
         elif phrase in NOTICES:
             labels.add(NOTICES[phrase])
         else:
-            for tag in TAGGED.findall(text):
-                if (found := evaluate(tag)) is not None:
-                    labels |= found[0]
-                    free = found[1] if free is None else free and found[1]
+            tagged = True
+    for tag in set(TAGGED.findall(text)) if tagged else ():
+        if (found := evaluate(tag)) is not None:
+            labels |= found[0]
+            free = found[1] if free is None else free and found[1]
     return len(words), places, named, named | labels, free
 
 

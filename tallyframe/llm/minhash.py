@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.tables import table, written
-
 SHINGLE_WORDS = 5
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 STORED_BITS = 8
 WORDS = r"[^\p{L}\p{N}]+"
+#: Scripts written without blanks between words; each character counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
 
 
 def _let(value: Column, body) -> Column:
@@ -32,9 +32,11 @@ def signature(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     bin without a shingle takes its value from a bin that has one, chosen by a
     hash of the two bins' numbers: alike texts choose alike, and no filled bin
     is favoured. The low eight bits of each bin's smallest hash are kept. A
-    text of fewer words is one shingle.
+    text of fewer words is one shingle. In scripts without blanks every
+    character is a word.
     """
-    words = F.filter(F.split(F.lower(text), WORDS), lambda w: w != "")
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    words = F.filter(F.split(F.lower(spaced), WORDS), lambda w: w != "")
     last = lambda w: F.greatest(F.size(w) - shingle_words, F.lit(0))
     shingles = lambda w: F.transform(F.sequence(F.lit(0), last(w)), lambda k: F.xxhash64(*[F.get(w, k + j) for j in range(shingle_words)]))
     hashes = _let(F.transform(words, lambda w: F.xxhash64(w)), shingles)
@@ -72,51 +74,3 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, t
     equal fingerprints.
     """
     return docs.withColumn(name, signature(F.coalesce(F.col(text_col), F.lit("")), shingle_words))
-
-
-def _followed(docs: DataFrame) -> DataFrame:
-    """For each document the one before it in descending order of ids: (after, before, before_chars).
-
-    Only ids and lengths are sorted, by ranges. The first row of a range finds
-    its predecessor in a table of one row per range; the very first document
-    follows the last.
-    """
-    ids = written(
-        docs.select("doc_id", F.length("text").alias("chars"))
-        .repartitionByRange(F.desc("doc_id"))
-        .withColumn("range", F.spark_partition_id()),
-        "document-order",
-    )
-    down = Window.partitionBy("range").orderBy(F.desc("doc_id"))
-    ranges = Window.orderBy("range")
-    last = ids.groupBy("range").agg(F.min_by(F.struct("doc_id", "chars"), "doc_id").alias("last"))
-    wrap = F.last("last").over(ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    edge = last.select("range", F.coalesce(F.lag("last").over(ranges), wrap).alias("edge"))
-    before = F.coalesce(F.lag(F.struct("doc_id", "chars")).over(down), "edge")
-    return ids.join(edge, "range").select(F.col("doc_id").alias("after"), before.alias("before")).select("after", F.col("before.doc_id").alias("before"), F.col("before.chars").alias("before_chars"))
-
-
-def fingerprinted_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are found.
-
-    The edited copy's last half is replaced by as much of the start of the next
-    document in descending order of ids. Texts are shuffled once, and then only
-    the starts that copies need.
-    """
-    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    prints = fingerprint_documents(docs, name="print")
-    heads = prints.join(_followed(docs), F.col("doc_id") == F.col("after")).select(
-        "before", F.expr("substring(text, 1, cast(floor(before_chars / 2) as int))").alias("head"), F.col("print").alias("next_print")
-    )
-    edited = F.concat(F.expr("substring(text, 1, cast(ceil(length(text) / 2) as int))"), "head")
-    rows = prints.join(heads, F.col("doc_id") == F.col("before")).select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", "next_print", edited.alias("edited"))
-    rows = fingerprint_documents(rows, text_col="edited", name="edited_print")
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        F.lower(F.hex("print")).alias("fingerprint"),
-        F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
-        likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print")).alias("near_next"),
-    )

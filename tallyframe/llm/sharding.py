@@ -14,22 +14,26 @@ SPARE_BITS = 3
 ADDRESS_BITS = 128
 
 
-def address(id_col: str, text_col: str) -> Column:
-    """A document's hash as text of 0s and 1s: 64 bits of its id, then 64 of its text."""
-    return F.concat(*[F.lpad(F.bin(F.xxhash64(c)), 64, "0") for c in (id_col, text_col)])
+def addressed(docs: DataFrame, text_col: str, *keys: str) -> DataFrame:
+    """A written copy of the rows as (row, bytes, address), where address is a hash as text of 0s and 1s.
+
+    The rows' numbers are hashed too, so that rows that repeat each other can be parted.
+    """
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    rows = docs.select(F.struct("*").alias("row"), size.alias("bytes"), F.monotonically_increasing_id().alias("number"), *[F.xxhash64(k).alias(f"key_{n}") for n, k in enumerate(keys)])
+    hashed = [F.lpad(F.bin(F.xxhash64("number", *[f"key_{n}" for n in range(len(keys))], F.lit(part))), 64, "0") for part in range(ADDRESS_BITS // 64)]
+    return written(rows.select("row", "bytes", F.concat(*hashed).alias("address")), "addressed-documents")
 
 
-def shard_directory(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text") -> list[tuple[int, DataFrame]]:
+def shard_directory(rows: DataFrame, limit: int = SHARD_BYTES) -> list[tuple[int, DataFrame]]:
     """The directory: per depth in bits, a table (cell, shard, shard_bytes).
 
-    Bytes are summed per hash prefix. A shard is the shortest prefix whose
-    documents fit ``limit``; only prefixes that are still too large are
-    divided by further bits. Only sums travel, one row per prefix.
+    ``rows`` has the columns address and bytes. Bytes are summed per hash
+    prefix. A shard is the shortest prefix whose documents fit ``limit``; only
+    prefixes that are still too large are divided by further bits. Only sums
+    travel, one row per prefix.
     """
-    sized = written(
-        docs.select(address(id_col, text_col).alias("address"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes")).where(F.col("bytes") <= limit),
-        "shard-sizes",
-    )
+    sized = rows.select("address", "bytes").where(F.col("bytes") <= limit)
     total = sized.agg(F.sum("bytes")).first()[0] or 0
     depth, levels = 0, []
     step = max(0, math.ceil(math.log2(max(1, total / limit)))) + SPARE_BITS
@@ -51,17 +55,17 @@ def shard_directory(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "do
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows with two more columns: shard and shard_bytes.
 
-    Every shard's texts fit ``limit`` bytes. A text that alone exceeds it gets
-    a shard of its own, named by its full hash. Null texts count 0 bytes. Rows
-    that are equal in id and text share a hash, so they stay together even
-    where they exceed the limit. An input column named shard or shard_bytes
-    is replaced. An empty table gives an empty result.
+    Every shard's texts fit ``limit`` bytes, repeated rows included. A text
+    that alone exceeds it gets a shard of its own, named by its full hash. Null
+    texts count 0 bytes. The deal depends on how the input is stored, as rows
+    are numbered. An input column named shard or shard_bytes is replaced. An
+    empty table gives an empty result.
     """
     names = [c for c in docs.columns if c not in ("shard", "shard_bytes")]
-    large = F.coalesce(F.octet_length(text_col), F.lit(0)) > limit
-    rows = docs.select(F.struct(*names).alias("row"), F.when(large, F.octet_length(text_col)).cast("long").alias("alone"), address(id_col, text_col).alias("address"))
+    stored = addressed(docs.select(*names), text_col, id_col, text_col)
+    rows = stored.select("row", F.when(F.col("bytes") > limit, F.col("bytes")).alias("alone"), "address")
     shard, size = F.when(F.col("alone").isNotNull(), F.col("address")), F.col("alone")
-    for k, (depth, found) in enumerate(shard_directory(docs, limit, id_col, text_col)):
+    for k, (depth, found) in enumerate(shard_directory(stored, limit)):
         found = small_side(found.select(*[F.col(c).alias(f"{c}_{k}") for c in found.columns]))
         rows = rows.join(found, F.col("alone").isNull() & (F.substring("address", 1, depth) == F.col(f"cell_{k}")), "left")
         shard, size = F.coalesce(shard, f"shard_{k}"), F.coalesce(size, f"shard_bytes_{k}")

@@ -96,9 +96,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC archives under ``path``: file, head (all header lines) and block (their content).
 
     Files are read as text divided where a version line of any WARC 1 format
-    begins, so large plain archives are read by many tasks. A payload may hold
-    such a line too: only
-    records that a chain of declared lengths reaches from the start of the
+    begins, so large plain archives are read by many tasks; the pieces are
+    numbered and written once. A payload may hold such a line too: only records
+    that a chain of declared lengths reaches from the start of the
     file count, and what lies between belongs to them. Those few pieces are
     put together again; payloads of all others stay in their task. An archive
     without records gives no rows. Records cut off at a file's end keep what
@@ -110,8 +110,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .text(path)
         .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
         .withColumn("chunk", F.monotonically_increasing_id())
-        .withColumn("head", head)
     )
+    chunks = written(chunks, "warc-chunks").withColumn("head", head)
     length = F.coalesce(header("Content-Length").cast("long"), F.lit(-1))
     declared = F.when((length >= 0) & F.col("head").rlike(r"\A[0-9]+\r\n"), F.octet_length("head") + len(BLANK) + length + len(BLANK)).otherwise(-1)
     sizes = chunks.select("file", "block", "chunk", F.octet_length("value").cast("long").alias("bytes"), declared.cast("long").alias("declared"))

@@ -207,3 +207,18 @@ def test_short_items_and_items_in_text_without_blanks_are_found(spark):
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
     assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(0, 0, 0), (1, 1, 0), (1, 1, 1), *((k, k, 0) for k in range(2, 6))]
+
+
+def test_repeated_rows_are_dealt_to_shards_that_fit(spark):
+    rows = [(1, "x" * 100)] * 50 + [(2, "y" * 600)] * 2 + [(k, "z" * 90) for k in range(3, 30)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 500)
+    sums = got.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("real"), F.max("shard_bytes").alias("told"), F.count("*").alias("n")).collect()
+    assert all(r.real == r.told and (r.told <= 500 or r.n == 1) for r in sums) and sum(r.n for r in sums) == len(rows)
+
+
+def test_texts_without_blanks_are_compared_by_characters(spark):
+    pick = random.Random(15)
+    text = "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(800))
+    docs = spark.createDataFrame([(text, text[:760] + text[:40])], "a string, b string")
+    docs = minhash.fingerprint_documents(minhash.fingerprint_documents(docs, text_col="a", name="x"), text_col="b", name="y")
+    assert docs.select(minhash.likeness(F.col("x"), F.col("y"))).first()[0] == pytest.approx(0.9, abs=0.1)
