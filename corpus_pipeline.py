@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm import decontamination, language, mixing, sharding, simhash
-from tallyframe.llm.tables import table, written
+from tallyframe.llm.tables import small_side, table, written
 
 #: Least share of a text's letter n-grams that its language must know.
 KNOWN_SHARE = 0.1
@@ -27,8 +27,8 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of all numbered rows but those in ``dropped``."""
-    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+    """The documents of all numbered rows but those in ``dropped``; texts are shuffled only if those are many."""
+    return rows.join(small_side(written(dropped.select("row"), "dropped-rows")), "row", "left_anti").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
