@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLAB_BYTES = 1 << 21
+#: Rows whose texts are put into lower case at a time.
+LOWERED_ROWS = 512
 
 
 def slabs(texts: pa.Array, most: int = SLAB_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -28,6 +30,13 @@ def slabs(texts: pa.Array, most: int = SLAB_BYTES) -> Iterator[tuple[int, int, n
         row = stop
 
 
+def lowered_slabs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The same of the texts in lower case, without a copy of them all."""
+    for at in range(0, len(texts), LOWERED_ROWS):
+        for start, stop, data, offsets in slabs(pc.utf8_lower(texts.slice(at, LOWERED_ROWS))):
+            yield at + start, at + stop, data, offsets
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between neighbouring offsets; 0 for empty spans."""
     total = np.zeros(len(values) + 1, np.float64)

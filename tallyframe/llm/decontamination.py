@@ -10,11 +10,10 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import only, slabs
+from tallyframe.llm.batches import lowered_slabs, only
 from tallyframe.llm.tables import table
 
 SIMILARITY = 0.8
@@ -190,7 +189,7 @@ class WalkIndex:
         """Matches from which on enough windows of the same item match at about the same place."""
         item, place, window = found.T
         longest = int((window - place).max(initial=0)) + 1
-        length = int(window.max(initial=0)) + longest
+        length = int(window.max(initial=0)) + longest + 1
         codes = np.unique((item * length + place + longest) * longest + window - place)
         where, offset = np.divmod(codes, longest)
         item, place = np.divmod(where, length)
@@ -346,7 +345,7 @@ def _search(items: Items, similarity: float, recall: float):
 
         def passages(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
             """Per slab the candidates: (row, item, length of the passage), and all passages' code points."""
-            for start, _, data, offsets in slabs(pc.utf8_lower(batch.column("text"))):
+            for start, _, data, offsets in lowered_slabs(batch.column("text")):
                 data, offsets = single_spaced(data, offsets)
                 near = index.candidates(data)
                 owner = np.searchsorted(offsets, near[:, 2], "right") - 1

@@ -7,11 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import slabs, sums
+from tallyframe.llm.batches import lowered_slabs, sums
 from tallyframe.llm.tables import held_out, sample_of_each, table, written
 
 ROWS_PER_LANGUAGE = 5_000
@@ -76,7 +75,7 @@ def train(samples: DataFrame, most_grams: int = GRAMS_PER_LANGUAGE) -> LanguageF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = np.array(batch.column("lang").to_pylist(), object)
-            for start, stop, data, offsets in slabs(pc.utf8_lower(batch.column("text"))):
+            for start, stop, data, offsets in lowered_slabs(batch.column("text")):
                 grams = _grams(data)
                 owner = np.repeat(lang[start:stop], np.diff(offsets))
                 for name in set(lang[start:stop]):
@@ -109,7 +108,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, data, offsets in slabs(pc.utf8_lower(batch.column("text"))):
+            for start, stop, data, offsets in lowered_slabs(batch.column("text")):
                 counts = filters.counts(data, offsets)
                 by_language, total = counts[:, :-1], counts[:, -1]
                 known = batch.column("lettered").to_numpy(zero_copy_only=False)[start:stop] & bool(languages)

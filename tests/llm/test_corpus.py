@@ -198,6 +198,13 @@ def test_leaks_with_edits_spread_over_the_passage_are_found(spark):
     assert len({r.doc_id for r in got if r.doc_id == r.item_id}) >= 59
 
 
+def test_an_item_at_the_very_end_of_a_text_is_found(spark):
+    item = texts(1, 20, 16)[0]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontamination.find_leaks(spark.createDataFrame([(1, item), (2, f"x {item}")], "doc_id long, text string"), bench).collect()
+    assert sorted((r.doc_id, r.edits) for r in got) == [(1, 0), (2, 0)]
+
+
 def test_short_items_and_items_in_text_without_blanks_are_found(spark):
     pick = random.Random(14)
     signs = lambda n: "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(n))
