@@ -22,7 +22,7 @@ def addressed(docs: DataFrame, text_col: str, *keys: str) -> DataFrame:
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     rows = docs.select(F.struct("*").alias("row"), size.alias("bytes"), F.monotonically_increasing_id().alias("number"), *[F.xxhash64(k).alias(f"key_{n}") for n, k in enumerate(keys)])
     hashed = [F.lpad(F.bin(F.xxhash64("number", *[f"key_{n}" for n in range(len(keys))], F.lit(part))), 64, "0") for part in range(ADDRESS_BITS // 64)]
-    return written(rows.select("row", "bytes", F.concat(*hashed).alias("address")), "addressed-documents")
+    return written(rows.select("row", "bytes", F.concat(*hashed).alias("address")), "addressed-documents", "zstd")
 
 
 def shard_directory(rows: DataFrame, limit: int = SHARD_BYTES) -> list[tuple[int, DataFrame]]:
