@@ -23,7 +23,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 
     Stages drop rows by this number, so rows with one doc_id, or none, are told apart.
     """
-    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents", "zstd")
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
