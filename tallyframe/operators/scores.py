@@ -187,6 +187,15 @@ def course_pair_score_fit(sheet_lines: DataFrame) -> DataFrame:
     )
 
 
+def with_exam(rows: DataFrame) -> DataFrame:
+    """Rows of files named ``scores/<year>/exam<k>/class_<id>.txt`` with year, class and exam; others are left out."""
+    number = "(0|[1-9][0-9]*)"
+    sheet = rf"\Ascores/{number}/exam{number}/class_([^/]+)\.txt\z"
+    part = lambda k: F.regexp_extract("file_name", sheet, k)
+    named = {"year": part(1).try_cast("int"), "class": part(3), "exam": part(2).try_cast("int")}
+    return rows.where(F.col("file_name").rlike(sheet)).withColumns(named).where("year IS NOT NULL AND exam IS NOT NULL")
+
+
 def class_rankings(scores: DataFrame) -> DataFrame:
     """Rank of every student in each exam of a class, with the rank in the exam before.
 
@@ -196,27 +205,39 @@ def class_rankings(scores: DataFrame) -> DataFrame:
     same year and class that lists the student. Columns: year, class, exam,
     num, name, avg_score, rank, students, previous_rank.
     """
-    number = "(0|[1-9][0-9]*)"
-    sheet = rf"\Ascores/{number}/exam{number}/class_([^/]+)\.txt\z"
-    part = lambda k: F.regexp_extract("file_name", sheet, k)
     exam = ["year", "class", "exam"]
-    last = (
-        scores.where(F.col("file_name").rlike(sheet))
-        .groupBy("file_name", "num", "name")
-        .agg(F.max_by(F.struct("math", "english"), "line_no").alias("last"))
-        .select(
-            part(1).try_cast("int").alias("year"),
-            part(3).alias("class"),
-            part(2).try_cast("int").alias("exam"),
-            "num",
-            "name",
-            ((F.col("last.math") + F.col("last.english")) / 2).alias("avg_score"),
-        )
-        .where("year IS NOT NULL AND exam IS NOT NULL")
-    )
+    last = with_exam(
+        scores.groupBy("file_name", "num", "name").agg(F.max_by(F.struct("math", "english"), "line_no").alias("last"))
+    ).select(*exam, "num", "name", ((F.col("last.math") + F.col("last.english")) / 2).alias("avg_score"))
     of_student = Window.partitionBy("year", "class", "num", "name").orderBy("exam")
     return (
         last.withColumn("rank", F.rank().over(Window.partitionBy(*exam).orderBy(F.desc("avg_score"))).cast("long"))
         .withColumn("students", F.count("*").over(Window.partitionBy(*exam)))
         .withColumn("previous_rank", F.lag("rank").over(of_student))
     )
+
+
+def missed_exams(classified: DataFrame) -> DataFrame:
+    """Students of a class without a result in one of its exams, and why.
+
+    Takes the lines of :func:`tallyframe.sources.score_lines.classify_score_lines`.
+    The students of a year and class are those with a data line in any of its
+    exams; its exams are all its files, also those without a data line.
+    ``reason`` is ``unusable_line`` where another line of the sheet begins with
+    the student's number, else ``not_listed``. Columns: year, class, exam, num,
+    name, reason.
+    """
+    tokens = F.col("tokens")
+    first = F.when(F.get(tokens, 0) == "", F.get(tokens, 1)).otherwise(F.get(tokens, 0))
+    of_class, of_exam = ["year", "class"], ["year", "class", "exam"]
+    sheets = with_exam(classified)
+    is_data = F.col("kind") == "data"
+    results = sheets.where(is_data).select(*of_exam, F.get(tokens, 0).alias("num"), F.get(tokens, 1).alias("name")).distinct()
+    unusable = sheets.where(~is_data).select(*of_exam, first.alias("num")).distinct().withColumn("reason", F.lit("unusable_line"))
+    students = results.select(*of_class, "num", "name").distinct()
+    return (
+        students.join(sheets.select(*of_exam).distinct(), of_class)
+        .join(results, [*of_exam, "num", "name"], "left_anti")
+        .join(unusable, [*of_exam, "num"], "left")
+        .select(*of_exam, "num", "name", F.coalesce("reason", F.lit("not_listed")).alias("reason"))
+    )

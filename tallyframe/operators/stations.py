@@ -33,6 +33,11 @@ def latest_readings(observations: DataFrame, measure: str) -> DataFrame:
     return observations.groupBy(*STATION_KEY, hour).agg(last.alias(measure))
 
 
+def temperature_readings(observations: DataFrame) -> DataFrame:
+    """Per station and hour with a real date the latest air temperature that is not missing."""
+    return latest_readings(observations.where(is_valid_hour() & ~is_missing("air_temp")), "air_temp")
+
+
 def gale_hours(hours: DataFrame, gale: int = GALE_TENTHS, calm_hours: int = CALM_HOURS) -> DataFrame:
     """The gale hours among a station's latest wind readings, with the number of their ``episode``.
 
@@ -125,7 +130,7 @@ def hourly_temperature_series(observations: DataFrame, longest_gap: int = LONGES
     and flagged; longer gaps stay open. Columns: usaf, wban, observed_at,
     temp_c, filled.
     """
-    readings = latest_readings(observations.where(is_valid_hour() & ~is_missing("air_temp")), "air_temp")
+    readings = temperature_readings(observations)
     in_order = Window.partitionBy(*STATION_KEY).orderBy("at")
     gap = F.col("next_at") - F.col("at")
     steps = F.when(gap <= longest_gap, gap).otherwise(1)

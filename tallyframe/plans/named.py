@@ -44,6 +44,7 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "wind_return_levels": stations.wind_return_levels_job,
     "regional_storms": stations.regional_storms_job,
     "station_break_points": stations.station_break_points_job,
+    "station_climate_yearbook": stations.station_climate_yearbook_job,
     "approx_wind_quantiles": weather.approx_wind_quantiles_job,
     "approx_distinct_stations_per_day": weather.approx_distinct_stations_per_day_job,
     "weather_well_formed": lines.weather_well_formed_job,
@@ -71,6 +72,7 @@ TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "duplicate_student_lines": scores.duplicate_student_lines_job,
     "course_pair_score_fit": scores.course_pair_score_fit_job,
     "class_rankings": scores.class_rankings_job,
+    "missed_exams": scores.missed_exams_job,
     "approx_course_quartiles": scores.approx_course_quartiles_job,
     "report_scan": reports.report_scan_job,
     "wind_levels": reports.wind_levels_job,
@@ -90,6 +92,7 @@ TARGET_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "climate_table_refresh": climate.climate_table_refresh,
     "incremental_observation_load": incremental.incremental_observation_load,
     "score_ingest": incremental.score_ingest,
+    "observation_quality_control": stations.observation_quality_control,
     "reporting_stations_by_period": stations.reporting_stations_by_period,
     "weather_reports_from_text": text_reports.weather_reports_from_text,
     "score_reports_from_text": text_reports.score_reports_from_text,

@@ -101,6 +101,11 @@ def course_pair_score_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return scores.course_pair_score_fit(sheets.score_sheet_lines(lines(spark, tables_dir)))
 
 
+def missed_exams_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students of each class without a result in an exam, and whether the sheet has an unusable line of theirs."""
+    return scores.missed_exams(sheets.classify_score_lines(lines(spark, tables_dir)))
+
+
 def approx_course_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per header-named course: exact count and approximate quartiles."""
     return approx.approx_course_quartiles(score_header_scan_job(spark, tables_dir))
@@ -199,3 +204,17 @@ ranked AS (
   SELECT *, 1 + (SELECT count(*) FROM averages b WHERE (b.year, b.class, b.exam) = (a.year, a.class, a.exam)
     AND b.avg_score > a.avg_score) AS rank, count(*) OVER (PARTITION BY year, class, exam) AS students FROM averages a)
 SELECT *, lag(rank) OVER (PARTITION BY year, class, num, name ORDER BY exam) AS previous_rank FROM ranked"""
+
+MISSED_EXAMS_SQL = rf"""
+WITH {SCORE_CTES},
+sheets AS (
+  SELECT CAST(string_split(file_name, '/')[2] AS INTEGER) AS year, string_split(file_name, '/')[4][7:-5] AS class,
+    CAST(string_split(file_name, '/')[3][5:] AS INTEGER) AS exam, kind, text, tokens FROM sl_cls
+  WHERE regexp_full_match(file_name, 'scores/(0|[1-9][0-9]*)/exam(0|[1-9][0-9]*)/class_[^/]+\.txt')),
+results AS (SELECT DISTINCT year, class, exam, tokens[1] AS num, tokens[2] AS name FROM sheets WHERE kind = 'data')
+SELECT e.*, s.num, s.name, CASE WHEN EXISTS (
+    FROM sheets u WHERE u.kind <> 'data' AND (u.year, u.class, u.exam) = (e.year, e.class, e.exam)
+    AND regexp_extract(u.text, '^\s*(\S+)', 1) = s.num) THEN 'unusable_line' ELSE 'not_listed' END AS reason
+FROM (SELECT DISTINCT year, class, exam FROM sheets) e
+JOIN (SELECT DISTINCT year, class, num, name FROM results) s ON (s.year, s.class) = (e.year, e.class)
+WHERE NOT EXISTS (FROM results r WHERE (r.year, r.class, r.exam, r.num, r.name) = (e.year, e.class, e.exam, s.num, s.name))"""

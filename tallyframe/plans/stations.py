@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators import break_points, stations, storms
+from tallyframe.operators import break_points, quality_control, stations, storms, yearbook
 from tallyframe.operators.weather import station_monthly_temperature
 from tallyframe.plans.sql_parts import COMPLETE, OBS_EPOCH_S, VALID_HOUR, wind_level
 from tallyframe.plans.weather import hourly
@@ -63,6 +63,26 @@ def reporting_stations_by_period(spark: SparkSession, tables_dir: str, store_dir
     return station_sketches.reporting_stations(spark, store_dir)
 
 
+def station_climate_yearbook_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's climate year: temperatures, frost, ice and summer days, tropical nights, gales, precipitation."""
+    return yearbook.station_climate_yearbook(hourly(spark, tables_dir))
+
+
+def observation_quality_control(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Impossible and suspicious observations, one row per station-hour and failed check.
+
+    Writes them to ``findings`` under ``target_dir`` and the latest rows of all
+    other station-hours to ``sound``; a rerun replaces both. Without a target, a
+    new folder in the scratch folder is taken.
+    """
+    target_dir = target_dir or fresh_dir(spark, "quality_control")
+    observations = hourly(spark, tables_dir)
+    quality_control.failed_checks(observations).write.mode("overwrite").parquet(f"{target_dir}/findings")
+    findings = spark.read.parquet(f"{target_dir}/findings")
+    quality_control.sound_observations(observations, findings).write.mode("overwrite").parquet(f"{target_dir}/sound")
+    return findings
+
+
 # Reference SQL (DuckDB, tables as views) stating what each job returns ---------
 
 
@@ -139,3 +159,46 @@ numbered AS (
 SELECT region, min(started_at) AS started_at, max(ended_at) AS ended_at, count(*) AS gales,
   count(DISTINCT (usaf, wban)) AS stations, max(max_wind_ms) AS max_wind_ms
 FROM numbered GROUP BY region, storm"""
+
+STATION_CLIMATE_YEARBOOK_SQL = f"""
+WITH days AS (
+  SELECT usaf, wban, CAST(to_timestamp(hour_no * 3600) AS DATE) AS date, min(air_temp) / 10 AS low, max(air_temp) / 10 AS high,
+    avg(air_temp) / 10 AS middle
+  FROM ({_latest("air_temp", "air_temp <> -9999")}) GROUP BY ALL),
+gales AS (
+  SELECT usaf, wban, year(to_timestamp(hour_no * 3600)) AS year, count(DISTINCT hour_no // 24) AS gale_days
+  FROM ({_latest("wind_speed", COMPLETE)}) WHERE wind_speed >= 171 GROUP BY ALL),
+rain AS (SELECT usaf, wban, year, sum(total_mm) AS precipitation_mm FROM ({STATION_MONTHLY_PRECIPITATION_SQL}) GROUP BY ALL),
+years AS (
+  SELECT usaf, wban, year(date) AS year, count(*) AS days, avg(middle) AS avg_temp_c, min(low) AS min_temp_c, max(high) AS max_temp_c,
+    count(*) FILTER (WHERE low < 0) AS frost_days, count(*) FILTER (WHERE high < 0) AS ice_days,
+    count(*) FILTER (WHERE high > 25) AS summer_days, count(*) FILTER (WHERE low > 20) AS tropical_nights
+  FROM days GROUP BY ALL)
+SELECT years.*, coalesce(gale_days, 0) AS gale_days, precipitation_mm
+FROM years LEFT JOIN gales USING (usaf, wban, year) LEFT JOIN rain USING (usaf, wban, year)"""
+
+OBSERVATION_QUALITY_CONTROL_SQL = f"""
+WITH latest AS (
+  SELECT * FROM isd_hourly QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY usaf, wban, year, month, day, hour)),
+beside AS (
+  SELECT *, hour_no - lag(hour_no) OVER w AS since, lead(hour_no) OVER w - hour_no AS until,
+    air_temp - lag(air_temp) OVER w AS rise, air_temp - lead(air_temp) OVER w AS fall
+  FROM ({_latest("air_temp", "air_temp <> -9999")}) WINDOW w AS (PARTITION BY usaf, wban ORDER BY hour_no)),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE (rise = 0 AND since <= 6) IS NOT TRUE) OVER (PARTITION BY usaf, wban ORDER BY hour_no) AS run FROM beside),
+series AS (
+  SELECT usaf, wban, to_timestamp(hour_no * 3600) AS t, 'spike' AS failed_check FROM beside
+  WHERE since <= 3 AND until <= 3 AND ((rise > 100 AND fall > 100) OR (rise < -100 AND fall < -100))
+  UNION ALL
+  SELECT usaf, wban, to_timestamp(hour_no * 3600), 'stuck' FROM runs
+  QUALIFY max(hour_no) OVER (PARTITION BY usaf, wban, run) - min(hour_no) OVER (PARTITION BY usaf, wban, run) >= 24)
+SELECT DISTINCT usaf, wban, year, month, day, hour, 'date' AS failed_check FROM latest WHERE NOT {VALID_HOUR}
+UNION ALL
+SELECT DISTINCT usaf, wban, year, month, day, hour, 'range' FROM latest
+WHERE (air_temp <> -9999 AND air_temp NOT BETWEEN -900 AND 600) OR (pressure <> -9999 AND pressure NOT BETWEEN 8500 AND 10900)
+  OR (wind_speed <> -9999 AND wind_speed NOT BETWEEN 0 AND 1150) OR (wind_dir <> -9999 AND wind_dir NOT BETWEEN 0 AND 360)
+UNION ALL
+SELECT DISTINCT usaf, wban, year, month, day, hour, 'dew_point' FROM latest
+WHERE air_temp <> -9999 AND dew_point <> -9999 AND dew_point > air_temp
+UNION ALL
+SELECT usaf, wban, year(t), month(t), day(t), hour(t), failed_check FROM series"""
