@@ -43,6 +43,22 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
+def joined_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Drop the white space between words of a single character, so that a word spelled out is one word."""
+    starts, ends = words_of(data, offsets)
+    lead = data[starts]
+    width = 1 + (lead >= 0xC0).astype(np.int64) + (lead >= 0xE0) + (lead >= 0xF0)
+    single = ends - starts == width
+    left = np.flatnonzero(single[:-1] & single[1:])
+    left = left[np.searchsorted(offsets, starts[left], "right") == np.searchsorted(offsets, starts[left + 1], "right")]
+    if not len(left):
+        return data, offsets
+    between = np.zeros(len(data) + 1, np.int8)
+    between[ends[left]] = 1
+    between[starts[left + 1]] = -1
+    return only(data, offsets, np.cumsum(between[:-1], dtype=np.int8) == 0)
+
+
 def _subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
     """Per form of subsequence its weight, the places where one lies within a word, and their slots."""
     room = np.zeros(len(data), np.int32)
@@ -74,7 +90,7 @@ class ToxicityModel:
     curve: np.ndarray
 
     def top_two(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        data, offsets = letters_only(data, offsets)
+        data, offsets = joined_letters(*letters_only(data, offsets))
         starts, ends = words_of(data, offsets)
         values = np.zeros(len(data), np.float32)
         for weight, at, slots in _subsequences(data, starts, ends):
@@ -225,8 +241,8 @@ def score_rows(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Toxicity of each text, one row per input row: the id, score (0 to 1) and predicted (1 from 0.5 on).
 
-    Only the text counts. Letter case, marks within words and one or two
-    inserted or changed letters leave a word recognisable. Null and empty
+    Only the text counts. Letter case, marks or blanks between all letters of a
+    word and one or two inserted or changed letters leave it recognisable. Null and empty
     texts get the score of a text without any notable word.
     """
     rows = score_rows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), model)
