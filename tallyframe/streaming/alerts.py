@@ -18,7 +18,7 @@ from tallyframe.functions.measures import is_complete
 from tallyframe.operators.stations import CALM_HOURS, described_gales, gale_hours
 from tallyframe.schemas import STATION_KEY
 from tallyframe.streaming.observations import LATENESS_S, observation_stream, start_batches
-from tallyframe.streaming.sinks import BATCH_COLUMN, latest_per_key, read_log, run_available, stored_or_empty, write_batch
+from tallyframe.streaming.sinks import BATCH_COLUMN, keep_state, latest_per_key, read_log, run_available, state_before, write_batch
 
 SILENCE_S = 24 * 3600
 _HOURS = "usaf string, wban string, at long, ingested_at timestamp, wind_speed int"
@@ -28,27 +28,11 @@ _SILENCES = "usaf string, wban string, last_seen_at timestamp, resumed_at timest
 _CLOCK = "clock timestamp"
 
 
-def _kept(path: str, batch_id: int) -> str:
-    """Where a batch leaves what the next one needs; two places take turns."""
-    return f"{path}/{batch_id % 2}"
-
-
-def _state(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """What the batch before this one left."""
-    return stored_or_empty(spark, _kept(path, batch_id - 1), schema)
-
-
-def _keep(rows: DataFrame, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Leave ``rows`` for the next batch and read them back."""
-    rows.write.mode("overwrite").parquet(_kept(path, batch_id))
-    return stored_or_empty(rows.sparkSession, _kept(path, batch_id), schema)
-
-
 def _clock_after(batch: DataFrame, output_dir: str, batch_id: int) -> Column:
     """The latest arrival so far, in microseconds; null without any row."""
     path = f"{output_dir}/clock"
-    arrivals = _state(batch.sparkSession, path, _CLOCK, batch_id).union(batch.select("ingested_at"))
-    clock = _keep(arrivals.agg(F.max("clock").alias("clock")), path, _CLOCK, batch_id)
+    arrivals = state_before(batch.sparkSession, path, _CLOCK, batch_id).union(batch.select("ingested_at"))
+    clock = keep_state(arrivals.agg(F.max("clock").alias("clock")), path, _CLOCK, batch_id)
     return F.lit(clock.select(F.unix_micros("clock")).first()[0])
 
 
@@ -74,10 +58,10 @@ def ended_gales(spark: SparkSession, landing_dir: str, output_dir: str, checkpoi
         delay = F.unix_micros("ingested_at") - observation_epoch_seconds() * 1_000_000
         on_time = batch.where(is_valid_hour() & is_complete()).where(delay <= LATENESS_S * 1_000_000)
         new = on_time.select(*STATION_KEY, (observation_epoch_seconds() / 3600).cast("long").alias("at"), "ingested_at", "wind_speed")
-        known = _state(session, f"{output_dir}/open", _HOURS, batch_id).union(new)
+        known = state_before(session, f"{output_dir}/open", _HOURS, batch_id).union(new)
         latest = F.max(F.struct("ingested_at", "wind_speed")).alias("latest")
         hours = known.groupBy(*STATION_KEY, "at").agg(latest).select(*STATION_KEY, "at", "latest.*")
-        hours = _keep(hours, f"{output_dir}/hours", _HOURS, batch_id)
+        hours = keep_state(hours, f"{output_dir}/hours", _HOURS, batch_id)
 
         settled = lambda hour, spare: (hour + spare) * 3_600_000_000 + LATENESS_S * 1_000_000 < clock
         gales = gale_hours(hours)
@@ -86,7 +70,7 @@ def ended_gales(spark: SparkSession, landing_dir: str, output_dir: str, checkpoi
         write_batch(described_gales(gales.where("over")), f"{output_dir}/gales", batch_id)
         done = gales.select(*STATION_KEY, "at", "over")
         still = hours.join(done, [*STATION_KEY, "at"], "left").where(~F.coalesce("over", settled(F.col("at"), 0)))
-        _keep(still.select(*hours.columns), f"{output_dir}/open", _HOURS, batch_id)
+        keep_state(still.select(*hours.columns), f"{output_dir}/open", _HOURS, batch_id)
 
     _drain(spark, landing_dir, checkpoint_dir, "ended_gales", step, files_per_batch)
     return read_ended_gales(spark, output_dir)
@@ -108,7 +92,7 @@ def silent_stations(spark: SparkSession, landing_dir: str, output_dir: str, chec
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         clock = _clock_after(batch, output_dir, batch_id)
-        seen = _state(session, f"{output_dir}/seen", _SEEN, batch_id)
+        seen = state_before(session, f"{output_dir}/seen", _SEEN, batch_id)
         day = F.floor(F.unix_seconds("ingested_at") / SILENCE_S)
         spans = batch.groupBy(*STATION_KEY, day.alias("day")).agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
         known = seen.select(*STATION_KEY, F.col("last_seen_at").alias("first"), F.col("last_seen_at").alias("last"), "alerted")
@@ -120,7 +104,7 @@ def silent_stations(spark: SparkSession, landing_dir: str, output_dir: str, chec
         silent = rows.where(F.col("resumed_at").isNull()).withColumn("silent", long("last", clock))
         alerts = back.union(silent.where(F.col("silent") & ~F.col("alerted")).drop("silent"))
         write_batch(alerts.select(*STATION_KEY, F.col("last").alias("last_seen_at"), "resumed_at"), f"{output_dir}/silences", batch_id)
-        _keep(silent.select(*STATION_KEY, F.col("last").alias("last_seen_at"), F.col("silent").alias("alerted")), f"{output_dir}/seen", _SEEN, batch_id)
+        keep_state(silent.select(*STATION_KEY, F.col("last").alias("last_seen_at"), F.col("silent").alias("alerted")), f"{output_dir}/seen", _SEEN, batch_id)
 
     _drain(spark, landing_dir, checkpoint_dir, "silent_stations", step, files_per_batch)
     return read_silent_stations(spark, output_dir)

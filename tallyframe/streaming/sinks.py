@@ -45,6 +45,22 @@ def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType | str)
         return spark.createDataFrame([], schema)
 
 
+def _kept(path: str, batch_id: int) -> str:
+    """Where a batch leaves what the next one needs; two places take turns."""
+    return f"{path}/{batch_id % 2}"
+
+
+def state_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What the batch before this one left."""
+    return stored_or_empty(spark, _kept(path, batch_id - 1), schema)
+
+
+def keep_state(rows: DataFrame, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Leave ``rows`` for the next batch and read them back."""
+    rows.write.mode("overwrite").parquet(_kept(path, batch_id))
+    return stored_or_empty(rows.sparkSession, _kept(path, batch_id), schema)
+
+
 def read_log(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """All logged rows with their ``batch_id`` column; empty before the first batch."""
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -53,3 +53,21 @@ def test_lines_meet_observations_of_either_order(spark, scratch):
     _land(spark, [_wind(1, 30, _t(2021, 1, 20)), _wind(2, 20, _t(2021, 2, 2))], f"{root}/in")
     land(line(4, 1, 30, 25))
     assert run() == {1: "same", 2: "different", 3: "missing", 4: "same"}
+
+
+def test_lines_and_observations_wait_only_while_a_partner_can_come(spark, scratch):
+    root = scratch("line-matches-waiting")
+    text = "2021 01 01 {:02d}    10     0 10100    90    20 -9999 -9999 -9999"
+    # made-up lines, one for each of some hours
+    land = lambda n, arrived: spark.createDataFrame([("100001-99999-2021", n, text.format(n), arrived)], ISD_RAW_LINES).write.mode("append").parquet(f"{root}/lines")
+    run = lambda: {r.line_no: r.outcome for r in matches.line_matches(spark, f"{root}/lines", f"{root}/in", f"{root}/out", f"{root}/ck").collect()}
+    waiting = lambda name, batch: spark.read.parquet(f"{root}/out/waiting_{name}/{batch % 2}").count()
+    land(1, _t(2021, 1, 2))
+    _land(spark, [_wind(0, 20), _wind(1, 20), _wind(2, 20)], f"{root}/in")
+    assert run() == {1: "same"}
+    assert (waiting("lines", 0), waiting("observations", 0)) == (1, 3)
+    land(2, _t(2021, 1, 30))  # answered by an observation of the batch before
+    land(3, _t(2021, 3, 1))
+    _land(spark, [_wind(3, 20, _t(2021, 2, 25))], f"{root}/in")
+    assert run() == {1: "same", 2: "same", 3: "same"}
+    assert (waiting("lines", 1), waiting("observations", 1)) == (2, 1)
