@@ -1,9 +1,8 @@
 """Station-hour deduplication and upsert of landed lines into the store.
 
 The latest arrival per (usaf, wban, year, month, day, hour) wins. Both
-operators take it with aggregates that merge map-side, so resends of one
-station-hour collapse before the shuffle, and a key holding many copies
-costs one partial row per task; neither sorts rows within a key.
+operators take it with aggregates that keep one row per station-hour; neither
+sorts rows within a key.
 """
 
 from __future__ import annotations
@@ -25,9 +24,12 @@ def latest_per_station_hour(observations: DataFrame) -> DataFrame:
     the same order and keeps the first of equal arrival times, so when rows
     tie on ingested_at all measures come from one of the tied rows (which
     one is not fixed).
+
+    Few station-hours come twice, so rows are shuffled first: a task then holds
+    the keys of one shuffle partition, not all keys of the files it reads.
     """
     latest = [F.max_by(c, "ingested_at").alias(c) for c in MEASURES]
-    return observations.groupBy(*HOUR_KEY).agg(*latest, F.max("ingested_at").alias("ingested_at"))
+    return observations.repartition(*HOUR_KEY).groupBy(*HOUR_KEY).agg(*latest, F.max("ingested_at").alias("ingested_at"))
 
 
 def landed_as_store_rows(scanned: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

@@ -84,6 +84,12 @@ def test_dedup_and_upsert_store_side_hash_aggregate(spark):
     assert "max_by(air_temp" in upsert_text and "HashAggregate" in upsert_text
 
 
+@pytest.mark.parametrize("job", [weather.station_hour_dedup_job, weather.daily_wind_deduplicated_job], ids=lambda j: j.__name__)
+def test_dedup_collects_no_keys_before_the_shuffle(spark, job):
+    below_the_shuffle = plan_text(job(spark, data_dir("sf0.01"))).split("Exchange ")[-1]
+    assert "FileScan" in below_the_shuffle and "Aggregate" not in below_the_shuffle
+
+
 def test_sigma_clipping_has_no_window_or_driver_loop(spark):
     text = plan_text(weather.sigma_clipped_monthly_temperature_job(spark, data_dir("sf0.01")))
     assert "Window" not in text and exchanges(text) == 2
