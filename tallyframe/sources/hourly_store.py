@@ -29,9 +29,12 @@ Months = list[tuple[int, int]] | None
 
 
 def log_arrivals(rows: DataFrame, store_dir: str, batch_id: int) -> None:
-    """Log one batch of rows; ``file_name`` and ``line_no`` are null but for landed lines."""
+    """Log one batch of rows; ``file_name`` and ``line_no`` are null but for landed lines.
+
+    Each task writes what it reads, month by month, without a shuffle.
+    """
     origin = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LINE_ORIGIN]
-    logged = rows.select(*ISD_HOURLY.fieldNames(), *origin).hint("rebalance", *MONTH)
+    logged = rows.select(*ISD_HOURLY.fieldNames(), *origin)
     logged.write.mode("overwrite").partitionBy(*MONTH).parquet(f"{store_dir}/arrivals/{BATCH_COLUMN}={batch_id}")
 
 
@@ -64,18 +67,22 @@ def row_that_counts(rows: DataFrame) -> DataFrame:
     On a tie a landed line beats a stored row, the greatest (file_name,
     line_no) wins among landed lines, and among stored rows a complete one,
     then the greatest air_temp, then the greatest wind_speed.
+
+    The only shuffle gives each task a range of months and stations, so the
+    result can be written by month as it is.
     """
     first = ["air_temp", "wind_speed"]
     order = ["ingested_at", "file_name", "line_no", "complete", *first, *[c for c in MEASURES if c not in first]]
     best = F.max(F.struct(*order)).alias("best")
     ranked = rows.withColumn("complete", F.coalesce(is_complete(), F.lit(False)))
     values = [F.col(f"best.{c}").alias(c) for c in [*MEASURES, "ingested_at"]]
-    return ranked.groupBy(*HOUR_KEY).agg(best).select(*HOUR_KEY, *values)
+    key = [*MONTH, *[c for c in HOUR_KEY if c not in MONTH]]
+    return ranked.repartitionByRange(*key).groupBy(*key).agg(best).select(*HOUR_KEY, *values)
 
 
 def replace_months(table: DataFrame, path: str, months: Months) -> None:
     """Replace the partitions of ``months`` by the rows of ``table``, which has no others."""
-    writer = table.hint("rebalance", *MONTH).write.mode("overwrite").partitionBy(*MONTH)
+    writer = table.write.mode("overwrite").partitionBy(*MONTH)
     if months is None:
         writer.parquet(path)
         return

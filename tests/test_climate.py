@@ -8,6 +8,9 @@ import pytest
 
 from tallyframe.plans import climate
 from tallyframe.schemas import ISD_HOURLY
+from tallyframe.sources import hourly_store
+from tallyframe.sources.tables import load_table
+from tests.conftest import data_dir
 from tests.fixtures import raw_lines
 
 UTC = dt.timezone.utc
@@ -96,3 +99,24 @@ def test_empty_landing_table_gives_the_stored_rows(spark, scratch):
     target = scratch("climate-empty")
     assert climate.merge_landings(spark, _stored(spark), _landings(spark).limit(0), target) == 0
     assert [r[1] for r in _tables(spark, target)[0]] == [1, 3]
+
+
+def _stages(spark, name, write):
+    """The number of stages, skipped ones included, of each job that ``write`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        write()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    return [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(name)]
+
+
+def test_the_store_is_rebuilt_with_one_shuffle(spark, scratch):
+    root = scratch("store-shuffles")
+    hourly_store.log_arrivals(load_table(spark, data_dir("sf0.01"), "isd_hourly"), root, 0)
+    logged = hourly_store.arrivals(spark, root)
+    plan = hourly_store.row_that_counts(logged)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(year" in plan
+    stages = _stages(spark, "rebuild", lambda: hourly_store.rebuild_months(spark, logged, root, None))
+    assert max(stages) == 2
