@@ -107,7 +107,7 @@ def _rebuild(spark: SparkSession, newest: DataFrame, target_dir: str, months: st
 
     observations = store.stored_observations(spark, target_dir).where(store.in_months(months))
     path = f"{target_dir}/climate"
-    store.replace_months(station_month_climate(observations), path, months)
+    store.replace_months(station_month_climate(observations).hint("rebalance", *store.MONTH), path, months)
     if months is not None:
         present = store.months_of(observations.where(is_complete()))
         store.empty_months(spark, CLIMATE, path, sorted(set(months) - set(present)))
