@@ -120,3 +120,9 @@ def test_the_store_is_rebuilt_with_one_shuffle(spark, scratch):
     assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(year" in plan
     stages = _stages(spark, "rebuild", lambda: hourly_store.rebuild_months(spark, logged, root, None))
     assert max(stages) == 2
+
+
+def test_arrivals_are_logged_without_a_shuffle(spark, scratch):
+    rows = load_table(spark, data_dir("sf0.01"), "isd_hourly")
+    stages = _stages(spark, "log", lambda: hourly_store.log_arrivals(rows, scratch("log-shuffles"), 0))
+    assert stages and set(stages) == {1}
