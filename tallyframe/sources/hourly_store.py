@@ -21,6 +21,8 @@ from tallyframe.schemas import HOUR_KEY, ISD_HOURLY, MEASURES
 from tallyframe.streaming.sinks import BATCH_COLUMN, read_log
 
 MONTH = ["year", "month"]
+#: Files that a task may write side by side; with more months it sorts the rest.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 LINE_ORIGIN = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
 _ARRIVALS = T.StructType([*ISD_HOURLY.fields, *LINE_ORIGIN])
 
@@ -31,11 +33,19 @@ Months = list[tuple[int, int]] | None
 def log_arrivals(rows: DataFrame, store_dir: str, batch_id: int) -> None:
     """Log one batch of rows; ``file_name`` and ``line_no`` are null but for landed lines.
 
-    Each task writes what it reads, month by month, without a shuffle.
+    Each task writes what it reads into the files of its months, all open at
+    once, so rows are neither shuffled nor sorted and nothing spills.
     """
     origin = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LINE_ORIGIN]
     logged = rows.select(*ISD_HOURLY.fieldNames(), *origin)
-    logged.write.mode("overwrite").partitionBy(*MONTH).parquet(f"{store_dir}/arrivals/{BATCH_COLUMN}={batch_id}")
+    conf = rows.sparkSession.conf
+    before = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, "100")
+    try:
+        writer = logged.write.mode("overwrite").option("compression", "zstd").partitionBy(*MONTH)
+        writer.parquet(f"{store_dir}/arrivals/{BATCH_COLUMN}={batch_id}")
+    finally:
+        conf.set(OPEN_FILES, before)
 
 
 def arrivals(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -74,15 +84,15 @@ def row_that_counts(rows: DataFrame) -> DataFrame:
     first = ["air_temp", "wind_speed"]
     order = ["ingested_at", "file_name", "line_no", "complete", *first, *[c for c in MEASURES if c not in first]]
     best = F.max(F.struct(*order)).alias("best")
-    ranked = rows.withColumn("complete", F.coalesce(is_complete(), F.lit(False)))
     values = [F.col(f"best.{c}").alias(c) for c in [*MEASURES, "ingested_at"]]
     key = [*MONTH, *[c for c in HOUR_KEY if c not in MONTH]]
-    return ranked.repartitionByRange(*key).groupBy(*key).agg(best).select(*HOUR_KEY, *values)
+    ranked = rows.repartitionByRange(*key).withColumn("complete", F.coalesce(is_complete(), F.lit(False)))
+    return ranked.groupBy(*key).agg(best).select(*HOUR_KEY, *values)
 
 
 def replace_months(table: DataFrame, path: str, months: Months) -> None:
     """Replace the partitions of ``months`` by the rows of ``table``, which has no others."""
-    writer = table.write.mode("overwrite").partitionBy(*MONTH)
+    writer = table.write.mode("overwrite").option("compression", "zstd").partitionBy(*MONTH)
     if months is None:
         writer.parquet(path)
         return

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyframe.plans import climate
 from tallyframe.schemas import ISD_HOURLY
@@ -126,3 +127,24 @@ def test_arrivals_are_logged_without_a_shuffle(spark, scratch):
     rows = load_table(spark, data_dir("sf0.01"), "isd_hourly")
     stages = _stages(spark, "log", lambda: hourly_store.log_arrivals(rows, scratch("log-shuffles"), 0))
     assert stages and set(stages) == {1}
+
+
+def test_arrivals_are_logged_without_a_sort(spark, scratch, monkeypatch):
+    rows = load_table(spark, data_dir("sf0.01"), "isd_hourly")
+    months = rows.select("year", "month").distinct().count()
+    before = spark.conf.get(hourly_store.OPEN_FILES)
+    open_files = []
+    write = DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        open_files.append(int(spark.conf.get(hourly_store.OPEN_FILES)))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    root = scratch("log-sorts")
+    hourly_store.log_arrivals(rows, root, 0)
+    # Spark sorts a task's rows by month unless it may keep the files of all months open
+    assert min(open_files) >= months
+    assert spark.conf.get(hourly_store.OPEN_FILES) == before
+    logged = hourly_store.arrivals(spark, root).select(*rows.columns)
+    assert logged.exceptAll(rows).isEmpty() and rows.exceptAll(logged).isEmpty()
