@@ -14,6 +14,11 @@ from tallyframe.schemas import HOUR_KEY, ISD_HOURLY, MEASURES
 
 STORE_COLUMNS = [f.name for f in ISD_HOURLY.fields]
 
+#: Rows are dealt to this many partitions at least, in sessions with fewer shuffle
+#: partitions too. It is also the most that a reading task writes without a sort
+#: (``spark.shuffle.sort.bypassMergeThreshold``).
+LEAST_PARTITIONS = 200
+
 
 def latest_per_station_hour(observations: DataFrame) -> DataFrame:
     """One row per station-hour: the one with the greatest ingested_at.
@@ -26,10 +31,14 @@ def latest_per_station_hour(observations: DataFrame) -> DataFrame:
     one is not fixed).
 
     Few station-hours come twice, so rows are shuffled first: a task then holds
-    the keys of one shuffle partition, not all keys of the files it reads.
+    the keys of its own share, not all keys of the files it reads. The rebalance
+    joins small partitions up to Spark's advisory partition size, so the share
+    depends on that size and not on how few shuffle partitions the session has.
     """
     latest = [F.max_by(c, "ingested_at").alias(c) for c in MEASURES]
-    return observations.repartition(*HOUR_KEY).groupBy(*HOUR_KEY).agg(*latest, F.max("ingested_at").alias("ingested_at"))
+    partitions = max(LEAST_PARTITIONS, int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = observations.hint("rebalance", partitions, *HOUR_KEY)
+    return dealt.groupBy(*HOUR_KEY).agg(*latest, F.max("ingested_at").alias("ingested_at"))
 
 
 def landed_as_store_rows(scanned: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import weather
 from tallyframe.operators.dedup import latest_per_station_hour
 from tallyframe.plans.weather import hourly
-from tallyframe.schemas import HOUR_KEY
+from tallyframe.schemas import HOUR_KEY, MEASURES
 from tests.conftest import data_dir
 
 
@@ -33,6 +33,49 @@ def test_latest_per_station_hour(spark, table_set):
     check_latest_rows(obs, latest_per_station_hour(obs))
 
 
+@pytest.fixture
+def small_advisory_size(spark):
+    """Shuffled partitions are joined, or split, towards 16 KB."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def made_up_observations(spark, rows, station_hour):
+    """Observations numbered by their arrival; ``station_hour`` gives the number of each row's station-hour."""
+    return spark.range(rows).withColumn("n", station_hour).select(
+        (F.col("n") % 7 + 999990).cast("string").alias("usaf"),
+        (F.col("n") % 7 + 99990).cast("string").alias("wban"),
+        (F.lit(1900) + F.col("n") / 8064).cast("int").alias("year"),
+        (F.col("n") / 672 % 12 + 1).cast("int").alias("month"),
+        (F.col("n") / 24 % 28 + 1).cast("int").alias("day"),
+        (F.col("n") % 24).cast("int").alias("hour"),
+        *[F.col("id").cast("int").alias(c) for c in MEASURES],
+        F.timestamp_seconds("id").alias("ingested_at"),
+    )
+
+
+def test_a_tasks_share_does_not_depend_on_the_shuffle_partitions(spark, small_advisory_size):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 8
+    latest = latest_per_station_hour(made_up_observations(spark, 100_000, F.col("id")))
+    shares = [r["count"] for r in latest.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 100_000
+    assert max(shares) < 100_000 / 16
+
+
+def test_a_station_hour_with_most_rows_stays_one_row(spark, small_advisory_size):
+    observations = made_up_observations(spark, 100_000, F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1))
+    check_latest_rows(observations, latest_per_station_hour(observations))
+
+
 def test_deduplicated_daily_wind_uses_latest_rows(spark):
     obs = hourly(spark, data_dir("odd"))
     latest = latest_per_station_hour(obs)
