landed_file_comparison: hold the landed hours in a task, not the store

Symptom: comparing a landing with the hourly store spilled to disk, although a landing touches few of the stored hours.
Evidence: each task collected the distinct rows of its part of the whole store, then shuffled and sorted them again to join the landed lines; 14.2 million stored rows with a 1.5 GB heap spilled 1,532 MB.
Fix: a semi join first cuts the store to the station-hours that landed; stored rows stream past a hash table of those hours, and only what is left is made distinct and joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2138 -> 895 s, shuffle 8.66 -> 4.55 GB, spill 1.10 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 940 -> 285 MB; at 6 GB of input CPU 8268 -> 3859 s, shuffle 52.34 -> 27.47 GB, spill 7.00 -> 0.00 GB, read 4.64 -> 4.64 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1242 -> 933 s, shuffle 8.19 -> 4.13 GB, spill 1.35 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 805 -> 285 MB.

@@ -113,14 +113,20 @@ def compare_landed(store: DataFrame, accepted: DataFrame, rejected: DataFrame) -
     it has the station-hour only with others. Each side of the joins has one
     row per key, so resends in the store multiply nothing. Columns: file_name,
     lines, rejected, added, known, changed.
+
+    The store is first cut to the station-hours that landed. Its rows stream
+    past a hash table of those hours, so a task holds a share of the landing
+    and not of the store.
     """
     def stored(columns: list[str], found: str) -> DataFrame:
-        return store.select(*[F.col(c).alias(f"stored_{c}") for c in columns]).distinct().withColumn(found, F.lit(True))
+        return nearby.select(*[f"stored_{c}" for c in columns]).distinct().withColumn(found, F.lit(True))
 
     def same(columns: list[str]):
         return [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in columns]
 
     row = [*HOUR_KEY, *MEASURES]
+    hours = accepted.select(*HOUR_KEY).distinct().hint("shuffle_hash")
+    nearby = store.select(*[F.col(c).alias(f"stored_{c}") for c in row]).join(hours, same(HOUR_KEY), "left_semi")
     known = accepted.join(stored(row, "known"), same(row), "left").select("file_name", *HOUR_KEY, "known")
     found = known.join(stored(HOUR_KEY, "present"), same(HOUR_KEY), "left")
     fate = F.when(F.col("known"), "known").when(F.col("present"), "changed").otherwise("added")

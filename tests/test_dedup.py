@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import weather
-from tallyframe.operators.dedup import latest_per_station_hour
+from tallyframe.operators.dedup import compare_landed, latest_per_station_hour
 from tallyframe.plans.weather import hourly
-from tallyframe.schemas import HOUR_KEY, MEASURES
+from tallyframe.schemas import HOUR_KEY, ISD_HOURLY, MEASURES
 from tests.conftest import data_dir
 
 
@@ -123,3 +125,18 @@ def test_observation_upsert_rules(spark, table_set):
     check_upsert(store, landed, result)
     again = upsert_observations(result, landed)
     assert again.select(*store.columns).exceptAll(result.select(*store.columns)).count() == 0
+
+
+def test_landed_lines_are_compared_with_repeated_rows_and_nulls(spark):
+    # made-up rows: (wban, air_temp) of one hour
+    def table(*rows):
+        rest = (0, 0, 0, 0, 0, 0, 0, dt.datetime(2021, 1, 2, tzinfo=dt.timezone.utc))
+        return spark.createDataFrame([("1", wban, 2021, 1, 1, 0, temp, *rest) for wban, temp in rows], ISD_HOURLY)
+
+    store = table((None, 5), (None, 5), (None, 6), ("9", None), ("7", 5))
+    landed = table((None, 5), (None, 5), (None, 7), ("9", None), ("9", 0), ("8", 5)).withColumn("file_name", F.lit("a"))
+    rejected = spark.createDataFrame([("a",), ("b",)], "file_name string")
+    got = compare_landed(store, landed, rejected).select("file_name", "lines", "rejected", "added", "known", "changed")
+    assert sorted(map(tuple, got.collect())) == [("a", 7, 1, 1, 3, 2), ("b", 1, 1, 0, 0, 0)]
+    nothing = compare_landed(store.limit(0), landed, rejected).where("file_name = 'a'").first()
+    assert (nothing.added, nothing.known, nothing.changed) == (6, 0, 0)

@@ -90,6 +90,12 @@ def test_dedup_collects_no_keys_before_the_shuffle(spark, job):
     assert "FileScan" in below_the_shuffle and "Aggregate" not in below_the_shuffle
 
 
+def test_landed_comparison_collects_no_stored_rows_before_they_meet_the_landing(spark):
+    parts = plan_text(lines.landed_file_comparison_job(spark, data_dir("sf0.01"))).split("Exchange ")
+    store_scans = [p for p in parts if "FileScan parquet [usaf" in p]
+    assert store_scans and not any("Aggregate" in p for p in store_scans)
+
+
 def test_sigma_clipping_has_no_window_or_driver_loop(spark):
     text = plan_text(weather.sigma_clipped_monthly_temperature_job(spark, data_dir("sf0.01")))
     assert "Window" not in text and exchanges(text) == 2
