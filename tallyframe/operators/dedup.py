@@ -20,6 +20,17 @@ STORE_COLUMNS = [f.name for f in ISD_HOURLY.fields]
 LEAST_PARTITIONS = 200
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` shuffled by ``keys``, so that steps by these keys need no other shuffle.
+
+    The rebalance joins small partitions up to Spark's advisory partition size, so
+    a task's share depends on that size and not on how few shuffle partitions the
+    session has.
+    """
+    partitions = max(LEAST_PARTITIONS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.hint("rebalance", partitions, *keys)
+
+
 def latest_per_station_hour(observations: DataFrame) -> DataFrame:
     """One row per station-hour: the one with the greatest ingested_at.
 
@@ -31,14 +42,10 @@ def latest_per_station_hour(observations: DataFrame) -> DataFrame:
     one is not fixed).
 
     Few station-hours come twice, so rows are shuffled first: a task then holds
-    the keys of its own share, not all keys of the files it reads. The rebalance
-    joins small partitions up to Spark's advisory partition size, so the share
-    depends on that size and not on how few shuffle partitions the session has.
+    the keys of its own share, not all keys of the files it reads.
     """
     latest = [F.max_by(c, "ingested_at").alias(c) for c in MEASURES]
-    partitions = max(LEAST_PARTITIONS, int(observations.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = observations.hint("rebalance", partitions, *HOUR_KEY)
-    return dealt.groupBy(*HOUR_KEY).agg(*latest, F.max("ingested_at").alias("ingested_at"))
+    return dealt(observations, *HOUR_KEY).groupBy(*HOUR_KEY).agg(*latest, F.max("ingested_at").alias("ingested_at"))
 
 
 def landed_as_store_rows(scanned: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

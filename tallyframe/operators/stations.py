@@ -1,8 +1,9 @@
 """Station series: gales, regular temperatures, wind roses, precipitation.
 
 A station is (usaf, wban). Where one station-hour has several readings, the
-latest arrival counts. That choice aggregates map-side; the windows that
-follow hold one row per station-hour at most, and only the columns they need.
+latest arrival counts. Rows are shuffled before that choice, so no task sorts all
+rows that it reads; the windows that follow hold one row per station-hour at most,
+and only the columns they need.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.calendar import is_valid_hour, observation_epoch_seconds
 from tallyframe.functions.classify import wind_level
 from tallyframe.functions.measures import is_complete, is_missing
+from tallyframe.operators.dedup import dealt
 from tallyframe.schemas import STATION_KEY
 
 GALE_TENTHS = 171
@@ -30,7 +32,8 @@ def latest_readings(observations: DataFrame, measure: str) -> DataFrame:
     """Per station and hour (hours since 1970, UTC) the latest value of ``measure``, the greatest on a tie."""
     hour = (observation_epoch_seconds() / 3600).cast("long").alias("at")
     last = F.max(F.struct("ingested_at", measure))[measure]
-    return observations.groupBy(*STATION_KEY, hour).agg(last.alias(measure))
+    timed = observations.select(*STATION_KEY, hour, "ingested_at", measure)
+    return dealt(timed, *STATION_KEY, "at").groupBy(*STATION_KEY, "at").agg(last.alias(measure))
 
 
 def temperature_readings(observations: DataFrame) -> DataFrame:

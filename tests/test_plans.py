@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tallyframe.operators.dedup import landed_as_store_rows, upsert_observations
+from tallyframe.operators.quality_control import failed_checks
 from tallyframe.plans import lines, reports, scores, weather
 from tallyframe.sources.tables import load_table
 from tallyframe.sources.weather_lines import weather_line_scan
@@ -21,6 +22,11 @@ def exchanges(text: str) -> int:
     return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition|RoundRobin)", text))
 
 
+def steps_before_shuffles(df, scan: str) -> list[str]:
+    """For each such scan, the part of the plan between it and the next shuffle."""
+    return [part.split(scan)[0] for part in plan_text(df).split("Exchange ") if scan in part]
+
+
 EXACT_JOBS = [
     weather.monthly_temperature_job, weather.daily_wind_job, weather.station_daily_summary_job,
     weather.station_hour_dedup_job, weather.late_arrivals_job, weather.missing_value_profile_job,
@@ -91,9 +97,13 @@ def test_dedup_collects_no_keys_before_the_shuffle(spark, job):
 
 
 def test_landed_comparison_collects_no_stored_rows_before_they_meet_the_landing(spark):
-    parts = plan_text(lines.landed_file_comparison_job(spark, data_dir("sf0.01"))).split("Exchange ")
-    store_scans = [p for p in parts if "FileScan parquet [usaf" in p]
-    assert store_scans and not any("Aggregate" in p for p in store_scans)
+    steps = steps_before_shuffles(lines.landed_file_comparison_job(spark, data_dir("sf0.01")), "FileScan parquet [usaf")
+    assert steps and not any("Aggregate" in s for s in steps)
+
+
+def test_quality_checks_sort_no_rows_before_a_shuffle(spark):
+    steps = steps_before_shuffles(failed_checks(weather.hourly(spark, data_dir("sf0.01"))), "FileScan")
+    assert len(steps) == 2 and not any(re.search("Sort|Aggregate", s) for s in steps)
 
 
 def test_sigma_clipping_has_no_window_or_driver_loop(spark):

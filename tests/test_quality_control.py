@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.operators import quality_control, scores, yearbook
 from tallyframe.plans import stations
@@ -54,6 +55,23 @@ def test_a_stuck_sensor_repeats_a_value_for_a_day(spark):
     assert got == [(1, day, hour, "stuck") for day, hour, _ in stuck]
 
 
+def test_runs_keep_apart_from_each_other_and_from_spikes(spark):
+    stuck = [(d, h, 50) for d in (1, 2) for h in (0, 6, 12, 18)]
+    at_once_another = [(d, h, 60) for d in (3, 4) for h in (0, 6, 12, 18)]
+    spike_between = [(5, 0, 0), (5, 1, 300), (5, 2, 0), (5, 3, 0)]
+    got = rows(quality_control.failed_checks(observations(spark, temps(*stuck, *at_once_another, *spike_between))), *FINDING)
+    assert got == [(1, d, h, "stuck") for d, h, _ in stuck + at_once_another] + [(1, 5, 1, "spike")]
+
+
+def test_missing_keys_and_arrival_times_are_values_of_their_own(spark):
+    table = [(1, 1, 0, {"wind_speed": -1}, 1), (1, 1, 0, {}, 2), (1, 2, 0, {}, 1), (1, 2, 0, {"wind_speed": -1}, 2), (1, 3, 0, {"wind_speed": -1}, 3)]
+    nulls = observations(spark, table).withColumn("wban", F.lit(None).cast("string"))
+    nulls = nulls.withColumn("ingested_at", F.when(F.dayofmonth("ingested_at") > 1, F.col("ingested_at")))
+    got = quality_control.failed_checks(nulls)
+    assert rows(got, *FINDING) == [(1, 2, 0, "range"), (1, 3, 0, "range")]
+    assert rows(quality_control.failed_checks(nulls.where("ingested_at IS NULL")), *FINDING) == [(1, 1, 0, "range")]
+
+
 def test_findings_and_sound_rows_are_written_and_replaced(spark, scratch):
     tables, target = scratch("tables"), scratch("checked")
     for repeats in (1, 2):
