@@ -12,7 +12,7 @@ batch that stopped halfway is simply run again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,14 +30,22 @@ _ARRIVALS = T.StructType([*ISD_HOURLY.fields, *LINE_ORIGIN])
 Months = list[tuple[int, int]] | None
 
 
-def log_arrivals(rows: DataFrame, store_dir: str, batch_id: int) -> None:
-    """Log one batch of rows; ``file_name`` and ``line_no`` are null but for landed lines.
+def _noting_months(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """``rows``, and an observation of their months that fills as they are written."""
+    seen = Observation()
+    return rows.observe(seen, F.collect_set(F.struct(*MONTH)).alias("months")), seen
+
+
+def log_arrivals(rows: DataFrame, store_dir: str, batch_id: int) -> Observation:
+    """Log one batch of rows; :func:`months_of` takes what it returns.
+
+    ``file_name`` and ``line_no`` are null but for landed lines.
 
     Each task writes what it reads into the files of its months, all open at
     once, so rows are neither shuffled nor sorted and nothing spills.
     """
     origin = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LINE_ORIGIN]
-    logged = rows.select(*ISD_HOURLY.fieldNames(), *origin)
+    logged, seen = _noting_months(rows.select(*ISD_HOURLY.fieldNames(), *origin))
     conf = rows.sparkSession.conf
     before = conf.get(OPEN_FILES)
     conf.set(OPEN_FILES, "100")
@@ -46,6 +54,7 @@ def log_arrivals(rows: DataFrame, store_dir: str, batch_id: int) -> None:
         writer.parquet(f"{store_dir}/arrivals/{BATCH_COLUMN}={batch_id}")
     finally:
         conf.set(OPEN_FILES, before)
+    return seen
 
 
 def arrivals(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -66,8 +75,10 @@ def in_months(months: Months) -> Column:
     return found
 
 
-def months_of(rows: DataFrame) -> list[tuple[int, int]]:
-    """The distinct (year, month) pairs of ``rows``: one for each partition."""
+def months_of(rows: DataFrame | Observation) -> list[tuple[int, int]]:
+    """The distinct (year, month) pairs of ``rows``, or those noted as rows were written."""
+    if isinstance(rows, Observation):
+        return [tuple(m) for m in rows.get["months"]]
     return [tuple(r) for r in rows.select(*MONTH).distinct().collect()]
 
 
@@ -109,10 +120,10 @@ def empty_months(spark: SparkSession, schema: T.StructType, path: str, months: l
 def rebuild_months(spark: SparkSession, current: DataFrame, store_dir: str, months: Months) -> None:
     """Write ``observations`` of ``months`` anew from the arrivals that still count."""
     path = f"{store_dir}/observations"
-    rows = current.where(in_months(months))
-    replace_months(row_that_counts(rows), path, months)
+    rebuilt, seen = _noting_months(row_that_counts(current.where(in_months(months))))
+    replace_months(rebuilt, path, months)
     if months is not None:
-        empty_months(spark, ISD_HOURLY, path, sorted(set(months) - set(months_of(rows))))
+        empty_months(spark, ISD_HOURLY, path, sorted(set(months) - set(months_of(seen))))
 
 
 def stored_observations(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from tallyframe.operators.wind import level_days
 from tallyframe.schemas import ABOVE_TOP_LEVEL, ISD_HOURLY, UNCLASSIFIED_LEVEL, WIND_LEVELS
 from tallyframe.sources import hourly_store
 from tallyframe.streaming.sinks import (
-    BATCH_COLUMN,
     batch_logger,
     latest_per_key,
     latest_snapshot,
@@ -254,10 +253,8 @@ def station_hour_upserts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        hourly_store.log_arrivals(batch, table_dir, batch_id)
-        logged = hourly_store.arrivals(session, table_dir)
-        months = hourly_store.months_of(logged.where(F.col(BATCH_COLUMN) == batch_id))
-        hourly_store.rebuild_months(session, logged, table_dir, months)
+        months = hourly_store.months_of(hourly_store.log_arrivals(batch, table_dir, batch_id))
+        hourly_store.rebuild_months(session, hourly_store.arrivals(session, table_dir), table_dir, months)
 
     run_available(start_batches(stream, "station_hour_upserts", "append", checkpoint_dir, upsert))
     return hourly_store.stored_observations(spark, table_dir)

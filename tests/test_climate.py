@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyframe.plans import climate
 from tallyframe.schemas import ISD_HOURLY
@@ -123,6 +124,24 @@ def test_the_store_is_rebuilt_with_one_shuffle(spark, scratch):
     assert max(stages) == 2
 
 
+def test_months_are_noted_as_rows_are_written(spark, scratch):
+    root, rows = scratch("noted-months"), load_table(spark, data_dir("sf0.01"), "isd_hourly")
+    months = hourly_store.months_of(hourly_store.log_arrivals(rows, root, 0))
+    assert len(months) == len(set(months)) and set(months) == set(hourly_store.months_of(rows))
+    logged = hourly_store.arrivals(spark, root)
+    every = _stages(spark, "every-month", lambda: hourly_store.rebuild_months(spark, logged, root, None))
+    named = _stages(spark, "named-months", lambda: hourly_store.rebuild_months(spark, logged, root, months))
+    # naming the months starts no job that reads them again
+    assert sorted(named) == sorted(every)
+
+
+def test_rows_without_a_month_and_no_rows_are_noted_too(spark, scratch):
+    rows = _stored(spark).withColumn("month", F.when(F.col("month") > 1, F.col("month")))
+    noted = hourly_store.months_of(hourly_store.log_arrivals(rows, scratch("noted-nulls"), 0))
+    assert set(noted) == {(2021, 3), (2021, None)} and len(noted) == 2
+    assert hourly_store.months_of(hourly_store.log_arrivals(rows.limit(0), scratch("noted-nothing"), 0)) == []
+
+
 def test_arrivals_are_logged_without_a_shuffle(spark, scratch):
     rows = load_table(spark, data_dir("sf0.01"), "isd_hourly")
     stages = _stages(spark, "log", lambda: hourly_store.log_arrivals(rows, scratch("log-shuffles"), 0))
